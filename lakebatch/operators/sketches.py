@@ -1,0 +1,59 @@
+"""One-pass heavy hitters with bounded error (Misra-Gries summaries).
+
+Each task folds its Arrow batches into at most ``capacity`` counters; when a
+batch pushes it over, every counter is lowered by the ``(capacity+1)``-th
+largest value and non-positive ones are dropped.  Summaries of all tasks are
+then summed per item.  Every estimate is a lower bound of the exact count and
+falls short of it by at most ``N / (capacity + 1)`` in total over all tasks,
+where ``N`` is the number of items (mergeable-summaries bound).  Memory per
+task is ``O(capacity)`` whatever the data size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _fold(capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        seen = 0
+        for pdf in batches:
+            vc = pdf["item"].value_counts()
+            seen += int(vc.sum())
+            counts = counts.add(vc, fill_value=0).astype("int64")
+            if len(counts) > capacity:
+                cut = counts.nlargest(capacity + 1).iloc[-1]
+                counts = counts - cut
+                counts = counts[counts > 0]
+        items = pd.DataFrame({"item": counts.index.astype(object), "count": counts.values,
+                              "seen": 0})
+        yield pd.concat([items, pd.DataFrame({"item": [None], "count": [0], "seen": [seen]})],
+                        ignore_index=True)
+    return run
+
+
+def task_summaries(items: DataFrame, column: str, capacity: int) -> DataFrame:
+    """Per-task summaries of the string ``column``: rows ``(item, count, seen)``.
+
+    Each task emits at most ``capacity`` item rows plus one row with a NULL
+    item whose ``seen`` is the number of non-null items the task read.
+    """
+    return (items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
+            .mapInPandas(_fold(capacity), "item string, count long, seen long"))
+
+
+def merge_summaries(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(estimates, total)`` from :func:`task_summaries`.
+
+    ``estimates`` has one row ``(item, count)`` per surviving item (the sum of
+    its task counters); ``total`` has one row ``(n)``, the number of items read.
+    """
+    estimates = (summaries.where(F.col("item").isNotNull())
+                 .groupBy("item").agg(F.sum("count").alias("count")))
+    total = summaries.agg(F.sum("seen").alias("n"))
+    return estimates, total
