@@ -23,6 +23,7 @@ from lakebatch.functions import (
 )
 from lakebatch.operators.quantiles import exact_quantiles
 from lakebatch.operators.tables import broadcast_if_small, top_k
+from lakebatch.plans import duckdb_rules as _r
 from lakebatch.sources import read_table, scratch_lake
 from lakebatch.sources.lake import Lake
 
@@ -302,3 +303,131 @@ implausible_trips_job = _job(implausible_trips, "bike_trips")
 duration_percentiles_by_usertype_job = _job(duration_percentiles_by_usertype, "bike_trips")
 approx_duration_quantiles_job = _job(approx_duration_quantiles, "bike_trips")
 approx_distinct_bikes_per_station_job = _job(approx_distinct_bikes_per_station, "bike_trips")
+
+
+# -- reference SQL (DuckDB) over the landed tables -----------------------------------
+
+_START = _r.local_ts("starttime")
+_STOP = _r.local_ts("stoptime")
+_MILES = _r.trip_miles()
+_BIKE_COLUMNS = ("tripduration, starttime, stoptime, start_station_id, start_station_name, "
+                 "start_station_latitude, start_station_longitude, end_station_id, end_station_name, "
+                 "end_station_latitude, end_station_longitude, bikeid, usertype, birth_year, gender, "
+                 "processing_date")
+_OBS = f"""
+WITH o AS (
+  SELECT start_station_id AS station_id, start_station_name AS name,
+         start_station_latitude AS lat, start_station_longitude AS lon, {_START} AS t
+  FROM bike_trips WHERE start_station_id IS NOT NULL
+  UNION ALL
+  SELECT end_station_id, end_station_name, end_station_latitude, end_station_longitude, {_START}
+  FROM bike_trips WHERE end_station_id IS NOT NULL)"""
+
+ENRICH_BIKE_TRIPS_SQL = f"SELECT {_BIKE_COLUMNS}, {_MILES} AS distance FROM bike_trips"
+
+STATION_DIRECTORY_SQL = _OBS + """,
+n AS (SELECT station_id, name, COUNT(*) AS c FROM o WHERE name IS NOT NULL GROUP BY ALL),
+nb AS (SELECT station_id, name, COUNT(*) OVER (PARTITION BY station_id) AS names,
+              row_number() OVER (PARTITION BY station_id ORDER BY c DESC, name) AS rn FROM n),
+p AS (SELECT station_id, lat, lon, COUNT(*) AS c FROM o
+      WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0 GROUP BY ALL),
+pb AS (SELECT station_id, lat, lon,
+              row_number() OVER (PARTITION BY station_id ORDER BY c DESC, lat, lon) AS rn FROM p),
+t AS (SELECT station_id, COUNT(*)::BIGINT AS observations FROM o GROUP BY 1)
+SELECT t.station_id, nb.name, pb.lat AS latitude, pb.lon AS longitude, t.observations,
+       COALESCE(nb.names, 0)::BIGINT AS names
+FROM t LEFT JOIN nb ON nb.station_id = t.station_id AND nb.rn = 1
+       LEFT JOIN pb ON pb.station_id = t.station_id AND pb.rn = 1"""
+
+STATION_NAME_CHANGES_SQL = _OBS + """,
+g AS (SELECT station_id, name, MIN(t) AS first_seen, MAX(t) AS last_seen, COUNT(*)::BIGINT AS trips
+      FROM o WHERE t IS NOT NULL AND name IS NOT NULL GROUP BY ALL)
+SELECT * FROM g WHERE station_id IN (SELECT station_id FROM g GROUP BY 1 HAVING COUNT(*) >= 2)"""
+
+STATION_DAILY_FLOW_SQL = f"""
+WITH m AS (
+  SELECT start_station_id AS station_id, CAST({_START} AS DATE) AS day, 1 AS dep, 0 AS arr FROM bike_trips
+  UNION ALL
+  SELECT end_station_id, CAST({_STOP} AS DATE), 0, 1 FROM bike_trips)
+SELECT station_id, day, SUM(dep)::BIGINT AS departures, SUM(arr)::BIGINT AS arrivals,
+       (SUM(arr) - SUM(dep))::BIGINT AS net
+FROM m WHERE station_id IS NOT NULL AND day IS NOT NULL GROUP BY ALL"""
+
+TOP_STATION_PAIRS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, start_station_id, end_station_id) AS INTEGER) AS rank,
+       start_station_id, end_station_id, trips, mean_duration
+FROM (SELECT start_station_id, end_station_id, COUNT(*)::BIGINT AS trips,
+             AVG(tripduration) AS mean_duration
+      FROM bike_trips WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL GROUP BY ALL)
+ORDER BY trips DESC, start_station_id, end_station_id LIMIT 50"""
+
+TRIP_STATS_BY_USERTYPE_SQL = f"""
+SELECT usertype, COUNT(*)::BIGINT AS trips, AVG({_MILES}) AS mean_distance,
+       AVG(tripduration) AS mean_duration, SUM({_MILES}) AS total_distance
+FROM bike_trips GROUP BY 1"""
+
+TRIPS_BY_HOUR_AND_WEEKDAY_SQL = f"""
+SELECT dayname({_START}) AS dayofweek, CAST(hour({_START}) AS INTEGER) AS hour, COUNT(*)::BIGINT AS trips
+FROM bike_trips GROUP BY ALL"""
+
+BIKE_USAGE_SQL = f"""
+SELECT bikeid, COUNT(*)::BIGINT AS trips,
+       COALESCE(SUM(tripduration) FILTER (WHERE tripduration > 0 AND tripduration <= 86400), 0)::BIGINT
+         AS ride_seconds,
+       MIN({_START}) AS first_start, MAX({_START}) AS last_start
+FROM bike_trips GROUP BY 1"""
+
+BIKE_RELOCATIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM bike_trips),
+     t AS (SELECT bikeid, start_station_id, end_station_id, {_START} AS s, {_STOP} AS e FROM d
+           WHERE {_START} IS NOT NULL),
+     l AS (SELECT bikeid, start_station_id AS to_station, s AS picked_at,
+                  lag(end_station_id) OVER w AS from_station, lag(e) OVER w AS left_at,
+                  row_number() OVER w AS rn
+           FROM t WINDOW w AS (PARTITION BY bikeid ORDER BY s NULLS LAST, e NULLS LAST,
+                               start_station_id NULLS LAST, end_station_id NULLS LAST))
+SELECT bikeid, from_station, to_station, left_at, picked_at FROM l
+WHERE rn > 1 AND from_station IS NOT NULL AND to_station IS NOT NULL AND from_station <> to_station"""
+
+RIDER_AGE_BANDS_SQL = f"""
+WITH a AS (SELECT year({_START}) - birth_year AS age, gender FROM bike_trips)
+SELECT CASE WHEN age IS NULL OR age < 0 OR age > 99 THEN 'unknown'
+            WHEN age < 18 THEN '<18' WHEN age <= 24 THEN '18-24' WHEN age <= 34 THEN '25-34'
+            WHEN age <= 44 THEN '35-44' WHEN age <= 54 THEN '45-54' WHEN age <= 64 THEN '55-64'
+            ELSE '65+' END AS band, gender, COUNT(*)::BIGINT AS trips
+FROM a GROUP BY ALL"""
+
+ROUND_TRIP_SHARE_SQL = """
+SELECT start_station_id, COUNT(*)::BIGINT AS trips,
+       COUNT(*) FILTER (WHERE end_station_id = start_station_id)::BIGINT AS round_trips,
+       COUNT(*) FILTER (WHERE end_station_id = start_station_id) / COUNT(*) AS share
+FROM bike_trips WHERE start_station_id IS NOT NULL GROUP BY 1"""
+
+BIKE_TRIPS_BY_HUMIDITY_SQL = f"""
+WITH t AS (SELECT CAST({_START} AS DATE) AS d FROM bike_trips),
+     w AS (SELECT {_r.compact_date('"date"')} AS d, {_r.hum_bucket('hum_avg')} AS humidity_range
+           FROM weather_days)
+SELECT humidity_range, COUNT(*)::BIGINT AS trips FROM t JOIN w ON t.d IS NOT DISTINCT FROM w.d
+GROUP BY 1"""
+
+IMPLAUSIBLE_TRIPS_SQL = f"""
+WITH t AS (SELECT *, {_MILES} AS distance FROM bike_trips),
+     f AS (SELECT starttime, bikeid, start_station_id, end_station_id, tripduration, distance,
+            CASE WHEN tripduration <= 0 OR tripduration > 86400 THEN 'bad_duration'
+                 WHEN start_station_latitude IS NULL OR start_station_longitude IS NULL
+                   OR end_station_latitude IS NULL OR end_station_longitude IS NULL
+                   OR start_station_latitude = 0 OR start_station_longitude = 0
+                   OR end_station_latitude = 0 OR end_station_longitude = 0 THEN 'bad_coordinates'
+                 WHEN distance / (tripduration / 3600.0) > 30 THEN 'too_fast' END AS reason
+           FROM t)
+SELECT * FROM f WHERE reason IS NOT NULL"""
+
+DURATION_PERCENTILES_BY_USERTYPE_SQL = """
+WITH t AS (SELECT usertype, tripduration AS d FROM bike_trips WHERE tripduration > 0 AND tripduration <= 86400),
+     r AS (SELECT usertype, d, row_number() OVER (PARTITION BY usertype ORDER BY d) AS rn,
+                  COUNT(*) OVER (PARTITION BY usertype) AS n FROM t)
+SELECT usertype, MAX(n)::BIGINT AS trips,
+       MIN(d) FILTER (WHERE rn >= (n * 50 + 99) // 100) AS p50,
+       MIN(d) FILTER (WHERE rn >= (n * 90 + 99) // 100) AS p90,
+       MIN(d) FILTER (WHERE rn >= (n * 99 + 99) // 100) AS p99
+FROM r GROUP BY 1"""

@@ -90,3 +90,42 @@ rate_change_by_country_job = _job(rate_change_by_country)
 top_countries_by_rate_job = _job(top_countries_by_rate)
 totals_by_age_and_sex_job = _job(totals_by_age_and_sex)
 sex_value_audit_job = _job(sex_value_audit)
+
+
+# -- reference SQL (DuckDB) over the landed table ----------------------------------------
+
+YEARLY_TOTALS_BY_SEX_SQL = """
+SELECT sex, SUM(suicides_no)::BIGINT AS total FROM mortality_stats WHERE year = 1991 GROUP BY 1"""
+
+YEARLY_TOTALS_ALL_YEARS_SQL = """
+SELECT year, sex, SUM(suicides_no)::BIGINT AS total, COUNT(*)::BIGINT AS rows
+FROM mortality_stats GROUP BY ALL"""
+
+RATE_PER_100K_SQL = """
+SELECT country, year, SUM(suicides_no)::BIGINT AS deaths, SUM(population)::BIGINT AS population,
+       CASE WHEN SUM(population) <> 0 THEN SUM(suicides_no) * 100000.0 / SUM(population) END AS rate
+FROM (SELECT DISTINCT * FROM mortality_stats)
+WHERE year IS NOT NULL AND suicides_no IS NOT NULL AND population IS NOT NULL
+GROUP BY ALL"""
+
+RATE_CHANGE_BY_COUNTRY_SQL = f"""
+WITH r AS ({RATE_PER_100K_SQL})
+SELECT a.country, a.year, b.rate AS prev_rate, a.rate, a.rate - b.rate AS change
+FROM r a JOIN r b ON a.country = b.country AND a.year = b.year + 1
+WHERE a.rate IS NOT NULL AND b.rate IS NOT NULL"""
+
+TOP_COUNTRIES_BY_RATE_SQL = f"""
+WITH r AS ({RATE_PER_100K_SQL}),
+     k AS (SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY rate DESC, country) AS INTEGER)
+                  AS rank, country, rate FROM r WHERE rate IS NOT NULL)
+SELECT * FROM k WHERE rank <= 10"""
+
+TOTALS_BY_AGE_AND_SEX_SQL = """
+SELECT age, CASE WHEN lower(trim(sex)) IN ('male', 'm') THEN 'male'
+                 WHEN lower(trim(sex)) IN ('female', 'f') THEN 'female' ELSE 'unknown' END AS sex_norm,
+       SUM(suicides_no)::BIGINT AS total, SUM(population)::BIGINT AS population
+FROM mortality_stats GROUP BY ALL"""
+
+SEX_VALUE_AUDIT_SQL = """
+SELECT sex, COUNT(*)::BIGINT AS rows, COALESCE(sex IN ('male', 'female'), false) AS canonical
+FROM mortality_stats GROUP BY 1"""

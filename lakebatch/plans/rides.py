@@ -27,8 +27,9 @@ from lakebatch.functions import (
     temperature_band,
     weekday_name,
 )
-from lakebatch.operators.tables import broadcast_if_small, count_copies, top_k
-from lakebatch.plans.weather import current_weather, enrich_weather
+from lakebatch.operators.tables import broadcast_if_small, top_k
+from lakebatch.plans import duckdb_rules as _r
+from lakebatch.plans.weather import CURRENT_WEATHER_SQL, current_weather, enrich_weather
 from lakebatch.sources import read_table, scratch_lake
 from lakebatch.sources.files import read_csv_report, write_csv_report
 from lakebatch.sources.lake import Lake
@@ -304,3 +305,97 @@ approx_distinct_addresses_per_day_job = _report(approx_distinct_addresses_per_da
 def snapshot_read_job(spark: SparkSession, tables_dir: str, iso_date: str | None = "2025-07-05") -> DataFrame:
     """Read one processing day of landed rides."""
     return snapshot_read(_rides(spark, tables_dir), iso_date)
+
+
+# -- reference SQL (DuckDB) over the landed tables -----------------------------------
+
+_RIDE_DAY = _r.us_date('"DATE"')
+_WEATHER_DAY = _r.compact_date('"date"')
+_PAIRS = f"""
+WITH r AS (SELECT {_RIDE_DAY} AS ride_date, * FROM ride_requests),
+     w AS (SELECT {_WEATHER_DAY} AS wd, * FROM weather_days),
+     p AS (SELECT r.ride_date, r."TIME", r."PICK_UP_ADDRESS", w.hum_avg, w.temp_avg, w.precip_sum,
+                  {_r.hum_bucket('w.hum_avg')} AS humidity_range
+           FROM r JOIN w ON r.ride_date IS NOT DISTINCT FROM w.wd)"""
+
+RIDES_BY_HUMIDITY_SQL = _PAIRS + """
+SELECT humidity_range, COUNT(*)::BIGINT AS count FROM p GROUP BY humidity_range"""
+
+RIDES_WITH_WEATHER_SQL = _PAIRS + """
+SELECT ride_date, "TIME", "PICK_UP_ADDRESS", hum_avg, temp_avg, precip_sum, humidity_range FROM p"""
+
+RIDES_BY_HUMIDITY_AND_WEEKDAY_SQL = _PAIRS + """
+SELECT humidity_range, dayname(ride_date) AS dayofweek, COUNT(*)::BIGINT AS count
+FROM p GROUP BY ALL"""
+
+RIDES_BY_PRECIPITATION_SQL = _PAIRS + f"""
+SELECT CASE WHEN precip_sum = 'T' THEN 'trace'
+            WHEN {_r.num('precip_sum')} = 0 THEN 'dry'
+            WHEN {_r.num('precip_sum')} > 0 THEN 'wet' ELSE 'unknown' END AS precip_class,
+       COUNT(*)::BIGINT AS rides, COUNT(DISTINCT ride_date)::BIGINT AS days
+FROM p GROUP BY ALL"""
+
+RIDES_BY_TEMPERATURE_BAND_SQL = _PAIRS + f"""
+SELECT TRY_CAST(floor({_r.num('temp_avg')} / 10) * 10 AS INTEGER) AS temp_band, COUNT(*)::BIGINT AS count
+FROM p GROUP BY ALL"""
+
+RIDES_PER_DAY_SQL = f"""
+SELECT {_RIDE_DAY} AS ride_date, dayname({_RIDE_DAY}) AS dayofweek, COUNT(*)::BIGINT AS rides
+FROM ride_requests GROUP BY ALL"""
+
+RIDES_BY_WEEKDAY_SQL = f"""
+SELECT dayname({_RIDE_DAY}) AS dayofweek, COUNT(*)::BIGINT AS rides,
+       COUNT(DISTINCT {_RIDE_DAY})::BIGINT AS days
+FROM ride_requests GROUP BY ALL"""
+
+RIDES_BY_HOUR_SQL = f"""
+SELECT {_r.hour12('"TIME"')} AS hour, COUNT(*)::BIGINT AS rides FROM ride_requests GROUP BY ALL"""
+
+TOP_PICKUP_ADDRESSES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rides DESC, "PICK_UP_ADDRESS") AS INTEGER) AS rank,
+       "PICK_UP_ADDRESS", rides
+FROM (SELECT "PICK_UP_ADDRESS", COUNT(*)::BIGINT AS rides FROM ride_requests
+      WHERE "PICK_UP_ADDRESS" IS NOT NULL GROUP BY 1)
+ORDER BY rides DESC, "PICK_UP_ADDRESS" LIMIT 20"""
+
+RIDE_DATES_WITHOUT_WEATHER_SQL = f"""
+SELECT {_RIDE_DAY} AS ride_date, COUNT(*)::BIGINT AS rides FROM ride_requests
+WHERE {_RIDE_DAY} IS NOT NULL
+  AND {_RIDE_DAY} NOT IN (SELECT {_WEATHER_DAY} FROM weather_days WHERE {_WEATHER_DAY} IS NOT NULL)
+GROUP BY 1"""
+
+DEDUPE_LANDED_RIDES_SQL = """
+SELECT "DATE", "TIME", "PICK_UP_ADDRESS", _4, _5, _6, COUNT(*)::BIGINT AS copies,
+       MIN(processing_date) AS first_landed
+FROM ride_requests GROUP BY ALL"""
+
+QUARANTINE_BAD_RIDE_ROWS_SQL = f"""
+SELECT "DATE", "TIME", "PICK_UP_ADDRESS", processing_date,
+       CASE WHEN "DATE" IS NULL OR "DATE" = '' THEN 'missing' ELSE 'unparseable' END AS reason
+FROM ride_requests WHERE {_RIDE_DAY} IS NULL"""
+
+ENRICH_RIDES_SQL = f"""
+SELECT {_RIDE_DAY} AS "DATE", "TIME", "PICK_UP_ADDRESS", _4, _5, _6, processing_date,
+       dayname({_RIDE_DAY}) AS dayofweek
+FROM ride_requests"""
+
+SNAPSHOT_READ_SQL = """
+SELECT * FROM ride_requests WHERE processing_date = '20250705'"""
+
+RIDES_BY_HUMIDITY_FOR_DAY_SQL = f"""
+WITH r AS (SELECT {_RIDE_DAY} AS d FROM ride_requests WHERE processing_date = '20250705'),
+     w AS (SELECT {_WEATHER_DAY} AS d, {_r.hum_bucket('hum_avg')} AS humidity_range
+           FROM weather_days WHERE processing_date = '20250705')
+SELECT humidity_range, COUNT(*)::BIGINT AS count FROM r JOIN w ON r.d IS NOT DISTINCT FROM w.d
+GROUP BY 1"""
+
+APPROX_DISTINCT_ADDRESSES_EXACT_SQL = f"""
+SELECT {_RIDE_DAY} AS ride_date, COUNT(DISTINCT "PICK_UP_ADDRESS")::BIGINT AS addresses
+FROM ride_requests GROUP BY 1"""
+
+RIDES_BY_HUMIDITY_CURRENT_WEATHER_SQL = f"""
+WITH c AS ({CURRENT_WEATHER_SQL}),
+     r AS (SELECT {_RIDE_DAY} AS d FROM ride_requests WHERE {_RIDE_DAY} IS NOT NULL)
+SELECT {_r.hum_bucket('c.hum_avg')} AS humidity_range, COUNT(*)::BIGINT AS rides,
+       COUNT(DISTINCT r.d)::BIGINT AS days
+FROM r JOIN c ON r.d = c."date" GROUP BY 1"""

@@ -119,3 +119,50 @@ def transit_data_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def headsign_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return headsign_variants(_trips(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB) over the landed table ----------------------------------------
+
+TRIPS_PER_ROUTE_SQL = """
+SELECT route_id, direction_id, COUNT(DISTINCT trip_id)::BIGINT AS trips,
+       COUNT(DISTINCT service_id)::BIGINT AS services
+FROM transit_trips GROUP BY ALL"""
+
+TRIPS_BY_DAY_TYPE_SQL = """
+SELECT route_id, CASE WHEN right(service_id, 3) IN ('WKD', 'SAT', 'SUN') THEN right(service_id, 3)
+                      ELSE 'other' END AS day_type,
+       COUNT(DISTINCT trip_id)::BIGINT AS trips
+FROM transit_trips GROUP BY ALL"""
+
+TRANSIT_DATA_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT route_id, trip_id, shape_id, block_id, direction_id FROM transit_trips)
+SELECT route_id, COUNT(DISTINCT trip_id)::BIGINT AS trips,
+       COUNT(*) FILTER (WHERE trim(shape_id) = '')::BIGINT AS no_shape,
+       COUNT(*) FILTER (WHERE trim(block_id) = '')::BIGINT AS no_block,
+       COUNT(*) FILTER (WHERE trim(direction_id) = '')::BIGINT AS no_direction
+FROM t GROUP BY 1"""
+
+HEADSIGN_VARIANTS_SQL = """
+SELECT route_id, upper(trim(trip_headsign)) AS norm, COUNT(DISTINCT trip_headsign)::BIGINT AS variants,
+       COUNT(DISTINCT trip_id)::BIGINT AS trips
+FROM transit_trips GROUP BY ALL HAVING COUNT(DISTINCT trip_headsign) >= 2"""
+
+_LATEST_TWO = """
+WITH days AS (SELECT DISTINCT processing_date AS d FROM transit_trips ORDER BY d DESC LIMIT 2),
+     ab AS (SELECT MIN(d) AS a, MAX(d) AS b FROM days)"""
+
+SCHEDULE_SNAPSHOT_DIFF_SQL = _LATEST_TWO + """,
+     sa AS (SELECT DISTINCT route_id, service_id, trip_id, trip_headsign, direction_id, block_id, shape_id
+            FROM transit_trips WHERE processing_date = (SELECT a FROM ab)),
+     sb AS (SELECT DISTINCT route_id, service_id, trip_id, trip_headsign, direction_id, block_id, shape_id
+            FROM transit_trips WHERE processing_date = (SELECT b FROM ab))
+SELECT 'left_only' AS side, * FROM (SELECT * FROM sa EXCEPT SELECT * FROM sb)
+UNION ALL
+SELECT 'right_only' AS side, * FROM (SELECT * FROM sb EXCEPT SELECT * FROM sa)"""
+
+PROMOTE_TRANSIT_TRIPS_SQL = """
+SELECT * FROM transit_trips
+WHERE processing_date = (SELECT MAX(processing_date) FROM transit_trips)"""
+
+STREAM_DEDUPE_TRANSIT_TRIPS_SQL = """
+SELECT DISTINCT ON (trip_id) * FROM transit_trips"""

@@ -16,6 +16,7 @@ from lakebatch.functions import (
     weekday_name,
 )
 from lakebatch.sources import read_table, scratch_lake
+from lakebatch.plans import duckdb_rules as _r
 from lakebatch.sources.lake import Lake
 
 DATASET = "weatherdata"
@@ -158,3 +159,45 @@ def humidity_bucket_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_monthly_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_monthly_summary(read_table(spark, tables_dir, "weather_days"))
+
+
+# -- reference SQL (DuckDB) over the landed table ------------------------------------
+
+_DAY = _r.compact_date('"date"')
+_WEATHER_COLUMNS = ("temp_high, temp_avg, temp_low, dp_high, dp_avg, dp_low, hum_high, hum_avg, "
+                    "hum_low, vis_high, vis_avg, vis_low, wind_low, wind_avg, wind_high, precip_sum")
+
+ENRICH_WEATHER_SQL = f"""
+SELECT {_DAY} AS "date", {_WEATHER_COLUMNS}, processing_date, dayname({_DAY}) AS dayofweek,
+       {_r.hum_bucket('hum_avg')} AS humidity_range
+FROM weather_days"""
+
+QUARANTINE_BAD_WEATHER_ROWS_SQL = f"""
+SELECT "date", hum_avg, processing_date,
+       concat_ws(',', CASE WHEN {_DAY} IS NULL THEN 'bad_date' END,
+                      CASE WHEN {_r.num('hum_avg')} IS NULL THEN 'bad_humidity' END) AS reason
+FROM weather_days WHERE {_DAY} IS NULL OR {_r.num('hum_avg')} IS NULL"""
+
+CURRENT_WEATHER_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM weather_days WHERE {_DAY} IS NOT NULL),
+     k AS (SELECT {_DAY} AS day, *, COUNT(*) OVER (PARTITION BY {_DAY}) AS versions,
+                  row_number() OVER (PARTITION BY {_DAY}
+                                     ORDER BY processing_date DESC, hum_avg DESC NULLS LAST) AS rn
+           FROM d)
+SELECT day AS "date", hum_avg, temp_avg, precip_sum, processing_date, versions::BIGINT AS versions
+FROM k WHERE rn = 1"""
+
+UPSERT_WEATHER_CURRENT_SQL = CURRENT_WEATHER_SQL
+
+HUMIDITY_BUCKET_DAYS_SQL = f"""
+SELECT {_r.hum_bucket('hum_avg')} AS humidity_range, COUNT(DISTINCT {_DAY})::BIGINT AS days,
+       COUNT(*)::BIGINT AS weather_rows
+FROM weather_days GROUP BY 1"""
+
+WEATHER_MONTHLY_SUMMARY_SQL = f"""
+WITH c AS ({CURRENT_WEATHER_SQL})
+SELECT date_trunc('month', "date")::DATE AS month, COUNT(*)::BIGINT AS days,
+       AVG({_r.num('temp_avg')}) AS temp_avg_mean,
+       COALESCE(SUM({_r.num('precip_sum')}), 0.0) AS precip_total,
+       COUNT(*) FILTER (WHERE {_r.num('precip_sum')} > 0)::BIGINT AS wet_days
+FROM c GROUP BY 1"""

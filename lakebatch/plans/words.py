@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakebatch.functions import bigrams, words_of
 from lakebatch.operators.sketches import merge_summaries, task_summaries
 from lakebatch.operators.tables import top_k
+from lakebatch.plans import duckdb_rules as _r
 from lakebatch.sources import read_table, scratch_lake
 from lakebatch.sources.files import write_csv_lines
 from lakebatch.sources.lake import Lake
@@ -138,3 +139,41 @@ vocabulary_summary_job = _job(vocabulary_summary)
 word_length_histogram_job = _job(word_length_histogram)
 repeated_lines_job = _job(repeated_lines)
 approx_top_words_job = _job(approx_top_words)
+
+
+# -- reference SQL (DuckDB) over the landed table ----------------------------------------
+
+_WORDS = f"""
+WITH w AS (SELECT unnest({_r.words('value')}) AS word FROM text_lines)"""
+
+SPLIT_WORDS_SQL = _WORDS + " SELECT word FROM w"
+
+WORD_COUNT_SQL = _WORDS + " SELECT word, COUNT(*)::BIGINT AS count FROM w GROUP BY 1"
+
+TOP_WORDS_SQL = _WORDS + """
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM (SELECT word, COUNT(*)::BIGINT AS count FROM w GROUP BY 1)
+ORDER BY count DESC, word LIMIT 100"""
+
+BIGRAM_COUNTS_SQL = f"""
+WITH l AS (SELECT {_r.words('value')} AS ws FROM text_lines),
+     p AS (SELECT ws[i] AS first, ws[i + 1] AS second FROM l, range(1, len(ws)) t(i))
+SELECT first, second, COUNT(*)::BIGINT AS count FROM p GROUP BY ALL"""
+
+VOCABULARY_SUMMARY_SQL = f"""
+WITH l AS (SELECT {_r.words('value')} AS ws FROM text_lines),
+     c AS (SELECT word, COUNT(*) AS n FROM (SELECT unnest(ws) AS word FROM l) GROUP BY 1)
+SELECT (SELECT COUNT(*) FROM l)::BIGINT AS lines,
+       (SELECT COUNT(*) FROM l WHERE len(ws) = 0)::BIGINT AS empty_lines,
+       (SELECT COALESCE(SUM(n), 0) FROM c)::BIGINT AS tokens,
+       (SELECT COUNT(*) FROM c)::BIGINT AS vocabulary,
+       (SELECT COUNT(*) FROM c WHERE n = 1)::BIGINT AS hapax"""
+
+WORD_LENGTH_HISTOGRAM_SQL = _WORDS + """
+SELECT CAST(length(word) AS INTEGER) AS length, COUNT(*)::BIGINT AS occurrences,
+       COUNT(DISTINCT word)::BIGINT AS distinct_words
+FROM w GROUP BY 1"""
+
+REPEATED_LINES_SQL = """
+SELECT trim(value, ' 	') AS norm, COUNT(*)::BIGINT AS copies FROM text_lines
+WHERE trim(value, ' 	') <> '' GROUP BY 1 HAVING COUNT(*) >= 2"""

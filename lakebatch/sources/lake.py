@@ -73,10 +73,14 @@ class Lake:
         """Write ``df`` split by its ``processing_date`` column, one folder per day.
 
         Only the days present in ``df`` are replaced (dynamic partition
-        overwrite); other days stay as they are.  Spark's writer sorts each
-        task's rows by day locally, so a task keeps one file open at a time.
+        overwrite); other days stay as they are.  The ``rebalance`` hint
+        shuffles rows by day and lets adaptive execution size the write tasks:
+        a day holding a large share of the rows is split over several tasks,
+        small days are packed together, so each day gets few, well-sized files
+        and no task writes a hot day alone.
         """
         path = self.dataset_path(zone, dataset)
+        df = df.hint("rebalance", DAY_COLUMN)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(DAY_COLUMN).parquet(path))
         return path

@@ -13,6 +13,7 @@ from lakebatch.functions import (
     words_of,
 )
 from lakebatch.operators.tables import broadcast_if_small
+from lakebatch.plans import duckdb_rules as _r
 from lakebatch.sources import read_table, scratch_lake
 from lakebatch.sources.lake import DAY_COLUMN, Lake
 from lakebatch.streaming.core import drain, read_latest, start_changelog, table_stream
@@ -136,3 +137,19 @@ def stream_dedupe_transit_trips_job(spark: SparkSession, tables_dir: str,
          .trigger(availableNow=True).start(out))
     drain(q)
     return spark.read.parquet(out).select(*source.columns)
+
+
+# -- reference SQL (DuckDB) for the drained streams ------------------------------------
+
+STATION_HOURLY_DEPARTURES_SQL = f"""
+SELECT start_station_id, date_trunc('hour', {_r.local_ts('starttime')}) AS window_start,
+       COUNT(*)::BIGINT AS departures
+FROM bike_trips WHERE {_r.local_ts('starttime')} IS NOT NULL GROUP BY ALL"""
+
+LATE_RIDE_MONITOR_SQL = f"""
+WITH l AS (SELECT processing_date,
+                  CAST({_r.compact_date('processing_date')} - {_r.us_date('"DATE"')} AS INTEGER) AS lag_days
+           FROM ride_requests)
+SELECT processing_date, lag_days, COUNT(*)::BIGINT AS rides FROM l WHERE lag_days >= 2 GROUP BY ALL"""
+
+INGEST_RIDES_SQL = "SELECT * FROM ride_requests"
