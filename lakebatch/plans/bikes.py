@@ -264,10 +264,16 @@ def approx_duration_quantiles(df: DataFrame, accuracy: int = 1000) -> DataFrame:
                     F.col("q")[2].alias("p99")))
 
 
-def approx_distinct_bikes_per_station(df: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct bikes per start station (2^16 registers)."""
+def approx_distinct_bikes_per_station(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct bikes per start station.
+
+    DataSketches HLL sketches are exact while a station's set is small and
+    keep about 0.8% standard error (``lg_k`` 14) beyond; memory per station is
+    bounded whatever the number of trips.
+    """
+    sketch = F.hll_sketch_agg("bikeid", lg_k)
     return (df.where(F.col("start_station_id").isNotNull()).groupBy("start_station_id")
-            .agg(F.approx_count_distinct("bikeid", rsd).alias("bikes")))
+            .agg(F.hll_sketch_estimate(sketch).alias("bikes")))
 
 
 # -- jobs over the landed tables ---------------------------------------------------

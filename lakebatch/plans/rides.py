@@ -193,14 +193,17 @@ def dedupe_landed_rides(rides: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies"), F.min("processing_date").alias("first_landed")))
 
 
-def approx_distinct_addresses_per_day(rides: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct addresses per ride day.
+def approx_distinct_addresses_per_day(rides: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct addresses per ride day.
 
-    ``rsd`` 0.005 gives 2^16 registers (about 48 KB per day), well inside a 5%
-    error bound, and the sketches merge map-side like any partial aggregate.
+    DataSketches HLL sketches (``2^lg_k`` buckets, about 0.8% standard error
+    at 14) keep an exact list of hashes while a group is small, so small days
+    are counted exactly; sketches merge map-side like any partial aggregate
+    and never grow with the data.
     """
+    sketch = F.hll_sketch_agg("PICK_UP_ADDRESS", lg_k)
     return (rides.groupBy(parse_us_date("DATE").alias("ride_date"))
-            .agg(F.approx_count_distinct("PICK_UP_ADDRESS", rsd).alias("addresses")))
+            .agg(F.hll_sketch_estimate(sketch).alias("addresses")))
 
 
 def snapshot_read(df: DataFrame, iso_date: str | None = None,

@@ -89,19 +89,20 @@ class Lake:
     def is_committed(self, spark: SparkSession, zone: str, dataset: str, day: str) -> bool:
         """True when the day folder holds a committed write.
 
-        A single-day write leaves ``_SUCCESS`` in the day folder.  A multi-day
-        write (:meth:`replace_days`) stages every day and moves the folders into
-        place at commit, leaving ``_SUCCESS`` at the dataset root; its day
-        folders count as committed unless they hold an unfinished ``_temporary``.
+        Spark's file committer stages task output under ``_temporary`` and only
+        moves it into the folder when the job commits; a run that stops midway
+        leaves ``_temporary`` behind.  A single-day write also leaves a
+        ``_SUCCESS`` marker; a multi-day write (:meth:`replace_days`) moves whole
+        day folders into place at commit and leaves none.  So a day counts as
+        committed when it has ``_SUCCESS``, or exists without ``_temporary``.
         """
         day_dir = self.day_path(zone, dataset, day)
         fs, marker = _fs(spark, day_dir + "/_SUCCESS")
         if fs.exists(marker):
             return True
         _, day_p = _fs(spark, day_dir)
-        _, root_marker = _fs(spark, self.dataset_path(zone, dataset) + "/_SUCCESS")
         _, tmp = _fs(spark, day_dir + "/_temporary")
-        return bool(fs.exists(day_p) and fs.exists(root_marker) and not fs.exists(tmp))
+        return bool(fs.exists(day_p) and not fs.exists(tmp))
 
     def read_day(self, spark: SparkSession, zone: str, dataset: str, day: str,
                  fmt: str = "parquet", with_day: bool = False, schema=None,
