@@ -93,9 +93,10 @@ def backfill(spark: SparkSession, lake: Lake, dataset: str, landing_root: str, f
     ``landing_root`` holds one folder ``processing_date=<yyyyMMdd>`` of raw CSV
     per landed day.  All days are ingested in one distributed job and
     transformed in a second one, each replacing exactly the days that have
-    rows (dynamic partition overwrite); days of the range without rows get an
-    empty snapshot, so no stale folder survives.  Days outside the range are
-    never touched.  Returns the transform zone of the range.
+    rows (dynamic partition overwrite).  A day of the range that has no rows
+    but still has a folder from an earlier run gets an empty snapshot, so no
+    stale rows survive.  Days outside the range are never touched.  Returns
+    the transform zone of the range.
     """
     validate_snapshot(first)
     validate_snapshot(last)
@@ -111,10 +112,10 @@ def backfill(spark: SparkSession, lake: Lake, dataset: str, landing_root: str, f
     out = fn(landed)
     lake.replace_days(out, "transform", dataset)
     present = {r[0] for r in landed.select(DAY_COLUMN).distinct().collect()}
-    for day in snapshot_days(first, last):
-        if day not in present:
-            lake.replace_day(raw.limit(0), "ingest", dataset, day)
-            lake.replace_day(out.limit(0), "transform", dataset, day)
+    wanted = set(snapshot_days(first, last)) - present
+    for zone, frame in (("ingest", raw), ("transform", out)):
+        for day in sorted(wanted & set(lake.existing_days(spark, zone, dataset))):
+            lake.replace_day(frame.limit(0), zone, dataset, day)
     return lake.read_dataset(spark, "transform", dataset).where(in_range)
 
 

@@ -104,6 +104,15 @@ class Lake:
         _, tmp = _fs(spark, day_dir + "/_temporary")
         return bool(fs.exists(day_p) and not fs.exists(tmp))
 
+    def existing_days(self, spark: SparkSession, zone: str, dataset: str) -> list[str]:
+        """Days that have a folder in the dataset (one directory listing)."""
+        fs, root = _fs(spark, self.dataset_path(zone, dataset))
+        if not fs.exists(root):
+            return []
+        prefix = f"{DAY_COLUMN}="
+        names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+        return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
     def read_day(self, spark: SparkSession, zone: str, dataset: str, day: str,
                  fmt: str = "parquet", with_day: bool = False, schema=None,
                  require_committed: bool = True, **options) -> DataFrame:

@@ -116,17 +116,26 @@ def test_daily_refresh_rerun_and_restart(spark, scratch):
 
 def test_backfill_replaces_range_only(spark, scratch):
     lake = Lake(f"{scratch}/lake")
-    trips = spark.createDataFrame(
-        [(600, "40.7", "-73.9", "40.71", "-73.91", d)
-         for d in ["20231231", "20240101", "20240101", "20240103"]],
-        "tripduration int, start_station_latitude string, start_station_longitude string, "
-        "end_station_latitude string, end_station_longitude string, processing_date string")
-    landing = f"{scratch}/landing"
-    trips.write.partitionBy("processing_date").option("header", "true").csv(landing)
-    backfill(spark, lake, "bikesharedata", landing, "20231231", "20231231")
-    out = backfill(spark, lake, "bikesharedata", landing, "20240101", "20240103")
+    schema = ("tripduration int, start_station_latitude string, start_station_longitude string, "
+              "end_station_latitude string, end_station_longitude string, processing_date string")
+
+    def land(folder, days):
+        rows = [(600, "40.7", "-73.9", "40.71", "-73.91", d) for d in days]
+        spark.createDataFrame(rows, schema).write.partitionBy("processing_date") \
+            .option("header", "true").csv(folder)
+        return folder
+
+    first = land(f"{scratch}/landing1", ["20231231", "20240101", "20240102", "20240102"])
+    backfill(spark, lake, "bikesharedata", first, "20231231", "20240102")
+    # The day 20240102 was re-landed empty and 20240103 is new.
+    second = land(f"{scratch}/landing2", ["20240101", "20240101", "20240103"])
+    out = backfill(spark, lake, "bikesharedata", second, "20240101", "20240103")
     counts = {r.processing_date: r["count"] for r in out.groupBy("processing_date").count().collect()}
     assert counts == {"20240101": 2, "20240103": 1}
+    assert out.where(F.col("distance").isNull()).count() == 0
+    before = sorted(map(tuple, out.collect()))
+    again = backfill(spark, lake, "bikesharedata", second, "20240101", "20240103")
+    assert sorted(map(tuple, again.collect())) == before
     assert lake.read_day(spark, "transform", "bikesharedata", "20240102").count() == 0
+    assert lake.read_day(spark, "ingest", "bikesharedata", "20240102").count() == 0
     assert lake.read_day(spark, "transform", "bikesharedata", "20231231").count() == 1
-    assert out.where(F.col("distance").isNull()).count() == 0
