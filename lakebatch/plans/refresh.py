@@ -107,15 +107,21 @@ def backfill(spark: SparkSession, lake: Lake, dataset: str, landing_root: str, f
            .option("basePath", landing_root).csv(landing_root)
            .withColumn(DAY_COLUMN, F.col(DAY_COLUMN).cast("string")).where(in_range))
     raw = normalize_headers(raw)
+    # Days that landed with rows; only the day column is read, so the scan is
+    # pruned to the file listing plus a row check per file.
+    present = {r[0] for r in raw.select(DAY_COLUMN).distinct().collect()}
+    stale = set(snapshot_days(first, last)) - present
+
+    def clear_stale(zone: str, frame: DataFrame) -> None:
+        for day in sorted(stale & set(lake.existing_days(spark, zone, dataset))):
+            lake.replace_day(frame.limit(0), zone, dataset, day)
+
     lake.replace_days(raw, "ingest", dataset)
+    clear_stale("ingest", raw)
     landed = lake.read_dataset(spark, "ingest", dataset).where(in_range)
     out = fn(landed)
     lake.replace_days(out, "transform", dataset)
-    present = {r[0] for r in landed.select(DAY_COLUMN).distinct().collect()}
-    wanted = set(snapshot_days(first, last)) - present
-    for zone, frame in (("ingest", raw), ("transform", out)):
-        for day in sorted(wanted & set(lake.existing_days(spark, zone, dataset))):
-            lake.replace_day(frame.limit(0), zone, dataset, day)
+    clear_stale("transform", out)
     return lake.read_dataset(spark, "transform", dataset).where(in_range)
 
 
