@@ -119,6 +119,17 @@ def station_daily_flow(df: DataFrame) -> DataFrame:
             .withColumn("net", F.col("arrivals") - F.col("departures")))
 
 
+def station_hourly_departures(df: DataFrame) -> DataFrame:
+    """Departures per start station and clock hour of the start (NULL station kept).
+
+    The batch twin of the streaming departures job, for backfills and checks.
+    """
+    start = parse_local_timestamp("starttime")
+    return (df.where(start.isNotNull())
+            .groupBy("start_station_id", F.date_trunc("hour", start).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("departures")))
+
+
 def top_station_pairs(df: DataFrame, k: int = 50) -> DataFrame:
     pairs = (df.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
              .groupBy("start_station_id", "end_station_id")
@@ -298,6 +309,7 @@ station_directory_job = _job(station_directory, "bike_trips")
 station_name_changes_job = _job(station_name_changes, "bike_trips")
 station_daily_flow_job = _job(station_daily_flow, "bike_trips")
 top_station_pairs_job = _job(top_station_pairs, "bike_trips")
+station_hourly_departures_job = _job(station_hourly_departures, "bike_trips")
 trip_stats_by_usertype_job = _job(trip_stats_by_usertype, "bike_trips")
 trips_by_hour_and_weekday_job = _job(trips_by_hour_and_weekday, "bike_trips")
 bike_usage_job = _job(bike_usage, "bike_trips")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakebatch.functions import (
@@ -206,6 +206,25 @@ def approx_distinct_addresses_per_day(rides: DataFrame, lg_k: int = 14) -> DataF
             .agg(F.hll_sketch_estimate(sketch).alias("addresses")))
 
 
+def landing_lag_profile(rides: DataFrame) -> DataFrame:
+    """How many days after the pick-up day rides land, as counts and shares.
+
+    ``lag_days`` is the processing day minus the parsed pick-up day, over rides
+    where both parse.  ``share`` and ``cumulative_share`` (lags up to this one)
+    tell how long a lateness bound must be to cover a given share of rows.
+    The shares are windows over the aggregated result (one row per lag).
+    """
+    lag = F.datediff(parse_compact_date("processing_date"), parse_us_date("DATE"))
+    counts = (rides.select(lag.alias("lag_days")).where(F.col("lag_days").isNotNull())
+              .groupBy("lag_days").agg(F.count(F.lit(1)).alias("rides")))
+    whole = Window.partitionBy()
+    upto = Window.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("rides").over(whole)
+    return counts.select(F.col("lag_days").cast("int").alias("lag_days"), "rides",
+                         (F.col("rides") / total).alias("share"),
+                         (F.sum("rides").over(upto) / total).alias("cumulative_share"))
+
+
 def snapshot_read(df: DataFrame, iso_date: str | None = None,
                   today: _dt.date | None = None) -> DataFrame:
     """Rows of one processing day, named by an ISO date or today's local date.
@@ -303,6 +322,7 @@ rides_by_hour_job = _report(rides_by_hour, "ride_requests")
 top_pickup_addresses_job = _report(top_pickup_addresses, "ride_requests")
 dedupe_landed_rides_job = _report(dedupe_landed_rides, "ride_requests")
 approx_distinct_addresses_per_day_job = _report(approx_distinct_addresses_per_day, "ride_requests")
+landing_lag_profile_job = _report(landing_lag_profile, "ride_requests")
 
 
 def snapshot_read_job(spark: SparkSession, tables_dir: str, iso_date: str | None = "2025-07-05") -> DataFrame:
@@ -402,3 +422,13 @@ WITH c AS ({CURRENT_WEATHER_SQL}),
 SELECT {_r.hum_bucket('c.hum_avg')} AS humidity_range, COUNT(*)::BIGINT AS rides,
        COUNT(DISTINCT r.d)::BIGINT AS days
 FROM r JOIN c ON r.d = c."date" GROUP BY 1"""
+
+LANDING_LAG_PROFILE_SQL = f"""
+WITH c AS (SELECT CAST({_r.compact_date('processing_date')} - {_RIDE_DAY} AS INTEGER) AS lag_days,
+                  COUNT(*)::BIGINT AS rides
+           FROM ride_requests
+           WHERE {_r.compact_date('processing_date')} IS NOT NULL AND {_RIDE_DAY} IS NOT NULL GROUP BY 1)
+SELECT lag_days, rides, rides / SUM(rides) OVER () AS share,
+       SUM(rides) OVER (ORDER BY lag_days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / SUM(rides) OVER () AS cumulative_share
+FROM c"""

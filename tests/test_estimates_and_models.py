@@ -108,3 +108,17 @@ def test_station_graph_reports(spark, sf001):
     assert abs(sum(r.score for r in ranks) - 1.0) < 1e-6
     zones = stations.station_clusters(trips).collect()
     assert len({r.zone for r in zones}) > 1
+
+
+def test_merging_snapshots_day_by_day_gives_the_current_table(spark, sf001):
+    from lakebatch.plans.weather import merge_current, upsert_weather_current
+
+    # Days are merged in landing order, one snapshot at a time, from an empty table.
+    w = spark.read.parquet(f"{sf001}/weather_days.parquet")
+    days = sorted(r[0] for r in w.select("processing_date").distinct().collect())[:40]
+    part = w.where(F.col("processing_date").isin(days))
+    current = current_weather(part.limit(0))
+    for d in days:
+        current = merge_current(current, part.where(F.col("processing_date") == d)).checkpoint()
+    merged = current.select("date", "hum_avg", "temp_avg", "precip_sum", "processing_date", "versions")
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, upsert_weather_current(part).collect()))

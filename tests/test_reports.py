@@ -29,6 +29,8 @@ CASES = [
     (rides.dedupe_landed_rides_job, rides.DEDUPE_LANDED_RIDES_SQL),
     (rides.quarantine_rides_job, rides.QUARANTINE_BAD_RIDE_ROWS_SQL),
     (rides.snapshot_read_job, rides.SNAPSHOT_READ_SQL),
+    (rides.landing_lag_profile_job, rides.LANDING_LAG_PROFILE_SQL),
+    (bikes.station_hourly_departures_job, streams.STATION_HOURLY_DEPARTURES_SQL),
     (weather.enrich_weather_job, weather.ENRICH_WEATHER_SQL),
     (weather.quarantine_weather_job, weather.QUARANTINE_BAD_WEATHER_ROWS_SQL),
     (weather.upsert_weather_current_job, weather.UPSERT_WEATHER_CURRENT_SQL),

@@ -67,3 +67,25 @@ def test_changelog_takes_latest_value_per_key(spark, scratch):
     got = {r.k: r.v for r in read_latest(spark, out, ["k"], ["v"]).collect()}
     assert got == {"a": 5, None: 2}
     assert F is not None
+
+
+def test_running_counts_resume_after_restart(spark, scratch):
+    from lakebatch.streaming.jobs import rides_by_humidity_stream
+    from lakebatch.plans.rides import rides_by_humidity
+
+    schema = "DATE string"
+    rides_rows = [("7/4/2025",), ("7/5/2025",), (None,), ("bad",), ("7/4/2025",), ("7/6/2025",)]
+    weather = spark.createDataFrame(
+        [("20250704", "65"), ("20250704", "79"), ("20250705", "T"), (None, "50")],
+        "date string, hum_avg string")
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    for i, part in enumerate([rides_rows[:3], rides_rows[3:]]):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{src}/f{i}")
+        stream = rides_by_humidity_stream(file_stream(spark, f"{src}/*", schema), weather)
+        drain(start_changelog(stream, out, ckpt))
+    got = {r.humidity_range: r["count"] for r in read_latest(spark, out, ["humidity_range"], ["count"]).collect()}
+    want = {r.humidity_range: r["count"] for r in rides_by_humidity(
+        spark.createDataFrame(rides_rows, schema), weather).collect()}
+    assert got == want == {70: 2, 80: 2, 50: 2, None: 1}
