@@ -30,7 +30,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
            .where(F.col("a") != F.col("b")).distinct()).checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
-        via_edges = (und.join(labels, und.a == labels.id)
+        # One label per node: broadcast when the node table is proven small.
+        small = broadcast_if_small(labels)
+        via_edges = (und.join(small, und.a == small.id)
                      .groupBy(F.col("b").alias("id")).agg(F.min("label").alias("nb")))
         step = (labels.join(via_edges, "id", "left")
                 .select("id", F.least("label", F.coalesce("nb", "label")).alias("label")))
