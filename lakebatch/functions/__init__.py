@@ -7,6 +7,7 @@ whole-stage code generation and never call back into Python.
 from lakebatch.functions.dates import (
     hour_of_12h_time,
     iso_to_snapshot,
+    local_hour_start,
     parse_compact_date,
     parse_local_timestamp,
     parse_us_date,
@@ -32,6 +33,7 @@ __all__ = [
     "iso_to_snapshot",
     "lenient_double",
     "lenient_int",
+    "local_hour_start",
     "nearest_ten",
     "parse_compact_date",
     "parse_local_timestamp",

@@ -49,6 +49,17 @@ def parse_local_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(LOCAL_TIMESTAMP_SHAPE), c.try_cast("timestamp_ntz"))
 
 
+def local_hour_start(ts: Column | str) -> Column:
+    """The wall-clock hour a ``timestamp_ntz`` falls in, still ``timestamp_ntz``.
+
+    Built from the clock fields, so no time zone is involved (``date_trunc``
+    would return a zoned timestamp and shift times in daylight-saving gaps).
+    """
+    ts = as_column(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
 def weekday_name(d: Column | str) -> Column:
     """Full English weekday name of a date (``Saturday``); NULL stays NULL."""
     return F.date_format(as_column(d), "EEEE")

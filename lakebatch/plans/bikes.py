@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakebatch.functions import (
     haversine_miles,
     humidity_bucket,
+    local_hour_start,
     parse_compact_date,
     parse_local_timestamp,
     weekday_name,
@@ -126,7 +127,7 @@ def station_hourly_departures(df: DataFrame) -> DataFrame:
     """
     start = parse_local_timestamp("starttime")
     return (df.where(start.isNotNull())
-            .groupBy("start_station_id", F.date_trunc("hour", start).alias("window_start"))
+            .groupBy("start_station_id", local_hour_start(start).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("departures")))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakebatch.functions import (
     humidity_bucket,
+    local_hour_start,
     parse_compact_date,
     parse_local_timestamp,
     parse_us_date,
@@ -45,15 +46,23 @@ def word_count_stream(lines: DataFrame) -> DataFrame:
 def station_hourly_departures_stream(trips: DataFrame, lateness: str = DEPARTURE_LATENESS) -> DataFrame:
     """Departures per start station and hour-aligned event-time window.
 
-    Rows more than ``lateness`` behind the latest start time seen are too late:
-    their window's state has been dropped and they are not counted.
+    Start times are local wall-clock times.  Watermarks need an instant, so the
+    wall clock is read as if it were UTC: hour windows then align with local
+    clock hours under any session time zone, daylight-saving gaps included.
+    ``window_start`` is reported as the local wall-clock hour
+    (``timestamp_ntz``), which names the same window.  Rows more than
+    ``lateness`` behind the latest start time seen are too late: their window's
+    state has been dropped and they are not counted.
     """
-    t = trips.select("start_station_id", parse_local_timestamp("starttime").cast("timestamp").alias("ts"))
+    local = parse_local_timestamp("starttime")
+    instant = F.make_timestamp(F.year(local), F.month(local), F.dayofmonth(local), F.hour(local),
+                               F.minute(local), F.second(local), F.lit("UTC"))
+    t = trips.select("start_station_id", local.alias("local"), instant.alias("ts"))
     return (t.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
-            .groupBy("start_station_id", F.window("ts", "1 hour").alias("w"))
+            .groupBy("start_station_id", F.window("ts", "1 hour"),
+                     local_hour_start("local").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("departures"))
-            .select("start_station_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    "departures"))
+            .select("start_station_id", "window_start", "departures"))
 
 
 def late_rides_stream(rides: DataFrame, min_lag_days: int = 2) -> DataFrame:

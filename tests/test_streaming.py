@@ -89,3 +89,27 @@ def test_running_counts_resume_after_restart(spark, scratch):
     want = {r.humidity_range: r["count"] for r in rides_by_humidity(
         spark.createDataFrame(rides_rows, schema), weather).collect()}
     assert got == want == {70: 2, 80: 2, 50: 2, None: 1}
+
+
+def test_hourly_windows_follow_the_local_clock(spark, scratch):
+    from lakebatch.streaming.jobs import station_hourly_departures_stream
+    import datetime as dt
+
+    rows = [(1, "2025-03-09 02:30:00"), (1, "2025-03-09 02:59:59"), (1, "2025-03-09 03:10:00"),
+            (2, "2025-11-02 01:30:00"), (None, "2025-11-02 01:45:00"), (2, "bad")]
+    schema = "start_station_id int, starttime string"
+    src = f"{scratch}/trips"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/f0")
+    key = "spark.sql.session.timeZone"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "America/New_York")  # a zone with daylight-saving gaps
+    try:
+        stream = station_hourly_departures_stream(file_stream(spark, f"{src}/*", schema))
+        out = f"{scratch}/out"
+        drain(start_changelog(stream, out, f"{scratch}/ckpt"))
+        got = {(r.start_station_id, r.window_start): r.departures for r in read_latest(
+            spark, out, ["start_station_id", "window_start"], ["departures"]).collect()}
+    finally:
+        spark.conf.set(key, old)
+    assert got == {(1, dt.datetime(2025, 3, 9, 2)): 2, (1, dt.datetime(2025, 3, 9, 3)): 1,
+                   (2, dt.datetime(2025, 11, 2, 1)): 1, (None, dt.datetime(2025, 11, 2, 1)): 1}
