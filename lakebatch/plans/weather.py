@@ -107,6 +107,25 @@ def merge_current(current: DataFrame, snapshot: DataFrame) -> DataFrame:
                                    if c not in ("date", "versions")], "versions")
 
 
+def weather_revisions(df: DataFrame) -> DataFrame:
+    """Days whose weather landed in more than one distinct version.
+
+    Each such day multiplies its rides in the pair-counting reports, so this
+    audit shows how often it happens and whether it matters: ``versions``
+    (distinct rows), first and last landing day, and how many distinct
+    humidity buckets the versions give (``buckets`` > 1 means a revision moved
+    rides to another bucket).  Rows without a real date are left out.
+    """
+    rows = df.where(parse_compact_date("date").isNotNull()).distinct()
+    return (rows.groupBy(parse_compact_date("date").alias("date"))
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.min("processing_date").alias("first_landed"),
+                 F.max("processing_date").alias("last_landed"),
+                 F.count_distinct(F.coalesce(humidity_bucket("hum_avg").cast("string"),
+                                             F.lit("null"))).alias("buckets"))
+            .where(F.col("versions") >= F.lit(2)))
+
+
 def humidity_bucket_days(df: DataFrame) -> DataFrame:
     """Observed days and rows per humidity bucket (NULL bucket included)."""
     day = parse_compact_date("date")
@@ -153,6 +172,10 @@ def upsert_weather_current_job(spark: SparkSession, tables_dir: str) -> DataFram
     return upsert_weather_current(read_table(spark, tables_dir, "weather_days"))
 
 
+def weather_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather_revisions(read_table(spark, tables_dir, "weather_days"))
+
+
 def humidity_bucket_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return humidity_bucket_days(read_table(spark, tables_dir, "weather_days"))
 
@@ -201,3 +224,10 @@ SELECT date_trunc('month', "date")::DATE AS month, COUNT(*)::BIGINT AS days,
        COALESCE(SUM({_r.num('precip_sum')}), 0.0) AS precip_total,
        COUNT(*) FILTER (WHERE {_r.num('precip_sum')} > 0)::BIGINT AS wet_days
 FROM c GROUP BY 1"""
+
+WEATHER_REVISIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM weather_days WHERE {_DAY} IS NOT NULL)
+SELECT {_DAY} AS "date", COUNT(*)::BIGINT AS versions, MIN(processing_date) AS first_landed,
+       MAX(processing_date) AS last_landed,
+       COUNT(DISTINCT COALESCE(CAST({_r.hum_bucket('hum_avg')} AS VARCHAR), 'null'))::BIGINT AS buckets
+FROM d GROUP BY 1 HAVING COUNT(*) >= 2"""

@@ -72,6 +72,7 @@ def test_yearly_totals_sum_and_nulls(spark):
 
 
 def test_transit_promotion_keeps_rows(spark):
+    # Made-up schedule rows in the raw file's shape.
     rows = [("1", "A20250101WKD", "t1", "SOUTH FERRY", "0", "", "1..S03R"),
             ("GS", "A20250101SAT", "t2", "GRAND CENTRAL", "1", "", ""),
             ("6X", "A20250101SUN", "t3", "PELHAM BAY PARK", "1", "", "6..N01R")]

@@ -97,6 +97,7 @@ def test_bad_day_or_dataset_is_rejected_before_writing(spark, scratch):
 
 def test_daily_refresh_rerun_and_restart(spark, scratch):
     lake = Lake(f"{scratch}/lake")
+    # Made-up ride rows in the raw file's shape.
     csv = write_text(f"{scratch}/in/rides.csv",
                      "DATE,TIME,PICK_UP_ADDRESS,_4,_5,_6\n7/1/2017,12:01:00 AM,\" 1 A St, QN\",,,\n"
                      "7/2/2017,1:00:00 PM,\" 2 B St, BK\",,,\n7/2/2017,1:00:00 PM,\" 2 B St, BK\",,,\n")

@@ -35,6 +35,7 @@ CASES = [
     (weather.quarantine_weather_job, weather.QUARANTINE_BAD_WEATHER_ROWS_SQL),
     (weather.upsert_weather_current_job, weather.UPSERT_WEATHER_CURRENT_SQL),
     (weather.humidity_bucket_days_job, weather.HUMIDITY_BUCKET_DAYS_SQL),
+    (weather.weather_revisions_job, weather.WEATHER_REVISIONS_SQL),
     (weather.weather_monthly_summary_job, weather.WEATHER_MONTHLY_SUMMARY_SQL),
     (bikes.enrich_bike_trips_job, bikes.ENRICH_BIKE_TRIPS_SQL),
     (bikes.station_directory_job, bikes.STATION_DIRECTORY_SQL),
