@@ -8,5 +8,6 @@ lives in a checkpoint folder, so a stopped query resumes where it left off:
 * running aggregates use update mode with ``foreachBatch``: each batch writes
   the rows it changed to its own ``batch=<id>`` folder (overwritten if the
   batch is replayed after a failure), and readers take the latest value per
-  key.  The final table equals the batch result whatever the batch sizes.
+  key.  The final table equals the batch result whatever the batch sizes;
+  compaction folds the log into snapshots so reads do not grow with its age.
 """

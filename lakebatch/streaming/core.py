@@ -54,8 +54,65 @@ def start_changelog(df: DataFrame, out_dir: str, checkpoint: str,
     return w.start()
 
 
-def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current table of a changelog: the latest value of every key (NULL keys included)."""
+SNAPSHOTS = ".snapshots"
+
+
+def _snapshot_batches(spark: SparkSession, out_dir: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out_dir + SNAPSHOTS)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    done = [n for n in names if n.startswith("upto=")]
+    ok = []
+    for n in done:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out_dir}{SNAPSHOTS}/{n}/_SUCCESS")):
+            ok.append(int(n[len("upto="):]))
+    return sorted(ok)
+
+
+def _current_rows(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """Changelog rows from the newest committed snapshot on, up to batch ``upto``."""
     log = spark.read.option("basePath", out_dir).parquet(out_dir)
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+    if upto is not None:
+        log = log.where(F.col(BATCH) <= F.lit(upto))
+    snaps = _snapshot_batches(spark, out_dir)
+    if not snaps:
+        return log
+    last_snap = snaps[-1]
+    snap = spark.read.parquet(f"{out_dir}{SNAPSHOTS}/upto={last_snap}").withColumn(
+        BATCH, F.lit(last_snap).cast(log.schema[BATCH].dataType))
+    return snap.unionByName(log.where(F.col(BATCH) > F.lit(last_snap)))
+
+
+def _fold(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Current table of a changelog: the latest value of every key (NULL keys included).
+
+    Reading starts from the newest committed snapshot (see
+    :func:`compact_changelog`) and adds only the batches after it; the filter
+    on ``batch`` prunes older batch folders, so the cost follows the recent log.
+    """
+    return _fold(_current_rows(spark, out_dir), keys, values)
+
+
+def compact_changelog(spark: SparkSession, out_dir: str, keys: Sequence[str],
+                      values: Sequence[str]) -> int | None:
+    """Fold the changelog into a snapshot of the current table; return its last batch.
+
+    The snapshot ``<out_dir>.snapshots/upto=<batch>`` is written through Spark's
+    commit protocol and used by readers only once committed (``_SUCCESS``).
+    Batches written while compaction runs have larger ids and are read on top
+    of it.  Old batch folders are left in place for a retention policy.
+    """
+    last = spark.read.option("basePath", out_dir).parquet(out_dir).agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return None
+    folded = _fold(_current_rows(spark, out_dir, last), keys, values)
+    folded.write.mode("overwrite").parquet(f"{out_dir}{SNAPSHOTS}/upto={last}")
+    return last

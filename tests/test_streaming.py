@@ -113,3 +113,19 @@ def test_hourly_windows_follow_the_local_clock(spark, scratch):
         spark.conf.set(key, old)
     assert got == {(1, dt.datetime(2025, 3, 9, 2)): 2, (1, dt.datetime(2025, 3, 9, 3)): 1,
                    (2, dt.datetime(2025, 11, 2, 1)): 1, (None, dt.datetime(2025, 11, 2, 1)): 1}
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch):
+    from lakebatch.streaming.core import compact_changelog
+
+    out = f"{scratch}/log"
+    schema = "k string, v long"
+    spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema).write.parquet(f"{out}/batch=0")
+    spark.createDataFrame([("a", 2)], schema).write.parquet(f"{out}/batch=1")
+    assert compact_changelog(spark, out, ["k"], ["v"]) == 1
+    spark.createDataFrame([("b", 3), ("c", 1)], schema).write.parquet(f"{out}/batch=2")
+    assert compact_changelog(spark, out, ["k"], ["v"]) == 2
+    spark.createDataFrame([("a", 4)], schema).write.parquet(f"{out}/batch=3")
+    got = {r.k: r.v for r in read_latest(spark, out, ["k"], ["v"]).collect()}
+    assert got == {"a": 4, "b": 3, "c": 1, None: 1}
+    assert os.path.exists(f"{out}.snapshots/upto=2/_SUCCESS")
