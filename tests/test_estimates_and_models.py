@@ -89,12 +89,17 @@ def test_duration_model_is_scored_on_held_out_rows(spark, sf001):
     assert m["rmse"] <= 1.1 * m["baseline_rmse"]
 
 
-def test_forecast_shape(spark, sf001):
-    out = models.daily_ride_forecast(spark.read.parquet(f"{sf001}/ride_requests.parquet"),
-                                     spark.read.parquet(f"{sf001}/weather_days.parquet"))
-    kinds = Counter(r.kind for r in out.collect())
-    assert kinds == {"holdout": 28, "forecast": 14}
-    assert out.where(F.col("predicted").isNull()).count() == 0
+def test_forecast_beats_the_training_mean_on_held_out_days(spark, sf001):
+    rides_df = spark.read.parquet(f"{sf001}/ride_requests.parquet")
+    out = models.daily_ride_forecast(rides_df, spark.read.parquet(f"{sf001}/weather_days.parquet"))
+    rows = out.collect()
+    assert Counter(r.kind for r in rows) == {"holdout": 28, "forecast": 14}
+    assert all(r.predicted is not None for r in rows)
+    held = [r for r in rows if r.kind == "holdout"]
+    train = [d.rides for d in models.daily_rides(rides_df).orderBy("day").collect()[:-28]]
+    mean = sum(train) / len(train)
+    mae = sum(abs(r.actual - r.predicted) for r in held) / len(held)
+    assert mae < sum(abs(r.actual - mean) for r in held) / len(held)
 
 
 def test_station_graph_reports(spark, sf001):
@@ -108,6 +113,19 @@ def test_station_graph_reports(spark, sf001):
     assert abs(sum(r.score for r in ranks) - 1.0) < 1e-6
     zones = stations.station_clusters(trips).collect()
     assert len({r.zone for r in zones}) > 1
+    assert len(zones) == len({r.station_id for r in zones})
+
+    # Zones must be tighter in space than the network as a whole.
+    def spread(points):
+        la = sum(p[0] for p in points) / len(points)
+        lo = sum(p[1] for p in points) / len(points)
+        return sum((p[0] - la) ** 2 + (p[1] - lo) ** 2 for p in points)
+
+    pts = [(r.latitude, r.longitude) for r in zones]
+    by_zone = {}
+    for r in zones:
+        by_zone.setdefault(r.zone, []).append((r.latitude, r.longitude))
+    assert sum(spread(v) for v in by_zone.values()) < 0.8 * spread(pts)
 
 
 def test_merging_snapshots_day_by_day_gives_the_current_table(spark, sf001):
