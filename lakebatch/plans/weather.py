@@ -169,7 +169,17 @@ def quarantine_weather_job(spark: SparkSession, tables_dir: str, lake: Lake | No
 
 
 def upsert_weather_current_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert_weather_current(read_table(spark, tables_dir, "weather_days"))
+    """Daily upsert: the current table as of the previous landing day, merged with the latest snapshot.
+
+    Days the latest snapshot lacks keep their row; days it carries take the
+    newest version.  Equal to building the table from every snapshot at once.
+    """
+    landed = read_table(spark, tables_dir, "weather_days")
+    latest = landed.agg(F.max("processing_date")).first()[0]
+    before = current_weather(landed.where(F.col("processing_date") < F.lit(latest)))
+    snapshot = landed.where(F.col("processing_date") == F.lit(latest))
+    return merge_current(before, snapshot).select(
+        "date", "hum_avg", "temp_avg", "precip_sum", "processing_date", "versions")
 
 
 def weather_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
