@@ -84,3 +84,7 @@ def main(argv: list[str] | None = None) -> int:
     if show:
         result.show(show, truncate=False)
     return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
