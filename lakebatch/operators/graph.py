@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from lakebatch.operators.tables import broadcast_if_small
 
 
+def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
 
@@ -24,26 +28,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     jumping), which shortens long chains in logarithmic rounds.  Labels only
     decrease and always name a node of the same component, so at the fixpoint
     every component carries its minimum id.  Returns ``(id, component)``.
+
+    The label table has one row per node in every round, so whether it may be
+    broadcast is decided once; each checkpointed round keeps the previous
+    label beside the new one, so convergence is one scan of that table.
     """
+    # Both directions of every edge; repeated edges cannot change a minimum,
+    # so no distinct (and no shuffle) is needed before the checkpoint.
     und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-           .where(F.col("a") != F.col("b")).distinct()).checkpoint()
+           .where(F.col("a") != F.col("b"))).checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    small = broadcast_if_small(labels) is not labels
     for _ in range(max_rounds):
-        # One label per node: broadcast when the node table is proven small.
-        small = broadcast_if_small(labels)
-        via_edges = (und.join(small, und.a == small.id)
+        cur = _maybe_broadcast(labels.select("id", "label"), small)
+        via_edges = (und.join(cur, und.a == cur.id)
                      .groupBy(F.col("b").alias("id")).agg(F.min("label").alias("nb")))
         step = (labels.join(via_edges, "id", "left")
-                .select("id", F.least("label", F.coalesce("nb", "label")).alias("label")))
-        hop = step.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))
-        jumped = (step.join(hop, step.label == hop._l, "left")
-                  .select("id", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        new = jumped.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+                .select("id", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("nb", "label")).alias("label")))
+        hop = _maybe_broadcast(step.select(F.col("id").alias("_l"), F.col("label").alias("_ll")), small)
+        labels = (step.join(hop, step.label == hop._l, "left")
+                  .select("id", "old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+                  ).checkpoint()
+        if labels.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     return labels.select("id", F.col("label").alias("component"))
 
@@ -56,29 +64,37 @@ def damped_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     no self loops).  Scores sum to 1 and satisfy
     ``r(v) = (1-d)/N + d * (sum_a r(a) w(a,v) / W(a) + sum_{W(a)=0} r(a) / N)``.
     Iterates until the L1 change is below ``tol``.  Returns ``(id, score)``.
+
+    Each checkpointed round holds ``(id, dangling, r, old)``; the dangling mass
+    and the change come from one aggregation over that small table.
     """
-    ids = nodes.select("id").distinct().checkpoint()
-    n = ids.count()
-    if n == 0:
-        return ids.select("id", F.lit(0.0).alias("score"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     norm = (edges.join(out_w, "src")
             .select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))).checkpoint()
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    ranks = ids.select("id", F.lit(1.0 / n).alias("r")).checkpoint()
+    ids = nodes.select("id").distinct()
+    has_out = out_w.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
+    ranks = (ids.join(has_out, "id", "left")
+             .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))).checkpoint()
+    n = ranks.count()
+    if n == 0:
+        return ranks.select("id", F.lit(0.0).alias("score"))
+    ranks = ranks.select("id", "dangling", F.lit(1.0 / n).alias("r"),
+                         F.lit(None).cast("double").alias("old")).checkpoint()
+    small = broadcast_if_small(ranks) is not ranks
+    dangling = ranks.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
-        small = broadcast_if_small(ranks)
-        flow = (norm.join(small, norm.src == small.id)
+        cur = _maybe_broadcast(ranks.select("id", "r"), small)
+        flow = (norm.join(cur, norm.src == cur.id)
                 .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("inflow")))
-        dangling = (ranks.join(has_out, "id", "left").where(F.col("has_out").isNull())
-                    .agg(F.coalesce(F.sum("r"), F.lit(0.0)).alias("m")).first()["m"])
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.join(flow, ranks.id == flow.dst, "left")
-               .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                       .alias("r"))).checkpoint()
-        delta = (new.join(ranks.withColumnRenamed("r", "old"), "id")
-                 .agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("d")).first()["d"])
-        ranks = new
-        if delta is None or delta < tol:
+        ranks = (ranks.join(flow, ranks.id == flow.dst, "left")
+                 .select("id", "dangling",
+                         (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("r"),
+                         F.col("r").alias("old"))).checkpoint()
+        stats = ranks.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
+                          F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0))
+                          .alias("dangling")).first()
+        dangling = stats["dangling"]
+        if stats["delta"] is None or stats["delta"] < tol:
             break
     return ranks.select("id", F.col("r").alias("score"))
