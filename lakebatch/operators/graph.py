@@ -57,7 +57,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
 
 
 def damped_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
+                tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
     """Weighted PageRank with dangling-node mass spread evenly.
 
     ``nodes`` has ``id``; ``edges`` has ``src``, ``dst``, ``w`` (positive weight,
@@ -65,8 +65,11 @@ def damped_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     ``r(v) = (1-d)/N + d * (sum_a r(a) w(a,v) / W(a) + sum_{W(a)=0} r(a) / N)``.
     Iterates until the L1 change is below ``tol``.  Returns ``(id, score)``.
 
-    Each checkpointed round holds ``(id, dangling, r, old)``; the dangling mass
-    and the change come from one aggregation over that small table.
+    Each round is checkpointed as ``(id, dangling, r, old)``; the dangling mass
+    and the change come from one aggregation over that small table.  Every
+    round reads the previous one twice, so only a reliable checkpoint (not
+    caching) keeps the plan from growing; a lost executor recomputes one round.
+    The remaining error after stopping is at most ``tol * d / (1 - d)`` in L1.
     """
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     norm = (edges.join(out_w, "src")
@@ -87,10 +90,11 @@ def damped_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         flow = (norm.join(cur, norm.src == cur.id)
                 .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
-        ranks = (ranks.join(flow, ranks.id == flow.dst, "left")
-                 .select("id", "dangling",
-                         (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("r"),
-                         F.col("r").alias("old"))).checkpoint()
+        new = (ranks.join(flow, ranks.id == flow.dst, "left")
+               .select("id", "dangling",
+                       (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("r"),
+                       F.col("r").alias("old")))
+        ranks = new.checkpoint()
         stats = ranks.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
                           F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0))
                           .alias("dangling")).first()
