@@ -164,3 +164,10 @@ def test_ols_matches_numpy(spark):
     got = dict(ols(df, "y", ["a", "b", "c"]))
     want, *_ = np.linalg.lstsq(np.column_stack([np.ones(200), x]), y, rcond=None)
     assert np.allclose([got["intercept"], got["a"], got["b"], got["c"]], want, atol=1e-8)
+
+
+def test_preview_shows_at_most_twenty_rows(spark):
+    from lakebatch.operators.tables import preview
+
+    assert preview(spark.range(50)).count() == 20
+    assert preview(spark.range(5)).count() == 5
