@@ -140,11 +140,23 @@ def top_station_pairs(df: DataFrame, k: int = 50) -> DataFrame:
     return ranked.select("rank", "start_station_id", "end_station_id", "trips", "mean_duration")
 
 
+def exact_distance_sum(d: Column) -> Column:
+    """Sum of 2-decimal distances as an exact decimal, so the total does not
+    depend on how rows are split over tasks; converted to double once."""
+    return F.sum(d.cast("decimal(20,2)")).cast("double")
+
+
 def trip_stats_by_usertype(df: DataFrame) -> DataFrame:
+    """Trips, mean and total distance, mean duration per user type.
+
+    Distance totals are exact decimal sums, so reruns on any partitioning
+    agree to the last digit.
+    """
     d = trip_distance()
+    total = exact_distance_sum(d)
     return (df.groupBy("usertype")
-            .agg(F.count(F.lit(1)).alias("trips"), F.avg(d).alias("mean_distance"),
-                 F.avg("tripduration").alias("mean_duration"), F.sum(d).alias("total_distance")))
+            .agg(F.count(F.lit(1)).alias("trips"), (total / F.count(d)).alias("mean_distance"),
+                 F.avg("tripduration").alias("mean_duration"), total.alias("total_distance")))
 
 
 def trips_by_hour_and_weekday(df: DataFrame) -> DataFrame:
@@ -381,8 +393,10 @@ FROM (SELECT start_station_id, end_station_id, COUNT(*)::BIGINT AS trips,
 ORDER BY trips DESC, start_station_id, end_station_id LIMIT 50"""
 
 TRIP_STATS_BY_USERTYPE_SQL = f"""
-SELECT usertype, COUNT(*)::BIGINT AS trips, AVG({_MILES}) AS mean_distance,
-       AVG(tripduration) AS mean_duration, SUM({_MILES}) AS total_distance
+SELECT usertype, COUNT(*)::BIGINT AS trips,
+       SUM(CAST({_MILES} AS DECIMAL(20, 2)))::DOUBLE / COUNT({_MILES}) AS mean_distance,
+       AVG(tripduration) AS mean_duration,
+       SUM(CAST({_MILES} AS DECIMAL(20, 2)))::DOUBLE AS total_distance
 FROM bike_trips GROUP BY 1"""
 
 TRIPS_BY_HOUR_AND_WEEKDAY_SQL = f"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakebatch.functions.dates import snapshot_days, validate_snapshot
 from lakebatch.operators.tables import normalize_headers
-from lakebatch.plans.bikes import enrich_bike_trips
+from lakebatch.plans.bikes import enrich_bike_trips, exact_distance_sum
 from lakebatch.plans.rides import enrich_rides
 from lakebatch.plans.transit import promote
 from lakebatch.plans.weather import enrich_weather
@@ -128,4 +128,5 @@ def backfill(spark: SparkSession, lake: Lake, dataset: str, landing_root: str, f
 def backfill_summary(snapshots: DataFrame) -> DataFrame:
     """Trips and total distance per processing day of a bike-trip transform zone."""
     return (snapshots.groupBy(DAY_COLUMN)
-            .agg(F.count(F.lit(1)).alias("trips"), F.sum("distance").alias("distance_total")))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 exact_distance_sum(F.col("distance")).alias("distance_total")))
