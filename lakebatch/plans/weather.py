@@ -126,6 +126,32 @@ def weather_revisions(df: DataFrame) -> DataFrame:
             .where(F.col("versions") >= F.lit(2)))
 
 
+CURRENT_DATASET = "weathercurrent"
+
+
+def upsert_current_day(spark: SparkSession, lake: Lake, day: str) -> DataFrame:
+    """Merge the landed weather snapshot of ``day`` into the lake's current table.
+
+    The current table is kept as one snapshot per processing day in
+    ``transform/weathercurrent``: the newest committed snapshot before ``day``
+    is merged with the ingest snapshot of ``day`` (:func:`merge_current`) and
+    written as the snapshot of ``day``.  Rerunning a day rewrites the same
+    snapshot; earlier snapshots stay as they were.  The chosen row's landing
+    day is stored as ``landed`` (the folder name is the as-of day).
+    """
+    landed = lake.read_day(spark, "ingest", DATASET, day).withColumn("processing_date", F.lit(day))
+    earlier = [d for d in lake.existing_days(spark, "transform", CURRENT_DATASET)
+               if d < day and lake.is_committed(spark, "transform", CURRENT_DATASET, d)]
+    if earlier:
+        before = (lake.read_day(spark, "transform", CURRENT_DATASET, earlier[-1])
+                  .withColumnRenamed("landed", "processing_date"))
+    else:
+        before = current_weather(landed.limit(0))
+    merged = merge_current(before, landed).withColumnRenamed("processing_date", "landed")
+    lake.replace_day(merged, "transform", CURRENT_DATASET, day)
+    return lake.read_day(spark, "transform", CURRENT_DATASET, day)
+
+
 def humidity_bucket_days(df: DataFrame) -> DataFrame:
     """Observed days and rows per humidity bucket (NULL bucket included)."""
     day = parse_compact_date("date")

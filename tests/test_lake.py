@@ -140,3 +140,21 @@ def test_backfill_replaces_range_only(spark, scratch):
     assert lake.read_day(spark, "transform", "bikesharedata", "20240102").count() == 0
     assert lake.read_day(spark, "ingest", "bikesharedata", "20240102").count() == 0
     assert lake.read_day(spark, "transform", "bikesharedata", "20231231").count() == 1
+
+
+def test_daily_upsert_of_the_current_weather_table(spark, scratch, sf001):
+    from lakebatch.plans.weather import upsert_current_day, upsert_weather_current
+
+    lake = Lake(f"{scratch}/lake")
+    weather = spark.read.parquet(f"{sf001}/weather_days.parquet")
+    days = sorted(r[0] for r in weather.select("processing_date").distinct().collect())[:12]
+    part = weather.where(F.col("processing_date").isin(days))
+    lake.replace_days(part, "ingest", "weatherdata")
+    for day in days:
+        current = upsert_current_day(spark, lake, day)
+    upsert_current_day(spark, lake, days[-1])  # a rerun of the last day changes nothing
+    current = lake.read_day(spark, "transform", "weathercurrent", days[-1])
+    got = sorted(tuple(r) for r in current.select(
+        "date", "hum_avg", "temp_avg", "precip_sum", F.col("landed"), "versions").collect())
+    want = sorted(tuple(r) for r in upsert_weather_current(part).collect())
+    assert got == want
