@@ -83,3 +83,20 @@ def _job(fn):
 station_components_job = _job(station_components)
 station_rank_job = _job(station_rank)
 station_clusters_job = _job(station_clusters)
+
+
+# -- reference SQL (DuckDB) over the landed table ----------------------------------------
+
+# Reachability by recursion (set semantics), then the smallest reachable id.
+STATION_COMPONENTS_SQL = """
+WITH RECURSIVE
+e AS (SELECT DISTINCT a, b FROM (
+        SELECT start_station_id AS a, end_station_id AS b FROM bike_trips
+        UNION ALL SELECT end_station_id, start_station_id FROM bike_trips)
+      WHERE a IS NOT NULL AND b IS NOT NULL AND a <> b),
+n AS (SELECT start_station_id AS id FROM bike_trips WHERE start_station_id IS NOT NULL
+      UNION SELECT end_station_id FROM bike_trips WHERE end_station_id IS NOT NULL),
+r(id, src) AS (SELECT id, id FROM n UNION SELECT e.b, r.src FROM r JOIN e ON e.a = r.id),
+c AS (SELECT id, MIN(src) AS component FROM r GROUP BY id)
+SELECT CAST(id AS INTEGER) AS station_id, CAST(component AS INTEGER) AS component,
+       COUNT(*) OVER (PARTITION BY component)::BIGINT AS size FROM c"""

@@ -7,7 +7,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from lakebatch.plans import bikes, mortality, rides, transit, weather, words
+from lakebatch.plans import bikes, mortality, rides, stations, transit, weather, words
 from lakebatch.streaming import jobs as streams
 
 TABLES = ["ride_requests", "weather_days", "bike_trips", "transit_trips", "mortality_stats", "text_lines"]
@@ -46,6 +46,7 @@ CASES = [
     (bikes.trips_by_hour_and_weekday_job, bikes.TRIPS_BY_HOUR_AND_WEEKDAY_SQL),
     (bikes.bike_usage_job, bikes.BIKE_USAGE_SQL),
     (bikes.bike_relocations_job, bikes.BIKE_RELOCATIONS_SQL),
+    (stations.station_components_job, stations.STATION_COMPONENTS_SQL),
     (bikes.rider_age_bands_job, bikes.RIDER_AGE_BANDS_SQL),
     (bikes.round_trip_share_job, bikes.ROUND_TRIP_SHARE_SQL),
     (bikes.bike_trips_by_humidity_job, bikes.BIKE_TRIPS_BY_HUMIDITY_SQL),
