@@ -140,3 +140,23 @@ def test_merging_snapshots_day_by_day_gives_the_current_table(spark, sf001):
         current = merge_current(current, part.where(F.col("processing_date") == d)).checkpoint()
     merged = current.select("date", "hum_avg", "temp_avg", "precip_sum", "processing_date", "versions")
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, upsert_weather_current(part).collect()))
+
+
+def test_station_rank_matches_power_iteration_on_trips(spark, sf001):
+    trips = spark.read.parquet(f"{sf001}/bike_trips.parquet")
+    got = {r.station_id: r.score for r in stations.station_rank(trips).collect()}
+    nodes = sorted({r.id for r in stations.station_nodes(trips).collect()})
+    index = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    for r in stations.station_edges(trips).collect():
+        m[index[r.dst], index[r.src]] += r.w
+    out = m.sum(axis=0)
+    dangling = out == 0
+    p = np.divide(m, out, out=np.zeros_like(m), where=out > 0)
+    x = np.full(n, 1.0 / n)
+    for _ in range(1000):
+        x = 0.15 / n + 0.85 * (p @ x + x[dangling].sum() / n)
+    assert set(got) == set(nodes)
+    for v, i in index.items():
+        assert abs(got[v] - x[i]) <= 1e-4 * x[i]
