@@ -26,6 +26,7 @@ from lakebatch.operators.quantiles import exact_quantiles
 from lakebatch.operators.tables import broadcast_if_small, top_k
 from lakebatch.plans import duckdb_rules as _r
 from lakebatch.sources import read_table, scratch_lake
+from lakebatch.sources.files import table_job
 from lakebatch.sources.lake import Lake
 
 DATASET = "bikesharedata"
@@ -310,30 +311,24 @@ def enrich_bike_trips_job(spark: SparkSession, tables_dir: str, lake: Lake | Non
     return lake.read_dataset(spark, "transform", DATASET).select(*out.columns)
 
 
-def _job(fn, *tables):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(*[read_table(spark, tables_dir, t) for t in tables])
-    job.__doc__ = fn.__doc__
-    job.__name__ = f"{fn.__name__}_job"
-    return job
-
-
-station_directory_job = _job(station_directory, "bike_trips")
-station_name_changes_job = _job(station_name_changes, "bike_trips")
-station_daily_flow_job = _job(station_daily_flow, "bike_trips")
-top_station_pairs_job = _job(top_station_pairs, "bike_trips")
-station_hourly_departures_job = _job(station_hourly_departures, "bike_trips")
-trip_stats_by_usertype_job = _job(trip_stats_by_usertype, "bike_trips")
-trips_by_hour_and_weekday_job = _job(trips_by_hour_and_weekday, "bike_trips")
-bike_usage_job = _job(bike_usage, "bike_trips")
-bike_relocations_job = _job(bike_relocations, "bike_trips")
-rider_age_bands_job = _job(rider_age_bands, "bike_trips")
-round_trip_share_job = _job(round_trip_share, "bike_trips")
-bike_trips_by_humidity_job = _job(bike_trips_by_humidity, "bike_trips", "weather_days")
-implausible_trips_job = _job(implausible_trips, "bike_trips")
-duration_percentiles_by_usertype_job = _job(duration_percentiles_by_usertype, "bike_trips")
-approx_duration_quantiles_job = _job(approx_duration_quantiles, "bike_trips")
-approx_distinct_bikes_per_station_job = _job(approx_distinct_bikes_per_station, "bike_trips")
+
+
+station_directory_job = table_job(station_directory, "bike_trips")
+station_name_changes_job = table_job(station_name_changes, "bike_trips")
+station_daily_flow_job = table_job(station_daily_flow, "bike_trips")
+top_station_pairs_job = table_job(top_station_pairs, "bike_trips")
+station_hourly_departures_job = table_job(station_hourly_departures, "bike_trips")
+trip_stats_by_usertype_job = table_job(trip_stats_by_usertype, "bike_trips")
+trips_by_hour_and_weekday_job = table_job(trips_by_hour_and_weekday, "bike_trips")
+bike_usage_job = table_job(bike_usage, "bike_trips")
+bike_relocations_job = table_job(bike_relocations, "bike_trips")
+rider_age_bands_job = table_job(rider_age_bands, "bike_trips")
+round_trip_share_job = table_job(round_trip_share, "bike_trips")
+bike_trips_by_humidity_job = table_job(bike_trips_by_humidity, "bike_trips", "weather_days")
+implausible_trips_job = table_job(implausible_trips, "bike_trips")
+duration_percentiles_by_usertype_job = table_job(duration_percentiles_by_usertype, "bike_trips")
+approx_duration_quantiles_job = table_job(approx_duration_quantiles, "bike_trips")
+approx_distinct_bikes_per_station_job = table_job(approx_distinct_bikes_per_station, "bike_trips")
 
 
 # -- reference SQL (DuckDB) over the landed tables -----------------------------------

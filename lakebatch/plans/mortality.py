@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakebatch.operators.tables import filter_equals, sum_by, top_k_per_group
-from lakebatch.sources import read_table
+from lakebatch.sources.files import table_job
 
 REFERENCE_YEAR = 1991
 
@@ -75,21 +75,15 @@ def sex_value_audit(df: DataFrame) -> DataFrame:
             .withColumn("canonical", F.coalesce(F.col("sex").isin("male", "female"), F.lit(False))))
 
 
-def _job(fn):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(read_table(spark, tables_dir, "mortality_stats"))
-    job.__doc__ = fn.__doc__
-    job.__name__ = f"{fn.__name__}_job"
-    return job
 
 
-yearly_totals_by_sex_job = _job(yearly_totals_by_sex)
-yearly_totals_all_years_job = _job(yearly_totals_all_years)
-rate_per_100k_by_country_year_job = _job(rates_per_100k)
-rate_change_by_country_job = _job(rate_change_by_country)
-top_countries_by_rate_job = _job(top_countries_by_rate)
-totals_by_age_and_sex_job = _job(totals_by_age_and_sex)
-sex_value_audit_job = _job(sex_value_audit)
+yearly_totals_by_sex_job = table_job(yearly_totals_by_sex, "mortality_stats")
+yearly_totals_all_years_job = table_job(yearly_totals_all_years, "mortality_stats")
+rate_per_100k_by_country_year_job = table_job(rates_per_100k, "mortality_stats")
+rate_change_by_country_job = table_job(rate_change_by_country, "mortality_stats")
+top_countries_by_rate_job = table_job(top_countries_by_rate, "mortality_stats")
+totals_by_age_and_sex_job = table_job(totals_by_age_and_sex, "mortality_stats")
+sex_value_audit_job = table_job(sex_value_audit, "mortality_stats")
 
 
 # -- reference SQL (DuckDB) over the landed table ----------------------------------------

@@ -31,7 +31,7 @@ from lakebatch.operators.tables import broadcast_if_small, top_k
 from lakebatch.plans import duckdb_rules as _r
 from lakebatch.plans.weather import CURRENT_WEATHER_SQL, current_weather, enrich_weather
 from lakebatch.sources import read_table, scratch_lake
-from lakebatch.sources.files import read_csv_report, write_csv_report
+from lakebatch.sources.files import read_csv_report, table_job, write_csv_report
 from lakebatch.sources.lake import Lake
 
 DATASET = "uberdata"
@@ -301,28 +301,24 @@ def rides_by_humidity_for_day_job(spark: SparkSession, tables_dir: str,
     return rides_by_humidity_for_day(spark, lake, iso_date)
 
 
-def _report(fn, *tables):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(*[read_table(spark, tables_dir, t) for t in tables])
-    job.__doc__ = fn.__doc__
-    job.__name__ = f"{fn.__name__}_job"
-    return job
-
-
-rides_with_weather_job = _report(rides_with_weather, "ride_requests", "weather_days")
-rides_by_humidity_and_weekday_job = _report(rides_by_humidity_and_weekday, "ride_requests", "weather_days")
-rides_by_precipitation_job = _report(rides_by_precipitation, "ride_requests", "weather_days")
-rides_by_temperature_band_job = _report(rides_by_temperature_band, "ride_requests", "weather_days")
-rides_by_humidity_current_weather_job = _report(rides_by_humidity_current_weather,
-                                                "ride_requests", "weather_days")
-ride_dates_without_weather_job = _report(ride_dates_without_weather, "ride_requests", "weather_days")
-rides_per_day_job = _report(rides_per_day, "ride_requests")
-rides_by_weekday_job = _report(rides_by_weekday, "ride_requests")
-rides_by_hour_job = _report(rides_by_hour, "ride_requests")
-top_pickup_addresses_job = _report(top_pickup_addresses, "ride_requests")
-dedupe_landed_rides_job = _report(dedupe_landed_rides, "ride_requests")
-approx_distinct_addresses_per_day_job = _report(approx_distinct_addresses_per_day, "ride_requests")
-landing_lag_profile_job = _report(landing_lag_profile, "ride_requests")
+
+
+rides_with_weather_job = table_job(rides_with_weather, "ride_requests", "weather_days")
+rides_by_humidity_and_weekday_job = table_job(rides_by_humidity_and_weekday,
+                                              "ride_requests", "weather_days")
+rides_by_precipitation_job = table_job(rides_by_precipitation, "ride_requests", "weather_days")
+rides_by_temperature_band_job = table_job(rides_by_temperature_band, "ride_requests", "weather_days")
+rides_by_humidity_current_weather_job = table_job(rides_by_humidity_current_weather,
+                                                  "ride_requests", "weather_days")
+ride_dates_without_weather_job = table_job(ride_dates_without_weather, "ride_requests", "weather_days")
+rides_per_day_job = table_job(rides_per_day, "ride_requests")
+rides_by_weekday_job = table_job(rides_by_weekday, "ride_requests")
+rides_by_hour_job = table_job(rides_by_hour, "ride_requests")
+top_pickup_addresses_job = table_job(top_pickup_addresses, "ride_requests")
+dedupe_landed_rides_job = table_job(dedupe_landed_rides, "ride_requests")
+approx_distinct_addresses_per_day_job = table_job(approx_distinct_addresses_per_day,
+                                                  "ride_requests")
+landing_lag_profile_job = table_job(landing_lag_profile, "ride_requests")
 
 
 def snapshot_read_job(spark: SparkSession, tables_dir: str, iso_date: str | None = "2025-07-05") -> DataFrame:

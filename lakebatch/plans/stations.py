@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakebatch.operators.graph import connected_components, damped_rank
 from lakebatch.plans.bikes import station_daily_flow, station_directory
-from lakebatch.sources import read_table
+from lakebatch.sources.files import table_job
 
 
 def station_nodes(trips: DataFrame) -> DataFrame:
@@ -72,17 +72,11 @@ def station_clusters(trips: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
                     "departures_per_day", "arrivals_per_day"))
 
 
-def _job(fn):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(read_table(spark, tables_dir, "bike_trips"))
-    job.__doc__ = fn.__doc__
-    job.__name__ = f"{fn.__name__}_job"
-    return job
 
 
-station_components_job = _job(station_components)
-station_rank_job = _job(station_rank)
-station_clusters_job = _job(station_clusters)
+station_components_job = table_job(station_components, "bike_trips")
+station_rank_job = table_job(station_rank, "bike_trips")
+station_clusters_job = table_job(station_clusters, "bike_trips")
 
 
 # -- reference SQL (DuckDB) over the landed table ----------------------------------------

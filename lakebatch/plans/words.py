@@ -16,7 +16,7 @@ from lakebatch.operators.sketches import merge_summaries, task_summaries
 from lakebatch.operators.tables import top_k
 from lakebatch.plans import duckdb_rules as _r
 from lakebatch.sources import read_table, scratch_lake
-from lakebatch.sources.files import write_csv_lines
+from lakebatch.sources.files import table_job, write_csv_lines
 from lakebatch.sources.lake import Lake
 
 WORD_COUNT_SCHEMA = "word string, count bigint"
@@ -124,21 +124,15 @@ def word_count_job(spark: SparkSession, tables_dir: str, lake: Lake | None = Non
     return spark.read.schema(WORD_COUNT_SCHEMA).csv(path)
 
 
-def _job(fn):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(_lines(spark, tables_dir))
-    job.__doc__ = fn.__doc__
-    job.__name__ = f"{fn.__name__}_job"
-    return job
 
 
-split_words_job = _job(split_words)
-top_words_job = _job(top_words)
-bigram_counts_job = _job(bigram_counts)
-vocabulary_summary_job = _job(vocabulary_summary)
-word_length_histogram_job = _job(word_length_histogram)
-repeated_lines_job = _job(repeated_lines)
-approx_top_words_job = _job(approx_top_words)
+split_words_job = table_job(split_words, "text_lines")
+top_words_job = table_job(top_words, "text_lines")
+bigram_counts_job = table_job(bigram_counts, "text_lines")
+vocabulary_summary_job = table_job(vocabulary_summary, "text_lines")
+word_length_histogram_job = table_job(word_length_histogram, "text_lines")
+repeated_lines_job = table_job(repeated_lines, "text_lines")
+approx_top_words_job = table_job(approx_top_words, "text_lines")
 
 
 # -- reference SQL (DuckDB) over the landed table ----------------------------------------

@@ -29,6 +29,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def table_job(fn, *tables: str):
+    """A job ``(spark, tables_dir) -> DataFrame`` applying ``fn`` to the named tables.
+
+    ``fn`` takes one DataFrame per table name, in order; the job reads each as
+    ``<tables_dir>/<name>.parquet`` and returns ``fn``'s (lazy) result.
+    """
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(*[read_table(spark, tables_dir, t) for t in tables])
+    job.__doc__ = fn.__doc__
+    job.__name__ = f"{fn.__name__}_job"
+    return job
+
+
 def read_csv_text(spark: SparkSession, path: str, clean_headers: bool = True) -> DataFrame:
     """Read CSV with a header; every column is a string, values untrimmed.
 
