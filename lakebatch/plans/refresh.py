@@ -74,15 +74,24 @@ def daily_refresh_all(spark: SparkSession, lake: Lake, day: str,
     """Refresh every configured dataset for ``day``; one row of row counts per dataset.
 
     ``csv_paths`` maps dataset names to that day's raw CSV.  The datasets are
-    independent jobs: one failing leaves the others' folders in place.
+    independent jobs: every dataset is attempted, one failing leaves the
+    others' folders in place, and the failures are raised together at the end
+    (a failed dataset has no committed transform snapshot for the day).
     """
     validate_snapshot(day)
-    counts = []
+    counts, failed = [], {}
     for dataset, path in csv_paths.items():
-        daily_refresh(spark, lake, dataset, day, path)
+        try:
+            daily_refresh(spark, lake, dataset, day, path)
+        except Exception as err:  # keep refreshing the other datasets
+            failed[dataset] = err
+            continue
         counts.append((dataset,
                        lake.read_day(spark, "ingest", dataset, day).count(),
                        lake.read_day(spark, "transform", dataset, day).count()))
+    if failed:
+        names = ", ".join(f"{d}: {type(e).__name__}" for d, e in failed.items())
+        raise RuntimeError(f"daily refresh of {day} failed for {names}") from next(iter(failed.values()))
     return spark.createDataFrame(counts, "dataset string, ingest_rows bigint, transform_rows bigint")
 
 

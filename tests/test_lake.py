@@ -158,3 +158,17 @@ def test_daily_upsert_of_the_current_weather_table(spark, scratch, sf001):
         "date", "hum_avg", "temp_avg", "precip_sum", F.col("landed"), "versions").collect())
     want = sorted(tuple(r) for r in upsert_weather_current(part).collect())
     assert got == want
+
+
+def test_refresh_all_keeps_going_when_one_dataset_fails(spark, scratch):
+    from lakebatch.plans.refresh import daily_refresh_all
+
+    lake = Lake(f"{scratch}/lake")
+    # Made-up one-row inputs; the transit file is missing on purpose.
+    rides = write_text(f"{scratch}/in/rides.csv", "DATE,TIME,PICK_UP_ADDRESS\n7/1/2017,1:00:00 PM,\" 1 A St\"\n")
+    wx = write_text(f"{scratch}/in/weather.csv", "date,hum_avg\n20170701,79\n")
+    paths = {"uberdata": rides, "transitData": f"{scratch}/in/missing.csv", "weatherdata": wx}
+    with pytest.raises(RuntimeError, match="transitData"):
+        daily_refresh_all(spark, lake, "20170702", paths)
+    assert lake.read_day(spark, "transform", "weatherdata", "20170702").count() == 1
+    assert lake.read_day(spark, "transform", "uberdata", "20170702").count() == 1
