@@ -51,16 +51,15 @@ def _station_observations(df: DataFrame, *extra: str) -> DataFrame:
     Built with one ``explode`` over a two-element array, so the trips are read
     once rather than twice through a union.
     """
-    def side(prefix: str, time_col: str) -> Column:
+    def side(prefix: str) -> Column:
         return F.struct(
             F.col(f"{prefix}_station_id").alias("station_id"),
             F.col(f"{prefix}_station_name").alias("name"),
             F.col(f"{prefix}_station_latitude").cast("double").alias("latitude"),
             F.col(f"{prefix}_station_longitude").cast("double").alias("longitude"),
             *[F.col(e) for e in extra],
-            F.col(time_col).alias("_time"),
         )
-    obs = df.select(F.explode(F.array(side("start", "starttime"), side("end", "stoptime"))).alias("o"))
+    obs = df.select(F.explode(F.array(side("start"), side("end"))).alias("o"))
     return obs.select("o.*").where(F.col("station_id").isNotNull())
 
 
