@@ -75,3 +75,9 @@ def test_ride_reports_aggregate_before_joining(t):
     p = plan(rides.rides_by_precipitation(t("ride_requests"), t("weather_days")))
     join_at = p.index("BroadcastHashJoin")
     assert "partial_count" in p[join_at:]
+
+
+def test_top_k_reports_keep_only_k_rows_per_task(t):
+    assert "TakeOrderedAndProject" in plan(words.top_words(t("text_lines")))
+    assert "TakeOrderedAndProject" in plan(rides.top_pickup_addresses(t("ride_requests")))
+    assert "WindowGroupLimit" in plan(mortality.top_countries_by_rate(t("mortality_stats")))
