@@ -172,3 +172,14 @@ def test_refresh_all_keeps_going_when_one_dataset_fails(spark, scratch):
         daily_refresh_all(spark, lake, "20170702", paths)
     assert lake.read_day(spark, "transform", "weatherdata", "20170702").count() == 1
     assert lake.read_day(spark, "transform", "uberdata", "20170702").count() == 1
+
+
+def test_day_filter_prunes_folders(spark, scratch):
+    lake = Lake(scratch)
+    df = spark.createDataFrame([("a", "20240101"), ("b", "20240102"), ("c", "20240103")],
+                               "x string, processing_date string")
+    lake.replace_days(df, "ingest", "ds")
+    one = lake.read_dataset(spark, "ingest", "ds").where(F.col("processing_date") == "20240102")
+    p = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in p and "processing_date" in p.split("PartitionFilters: [")[1].split("]")[0]
+    assert [tuple(r) for r in one.collect()] == [("b", "20240102")]
