@@ -129,3 +129,19 @@ def test_compacted_changelog_reads_the_same(spark, scratch):
     got = {r.k: r.v for r in read_latest(spark, out, ["k"], ["v"]).collect()}
     assert got == {"a": 4, "b": 3, "c": 1, None: 1}
     assert os.path.exists(f"{out}.snapshots/upto=2/_SUCCESS")
+
+
+def test_dedupe_emits_each_trip_once_across_restarts(spark, scratch):
+    schema = "trip_id string, route_id string"
+    # Made-up schedule rows; t1 and t2 arrive again in later files.
+    parts = [[("t1", "1"), ("t2", "GS"), ("t1", "1")], [("t2", "GS"), ("t3", "6X")], [("t1", "1")]]
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(src)
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/f{i}")
+        stream = file_stream(spark, f"{src}/*", schema).dropDuplicates(["trip_id"])
+        q = (stream.writeStream.format("parquet").option("checkpointLocation", ckpt)
+             .trigger(availableNow=True).start(out))
+        drain(q)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [("t1", "1"), ("t2", "GS"), ("t3", "6X")]
