@@ -12,26 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakebatch.operators.tables import broadcast_if_small
 
-
-def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
 
     ``nodes`` has one column ``id``; ``edges`` has ``src``, ``dst`` (undirected,
     either direction).  Each round every node takes the smallest label among
     itself and its neighbours, then jumps to its label's label (pointer
     jumping), which shortens long chains in logarithmic rounds.  Labels only
-    decrease and always name a node of the same component, so at the fixpoint
-    every component carries its minimum id.  Returns ``(id, component)``.
+    decrease and always name a node of the same component, so the loop ends at
+    a fixpoint, where every component carries its minimum id.  Returns
+    ``(id, component)``.
 
-    The label table has one row per node in every round, so whether it may be
-    broadcast is decided once; each checkpointed round keeps the previous
-    label beside the new one, so convergence is one scan of that table.
+    Each checkpointed round keeps the previous label beside the new one, so
+    convergence is one scan of that table.  A node with very many neighbours
+    is a minimum per key, which partial aggregation absorbs before the shuffle.
     """
     # Both directions of every edge; repeated edges cannot change a minimum,
     # so no distinct (and no shuffle) is needed before the checkpoint.
@@ -39,37 +34,39 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
            .where(F.col("a") != F.col("b"))).checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    small = broadcast_if_small(labels) is not labels
-    for _ in range(max_rounds):
-        cur = _maybe_broadcast(labels.select("id", "label"), small)
-        via_edges = (und.join(cur, und.a == cur.id)
+    moved = True
+    while moved:
+        via_edges = (und.join(labels.select("id", "label"), und.a == labels.id)
                      .groupBy(F.col("b").alias("id")).agg(F.min("label").alias("nb")))
         step = (labels.join(via_edges, "id", "left")
                 .select("id", F.col("label").alias("old"),
                         F.least("label", F.coalesce("nb", "label")).alias("label")))
-        hop = _maybe_broadcast(step.select(F.col("id").alias("_l"), F.col("label").alias("_ll")), small)
+        hop = step.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))
         labels = (step.join(hop, step.label == hop._l, "left")
                   .select("id", "old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
                   ).checkpoint()
-        if labels.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
+        moved = not labels.where(F.col("label") != F.col("old")).isEmpty()
     return labels.select("id", F.col("label").alias("component"))
 
 
 def damped_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
+                tol: float = 1e-7) -> DataFrame:
     """Weighted PageRank with dangling-node mass spread evenly.
 
     ``nodes`` has ``id``; ``edges`` has ``src``, ``dst``, ``w`` (positive weight,
     no self loops).  Scores sum to 1 and satisfy
     ``r(v) = (1-d)/N + d * (sum_a r(a) w(a,v) / W(a) + sum_{W(a)=0} r(a) / N)``.
-    Iterates until the L1 change is below ``tol``.  Returns ``(id, score)``.
+    Iterates until the scores are within ``tol / N`` of the fixpoint, so ``tol``
+    is relative to the mean score whatever the number of nodes ``N``.
+    Each round shrinks the change by ``d``, so the loop always ends.  Returns
+    ``(id, score)``.
 
     Each round is checkpointed as ``(id, dangling, r, old)``; the dangling mass
     and the change come from one aggregation over that small table.  Every
     round reads the previous one twice, so only a reliable checkpoint (not
     caching) keeps the plan from growing; a lost executor recomputes one round.
-    The remaining error after stopping is at most ``tol * d / (1 - d)`` in L1.
+    The remaining error of the scores' sum after stopping is at most
+    ``tol / N``, and so at most ``tol`` times the mean score for any node.
     """
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     norm = (edges.join(out_w, "src")
@@ -83,10 +80,12 @@ def damped_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         return ranks.select("id", F.lit(0.0).alias("score"))
     ranks = ranks.select("id", "dangling", F.lit(1.0 / n).alias("r"),
                          F.lit(None).cast("double").alias("old")).checkpoint()
-    small = broadcast_if_small(ranks) is not ranks
+    stop = tol / n * (1.0 - damping) / damping
     dangling = ranks.where("dangling").agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
-        cur = _maybe_broadcast(ranks.select("id", "r"), small)
+    delta = 2.0
+    # Below 1e-13 only the rounding of the sums still moves.
+    while delta > max(stop, 1e-13):
+        cur = ranks.select("id", "r")
         flow = (norm.join(cur, norm.src == cur.id)
                 .groupBy("dst").agg(F.sum(F.col("r") * F.col("p")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -98,7 +97,5 @@ def damped_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         stats = ranks.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
                           F.coalesce(F.sum(F.when(F.col("dangling"), F.col("r"))), F.lit(0.0))
                           .alias("dangling")).first()
-        dangling = stats["dangling"]
-        if stats["delta"] is None or stats["delta"] < tol:
-            break
+        dangling, delta = stats["dangling"], stats["delta"]
     return ranks.select("id", F.col("r").alias("score"))
