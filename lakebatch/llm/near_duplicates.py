@@ -76,14 +76,15 @@ def _sign(width: int, bundles: int):
 def _confirm(width: int, share: Fraction):
     """Pairs whose full shingle sets reach the share of common shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, left = None, None
+        last, right = None, None
         for batch in batches:
-            ids = batch.column(0).to_pylist()
             keep = []
-            for a, x, y in zip(ids, text_bytes(batch.column(2)), text_bytes(batch.column(3)), strict=True):
-                if a != last:
-                    last, left = a, shingle_set(x, width)
-                right = shingle_set(y, width)
+            # The join leaves the pairs of one dst together.
+            for b, x, y in zip(batch.column(1).to_pylist(), text_bytes(batch.column(2)),
+                               text_bytes(batch.column(3)), strict=True):
+                if b != last:
+                    last, right = b, shingle_set(y, width)
+                left = shingle_set(x, width)
                 common = len(np.intersect1d(left, right, assume_unique=True))
                 keep.append(common * share.denominator >= (len(left) + len(right) - common) * share.numerator)
             yield pa.RecordBatch.from_arrays(
@@ -144,7 +145,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: str = "0.8",
     similar = (F.least("n_shingles", "hub.n_shingles") * share.denominator
                >= F.greatest("n_shingles", "hub.n_shingles") * share.numerator)
     pairs = open_.where(similar).select(F.col("hub.id").alias("src"), F.col("id").alias("dst")).distinct()
-    links, compared = same.checkpoint(), 16
+    links, compared = same.checkpoint(), 64
     while True:
         links = links.union(_linked(pairs, texts, width, share)).checkpoint()
         nodes = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
@@ -162,7 +163,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: str = "0.8",
         pairs = (left.join(next_hubs, "key").where("id > hub.id AND component != other").where(similar)
                  .select(F.col("hub.id").alias("src"), F.col("id").alias("dst")).distinct())
         open_ = left.where(F.col("rank") > compared)
-        compared *= 4
+        compared *= 16
     return (signed.join(groups, "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component", "id").alias("component_id"),
