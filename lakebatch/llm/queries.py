@@ -2,12 +2,52 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakebatch.llm.near_duplicates import near_duplicates
-from lakebatch.sources import read_table
+from lakebatch.llm.sequence_packing import pack_documents
+from lakebatch.llm.shards import shard_documents
+from lakebatch.llm.token_files import read_token_files, write_token_files
+from lakebatch.llm.toxicity import fit_toxicity
+from lakebatch.sources import read_table, scratch_lake
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate group of each document: 3-word shingles, similarity 0.85 or more."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), width=3, threshold="0.85")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token id files and list what they hold."""
+    folder = f"{scratch_lake(spark, 'token-ids').root}/ids"
+    files = write_token_files(read_table(spark, tables_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"))
+    return read_token_files(files).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the labels is held out for measuring."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_toxicity(docs, labels.where(~held_out))
+    return (model.score(docs.select("doc_id", "text"))
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards of near equal bytes, equal texts together."""
+    placed = shard_documents(read_table(spark, tables_dir, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in training sequences of 2,048 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
