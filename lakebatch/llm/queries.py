@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakebatch.llm.mixing import mix_sources
 from lakebatch.llm.near_duplicates import near_duplicates
+from lakebatch.llm.quality import judge_quality
+from lakebatch.llm.repeated_passages import repeated_passages
 from lakebatch.llm.sequence_packing import pack_documents
 from lakebatch.llm.shards import shard_documents
 from lakebatch.llm.token_files import read_token_files, write_token_files
@@ -51,3 +54,18 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in training sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that occur more than once in all documents."""
+    return repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents mixed so that no source is used more than twice."""
+    return mix_sources(read_table(spark, tables_dir, "documents"), max_repeats=2.0)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts and verdict of each document."""
+    return judge_quality(read_table(spark, tables_dir, "documents"))

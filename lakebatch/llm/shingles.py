@@ -35,9 +35,9 @@ def text_bytes(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
-def word_hashes(text: bytes | None) -> np.ndarray:
+def word_hashes(text: bytes | None, lower: bool = True) -> np.ndarray:
     """One hash for each word of the text, in order."""
-    words = (text or b"").lower().split()
+    words = (text or b"").lower().split() if lower else (text or b"").split()
     return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
 
 
