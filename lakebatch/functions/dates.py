@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from lakebatch.functions._util import as_column
 
 # Month/day/four-digit year, zero padding optional: 7/1/2017 or 07/01/2017.
-US_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+US_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # Compact yyyyMMdd, exactly eight digits: 20170701.
-COMPACT_DATE_SHAPE = r"^[0-9]{8}$"
+COMPACT_DATE_SHAPE = r"^[0-9]{8}\z"
 # Local wall-clock time yyyy-MM-dd HH:mm:ss.
-LOCAL_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOCAL_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # 12-hour clock h:mm:ss AM|PM, hour 1-12 with optional leading zero.
-TIME_12H_SHAPE = r"^(0?[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) (AM|PM)$"
+TIME_12H_SHAPE = r"^(0?[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) (AM|PM)\z"
 
 
 def parse_us_date(c: Column | str) -> Column:

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from lakebatch.functions._util import as_column
 
 
+# Digits with an optional sign, point and exponent; spaces around them are allowed.
+DECIMAL_SHAPE = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
 def lenient_double(c: Column | str) -> Column:
-    """Text or number to a finite double; junk, NaN and infinities give NULL."""
-    d = as_column(c).cast("string").try_cast("double")
+    """Plain decimal text or a number to a finite double; junk, NaN and infinities give NULL."""
+    text = as_column(c).cast("string")
+    d = F.when(text.rlike(DECIMAL_SHAPE), text.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 

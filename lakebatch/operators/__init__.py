@@ -1,9 +1,8 @@
 """DataFrame-to-DataFrame operators shared by the jobs.
 
 ``tables``: header cleaning, filters, the null-safe join, grouped counts and
-sums, table differences, top-k and a size-checked broadcast.
+sums, table differences and top-k.
 ``quantiles``: exact nearest-rank percentiles without collecting a group.
-``sketches``: one-pass heavy hitters with bounded error.
 ``graph``: connected components and a damped random-walk rank.
 ``regression``: ordinary least squares from aggregated normal equations.
 """

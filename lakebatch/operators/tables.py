@@ -11,30 +11,30 @@ from pyspark.sql import functions as F
 # Java's ``\s`` in the original job is ASCII-only: space, \t, \n, \x0B, \f, \r.
 _ASCII_SPACE = re.compile(r"\s", re.ASCII)
 
-# Largest side, in rows, that is ever broadcast to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def clean_header(name: str) -> str:
     """Replace each ASCII whitespace character with ``_``; no trim, no case change."""
     return _ASCII_SPACE.sub("_", name)
 
 
-def normalize_headers(df: DataFrame) -> DataFrame:
-    """Rename every column with :func:`clean_header` in one projection.
+def cleaned_headers(names: Sequence[str]) -> list[str]:
+    """Every name through :func:`clean_header`.
 
     Raises ``ValueError`` naming both columns when two names collide after
     cleaning (compared case-insensitively, as Spark resolves names).
     """
-    cleaned = [clean_header(c) for c in df.columns]
     seen: dict[str, str] = {}
-    for raw, new in zip(df.columns, cleaned):
-        key = new.lower()
-        if key in seen:
-            raise ValueError(
-                f"columns {seen[key]!r} and {raw!r} both become {new!r} after cleaning")
-        seen[key] = raw
-    return df.toDF(*cleaned)
+    for raw in names:
+        new = clean_header(raw)
+        if new.lower() in seen:
+            raise ValueError(f"columns {seen[new.lower()]!r} and {raw!r} both become {new!r} after cleaning")
+        seen[new.lower()] = raw
+    return [clean_header(raw) for raw in names]
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Rename every column with :func:`cleaned_headers` in one projection."""
+    return df.toDF(*cleaned_headers(df.columns))
 
 
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
@@ -46,18 +46,6 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column) == F.lit(value))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check is a ``limit(max_rows + 1).count()``, which stops reading as soon
-    as the bound is exceeded.  A larger side is returned unmarked, so Spark
-    falls back to a shuffle join (and adaptive execution may still broadcast it
-    if runtime statistics show it is small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                    how: str = "inner") -> DataFrame:
     """Equi-join in which NULL equals NULL (``<=>``); repeated keys multiply.
@@ -116,8 +104,3 @@ def top_k_per_group(df: DataFrame, k: int, group: Sequence[str], order: Sequence
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= F.lit(k))
-
-
-def count_copies(df: DataFrame, columns: Sequence[str], copies: str = "copies") -> DataFrame:
-    """One row per distinct combination of ``columns`` (NULL equal to NULL) with its count."""
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(copies))

@@ -23,7 +23,7 @@ from lakebatch.functions import (
     weekday_name,
 )
 from lakebatch.operators.quantiles import exact_quantiles
-from lakebatch.operators.tables import broadcast_if_small, top_k
+from lakebatch.operators.tables import top_k
 from lakebatch.plans import duckdb_rules as _r
 from lakebatch.sources import read_table, scratch_lake
 from lakebatch.sources.files import table_job
@@ -246,7 +246,7 @@ def bike_trips_by_humidity(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """
     counts = (trips.groupBy(F.to_date(parse_local_timestamp("starttime")).alias("_d"))
               .agg(F.count(F.lit(1)).alias("_n")))
-    w = broadcast_if_small(weather.select(parse_compact_date("date").alias("_wd"),
+    w = (weather.select(parse_compact_date("date").alias("_wd"),
                                           humidity_bucket("hum_avg").alias("humidity_range")))
     return (counts.join(w, counts["_d"].eqNullSafe(w["_wd"])).groupBy("humidity_range")
             .agg(F.sum("_n").cast("bigint").alias("trips")))

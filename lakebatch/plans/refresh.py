@@ -11,18 +11,21 @@ Four datasets are configured, each with its own transform job.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Callable, Mapping
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakebatch.functions.dates import snapshot_days, validate_snapshot
-from lakebatch.operators.tables import normalize_headers
 from lakebatch.plans.bikes import enrich_bike_trips, exact_distance_sum
 from lakebatch.plans.rides import enrich_rides
 from lakebatch.plans.transit import promote
 from lakebatch.plans.weather import enrich_weather
-from lakebatch.sources.files import CSV_OPTIONS, read_csv_text
+from lakebatch.sources.files import CSV_OPTIONS, csv_columns, read_csv_text
 from lakebatch.sources.lake import DAY_COLUMN, Lake, validate_dataset
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -60,12 +63,23 @@ def transform_day(spark: SparkSession, lake: Lake, dataset: str, day: str,
 
 def daily_refresh(spark: SparkSession, lake: Lake, dataset: str, day: str, csv_path: str,
                   transform: Transform | None = None) -> DataFrame:
-    """Ingest then transform one dataset for one processing day; return the transform snapshot."""
+    """Ingest then transform one dataset for one processing day; return the transform snapshot.
+
+    If the transform fails, neither zone has a committed snapshot of the day, so
+    a reader never meets a new ingest beside an old transform.
+    """
     validate_snapshot(day)
     validate_dataset(dataset)
     fn = _transform_for(dataset, transform)
+    # A transform that does not fit the file's columns fails here, before anything is replaced.
+    fn(read_csv_text(spark, csv_path))
     ingest_csv(spark, lake, dataset, day, csv_path)
-    transform_day(spark, lake, dataset, day, fn)
+    try:
+        transform_day(spark, lake, dataset, day, fn)
+    except Exception:
+        lake.empty_day(spark, "ingest", dataset, day)
+        lake.empty_day(spark, "transform", dataset, day)
+        raise
     return lake.read_day(spark, "transform", dataset, day)
 
 
@@ -95,6 +109,28 @@ def daily_refresh_all(spark: SparkSession, lake: Lake, day: str,
     return spark.createDataFrame(counts, "dataset string, ingest_rows bigint, transform_rows bigint")
 
 
+def _read_landed_days(spark: SparkSession, landing_root: str, in_range: Column) -> DataFrame:
+    """Raw rows of many day folders; each file's columns are matched by its own header.
+
+    Files are read without a schema, which numbers their columns.  The first row
+    of each file names them, and files of equal headers are read together.
+    """
+    first_lines = (spark.read.option("basePath", landing_root).text(landing_root)
+                   .withColumn(DAY_COLUMN, F.col(DAY_COLUMN).cast("string")).where(in_range)
+                   .where("_metadata.file_block_start = 0")
+                   .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+                   .groupBy("file").agg(F.min_by("value", "line").alias("header")))
+    frames = []
+    for header, files in first_lines.groupBy("header").agg(F.collect_list("file")).collect():
+        names = csv_columns(next(csv.reader([header])))
+        schema = StructType([*(StructField(n, StringType()) for n in names), StructField(DAY_COLUMN, StringType())])
+        frames.append(spark.read.schema(schema).options(header="true", multiLine="true", basePath=landing_root, **CSV_OPTIONS)
+                      .csv([unquote(f) for f in files]))
+    if not frames:
+        raise FileNotFoundError(f"no landed days of the range under {landing_root}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def backfill(spark: SparkSession, lake: Lake, dataset: str, landing_root: str, first: str,
              last: str, transform: Transform | None = None) -> DataFrame:
     """Rebuild the ingest and transform snapshots of every day in ``[first, last]``.
@@ -112,10 +148,7 @@ def backfill(spark: SparkSession, lake: Lake, dataset: str, landing_root: str, f
     validate_dataset(dataset)
     fn = _transform_for(dataset, transform)
     in_range = (F.col(DAY_COLUMN) >= F.lit(first)) & (F.col(DAY_COLUMN) <= F.lit(last))
-    raw = (spark.read.options(header="true", inferSchema="false", **CSV_OPTIONS)
-           .option("basePath", landing_root).csv(landing_root)
-           .withColumn(DAY_COLUMN, F.col(DAY_COLUMN).cast("string")).where(in_range))
-    raw = normalize_headers(raw)
+    raw = _read_landed_days(spark, landing_root, in_range)
     # Days that landed with rows; only the day column is read, so the scan is
     # pruned to the file listing plus a row check per file.
     present = {r[0] for r in raw.select(DAY_COLUMN).distinct().collect()}

@@ -27,7 +27,7 @@ from lakebatch.functions import (
     temperature_band,
     weekday_name,
 )
-from lakebatch.operators.tables import broadcast_if_small, top_k
+from lakebatch.operators.tables import top_k
 from lakebatch.plans import duckdb_rules as _r
 from lakebatch.plans.weather import CURRENT_WEATHER_SQL, current_weather, enrich_weather
 from lakebatch.sources import read_table, scratch_lake
@@ -66,8 +66,7 @@ def _rides_per_date(rides: DataFrame, date: Column, *keys: Column) -> DataFrame:
 
 def _pair(ride_counts: DataFrame, weather: DataFrame) -> DataFrame:
     """NULL-safe join of per-date ride counts with weather rows keyed by ``_wd``."""
-    w = broadcast_if_small(weather)
-    return ride_counts.join(w, ride_counts["_d"].eqNullSafe(w["_wd"]))
+    return ride_counts.join(weather, ride_counts["_d"].eqNullSafe(weather["_wd"]))
 
 
 def humidity_report(rides: DataFrame, weather: DataFrame,
@@ -132,7 +131,7 @@ def rides_with_weather(rides: DataFrame, weather: DataFrame) -> DataFrame:
     streamed through a hash join without a shuffle, whatever its date skew.
     """
     r = rides.select(parse_us_date("DATE").alias("ride_date"), "TIME", "PICK_UP_ADDRESS")
-    w = broadcast_if_small(_weather_keyed(
+    w = (_weather_keyed(
         weather, "hum_avg", "temp_avg", "precip_sum",
         humidity_bucket("hum_avg").alias("humidity_range")))
     return (r.join(w, r["ride_date"].eqNullSafe(w["_wd"]))
@@ -144,7 +143,7 @@ def rides_by_humidity_current_weather(rides: DataFrame, weather: DataFrame) -> D
     """Rides per bucket with one current weather row per day (no multiplication)."""
     counts = (rides.select(parse_us_date("DATE").alias("_d")).where(F.col("_d").isNotNull())
               .groupBy("_d").agg(F.count(F.lit(1)).alias("_n")))
-    cur = broadcast_if_small(current_weather(weather)
+    cur = (current_weather(weather)
                              .select(F.col("date").alias("_wd"),
                                      humidity_bucket("hum_avg").alias("humidity_range")))
     return (counts.join(cur, counts["_d"] == cur["_wd"]).groupBy("humidity_range")
@@ -157,7 +156,7 @@ def ride_dates_without_weather(rides: DataFrame, weather: DataFrame) -> DataFram
               .groupBy("ride_date").agg(F.count(F.lit(1)).alias("rides")))
     days = weather.select(parse_compact_date("date").alias("ride_date")).where(
         F.col("ride_date").isNotNull()).distinct()
-    return counts.join(broadcast_if_small(days), "ride_date", "left_anti")
+    return counts.join(days, "ride_date", "left_anti")
 
 
 # -- ride-only reports -------------------------------------------------------------
@@ -257,9 +256,11 @@ def enrich_rides_job(spark: SparkSession, tables_dir: str, lake: Lake | None = N
 def quarantine_rides_job(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write clean rides to the transform zone and rejects to quarantine; return the rejects."""
     lake = lake or scratch_lake(spark, "ride-quarantine")
-    clean, rejected = quarantine_bad_ride_rows(_rides(spark, tables_dir))
-    lake.replace_days(clean, "transform", DATASET)
-    lake.replace_days(rejected, "quarantine", DATASET)
+    landed = _rides(spark, tables_dir)
+    clean, rejected = quarantine_bad_ride_rows(landed)
+    days = {r[0] for r in landed.select("processing_date").distinct().collect()}
+    lake.replace_all_days(clean, "transform", DATASET, days)
+    lake.replace_all_days(rejected, "quarantine", DATASET, days)
     return lake.read_dataset(spark, "quarantine", DATASET).select(*rejected.columns)
 
 
@@ -290,9 +291,10 @@ def rides_by_humidity_for_day(spark: SparkSession, lake: Lake, iso_date: str | N
 
 
 def rides_by_humidity_for_day_job(spark: SparkSession, tables_dir: str,
-                                  iso_date: str = "2025-07-05", lake: Lake | None = None) -> DataFrame:
+                                  iso_date: str | None = "2025-07-05", lake: Lake | None = None) -> DataFrame:
     """Transform one landed day of rides and weather, then run the daily report."""
     lake = lake or scratch_lake(spark, "rides-by-humidity-day")
+    iso_date = iso_date or _dt.date.today().isoformat()
     day = iso_to_snapshot(iso_date)
     rides = snapshot_read(_rides(spark, tables_dir), iso_date)
     weather = snapshot_read(_weather(spark, tables_dir), iso_date)

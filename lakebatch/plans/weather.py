@@ -188,9 +188,11 @@ def enrich_weather_job(spark: SparkSession, tables_dir: str, lake: Lake | None =
 def quarantine_weather_job(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Write clean weather onward and rejected rows to the quarantine zone; return the rejects."""
     lake = lake or scratch_lake(spark, "weather-quarantine")
-    clean, rejected = quarantine_bad_weather_rows(read_table(spark, tables_dir, "weather_days"))
-    lake.replace_days(clean, "transform", DATASET)
-    lake.replace_days(rejected, "quarantine", DATASET)
+    landed = read_table(spark, tables_dir, "weather_days")
+    clean, rejected = quarantine_bad_weather_rows(landed)
+    days = {r[0] for r in landed.select("processing_date").distinct().collect()}
+    lake.replace_all_days(clean, "transform", DATASET, days)
+    lake.replace_all_days(rejected, "quarantine", DATASET, days)
     return lake.read_dataset(spark, "quarantine", DATASET).select(*rejected.columns)
 
 

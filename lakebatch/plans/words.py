@@ -8,11 +8,12 @@ files read in name order are globally sorted.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakebatch.functions import bigrams, words_of
-from lakebatch.operators.sketches import merge_summaries, task_summaries
 from lakebatch.operators.tables import top_k
 from lakebatch.plans import duckdb_rules as _r
 from lakebatch.sources import read_table, scratch_lake
@@ -92,21 +93,17 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("copies") >= F.lit(2)))
 
 
-def approx_top_words(lines: DataFrame, support: float = 0.001, capacity: int = 4000) -> DataFrame:
+def approx_top_words(lines: DataFrame, support: float = 0.001) -> DataFrame:
     """Frequent words with bounded-error counts from one pass over the text.
 
-    Per-task Misra-Gries summaries of ``capacity`` counters under-count each
-    word by at most ``N / (capacity + 1)`` in total.  With the default 4000
-    counters that is under ``support / 4``, so every word above ``support * N``
-    survives the ``support / 2`` cut; reported counts are lower bounds within
-    ``N / 4001`` of the truth.  The per-task summaries (at most ``capacity``
-    rows per task) are checkpointed once and read twice, for the total and the
-    merged estimates, so the text is scanned once.
+    Every word with more than ``support`` of all occurrences appears.  Spark's
+    frequent-items sketch errs by at most ``3.5 / tracked`` of all occurrences;
+    with ``tracked`` at least ``14 / support`` that is a quarter of ``support``.
     """
-    summaries = task_summaries(split_words(lines), "word", capacity).checkpoint()
-    estimates, total = merge_summaries(summaries)
-    n = total.first()["n"] or 0
-    return (estimates.where(F.col("count") >= F.lit(support / 2 * n))
+    tracked = math.ceil(14 / support)
+    found = split_words(lines).agg(
+        F.expr(f"approx_top_k(word, {math.ceil(2 / support)}, {tracked})").alias("top"), F.count("word").alias("n"))
+    return (found.select("n", F.inline("top")).where(F.col("count") >= F.lit(support / 2) * F.col("n"))
             .select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("count")))
 
 

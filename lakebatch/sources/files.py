@@ -7,12 +7,13 @@ doubled, not backslash-escaped).
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from lakebatch.operators.tables import normalize_headers
+from lakebatch.operators.tables import cleaned_headers
 
 CSV_OPTIONS = {
     "quote": '"',
@@ -42,14 +43,31 @@ def table_job(fn, *tables: str):
     return job
 
 
-def read_csv_text(spark: SparkSession, path: str, clean_headers: bool = True) -> DataFrame:
+def csv_columns(header: Sequence[str | None], clean: bool = True) -> list[str]:
+    """Column names for the cells of a header; a blank cell becomes ``_c<N>``.
+
+    With ``clean``, names that clash after cleaning are an error, whatever their case.
+    """
+    names = [cell or f"_c{i}" for i, cell in enumerate(header)]
+    return cleaned_headers(names) if clean else names
+
+
+def read_csv_text(spark: SparkSession, path: str | Sequence[str], clean_headers: bool = True,
+                  multi_line: bool = True) -> DataFrame:
     """Read CSV with a header; every column is a string, values untrimmed.
 
-    A blank header cell becomes ``_c<N>`` (Spark's name for it).  With
-    ``clean_headers`` the names go through :func:`normalize_headers`.
+    The names are those of the first header row, as :func:`csv_columns` makes
+    them.  Quoted values may hold line breaks; a file is then read by one task.
+    ``multi_line=False`` lets Spark split large files that have no such values.
     """
-    df = spark.read.options(header="true", inferSchema="false", **CSV_OPTIONS).csv(path)
-    return normalize_headers(df) if clean_headers else df
+    options = {"multiLine": str(multi_line).lower(), "enforceSchema": "false", **CSV_OPTIONS}
+    header = spark.read.options(header="false", **options).csv(path).first() or []
+    raw = [cell or f"_c{i}" for i, cell in enumerate(header)]
+    names = csv_columns(header, clean_headers)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    # A blank or cleaned name differs from its header cell, which Spark would refuse.
+    options["enforceSchema"] = str(names != raw or None in header).lower()
+    return spark.read.schema(schema).options(header="true", **options).csv(path)
 
 
 def whole_number_columns(df: DataFrame) -> list[str]:

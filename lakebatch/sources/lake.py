@@ -39,6 +39,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True for an existing folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 class Lake:
     """A lake rooted at ``root`` on any Hadoop-compatible file system."""
 
@@ -85,6 +91,24 @@ class Lake:
          .partitionBy(DAY_COLUMN).parquet(path))
         return path
 
+    def empty_day(self, spark: SparkSession, zone: str, dataset: str, day: str) -> None:
+        """Leave the day without a committed snapshot: no rows and no ``_SUCCESS``."""
+        path = self.replace_day(spark.createDataFrame([], "_none string"), zone, dataset, day)
+        fs, marker = _fs(spark, f"{path}/_SUCCESS")
+        for file in fs.listStatus(marker.getParent()):
+            fs.delete(file.getPath(), False)
+
+    def replace_all_days(self, df: DataFrame, zone: str, dataset: str, days: set[str]) -> str:
+        """:meth:`replace_days`, where each of ``days`` without rows that has a folder becomes empty."""
+        spark = df.sparkSession
+        old = days & set(self.existing_days(spark, zone, dataset))
+        if old:
+            old -= {r[0] for r in df.select(DAY_COLUMN).distinct().collect()}
+        path = self.replace_days(df, zone, dataset)
+        for day in sorted(old):
+            self.replace_day(df.limit(0), zone, dataset, day)
+        return path
+
     # -- reads ---------------------------------------------------------------
     def is_committed(self, spark: SparkSession, zone: str, dataset: str, day: str) -> bool:
         """True when the day folder holds a committed write.
@@ -94,7 +118,7 @@ class Lake:
         leaves ``_temporary`` behind.  A single-day write also leaves a
         ``_SUCCESS`` marker; a multi-day write (:meth:`replace_days`) moves whole
         day folders into place at commit and leaves none.  So a day counts as
-        committed when it has ``_SUCCESS``, or exists without ``_temporary``.
+        committed when it has ``_SUCCESS``, or holds files but no ``_temporary``.
         """
         day_dir = self.day_path(zone, dataset, day)
         fs, marker = _fs(spark, day_dir + "/_SUCCESS")
@@ -102,7 +126,7 @@ class Lake:
             return True
         _, day_p = _fs(spark, day_dir)
         _, tmp = _fs(spark, day_dir + "/_temporary")
-        return bool(fs.exists(day_p) and not fs.exists(tmp))
+        return bool(fs.exists(day_p) and not fs.exists(tmp) and len(fs.listStatus(day_p)))
 
     def existing_days(self, spark: SparkSession, zone: str, dataset: str) -> list[str]:
         """Days that have a folder in the dataset (one directory listing)."""

@@ -1,13 +1,8 @@
 """Structured Streaming versions of the lake jobs.
 
 Sources are file streams (new files in a folder are new input).  Progress
-lives in a checkpoint folder, so a stopped query resumes where it left off:
-
-* landing rows uses the Parquet file sink, whose commit log makes every
-  micro-batch appear exactly once;
-* running aggregates use update mode with ``foreachBatch``: each batch writes
-  the rows it changed to its own ``batch=<id>`` folder (overwritten if the
-  batch is replayed after a failure), and readers take the latest value per
-  key.  The final table equals the batch result whatever the batch sizes;
-  compaction folds the log into snapshots so reads do not grow with its age.
+lives in a checkpoint folder, so a stopped query resumes where it left off.
+Each micro-batch writes its own ``batch=<id>`` folder, which a repeated batch
+replaces; readers sum the batches' counts.  No state is held between batches,
+so the result equals the batch job's whatever the order and delay of the rows.
 """

@@ -1,12 +1,13 @@
-"""Shared plumbing: file-stream sources, run-to-completion, changelog sinks."""
+"""Shared plumbing: file-stream sources, run-to-completion, counts and rows per micro-batch."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+
+from lakebatch.sources.lake import is_folder
 
 BATCH = "batch"
 
@@ -23,96 +24,36 @@ def file_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, **kw) -> DataFrame:
-    """Stream the Parquet table ``<tables_dir>/<name>.parquet`` as a file source."""
-    schema = spark.read.parquet(f"{tables_dir}/{name}.parquet").schema
+    """Stream the Parquet table ``<tables_dir>/<name>.parquet``, a single file or a folder of part files."""
+    path = f"{tables_dir}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema, **kw)
     return file_stream(spark, tables_dir, schema, glob=f"{name}.parquet", **kw)
 
 
-def drain(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to process everything, then re-raise any failure."""
+def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything that has arrived to ``handle``, batch by batch, and raise any failure.
+
+    A batch that failed midway is handed over again under the same id.
+    """
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def changelog_writer(out_dir: str):
-    """``foreachBatch`` function writing each batch's changed rows to ``batch=<id>``.
+def run_counts(stream: DataFrame, count: Callable[[DataFrame], DataFrame], out_dir: str, checkpoint: str) -> None:
+    """Write what ``count`` makes of each micro-batch to its own ``batch=<id>`` folder.
 
-    Overwriting by batch id makes a replayed batch idempotent.
+    Nothing is held between batches, so rows count however late they arrive, and
+    a repeated batch replaces its own counts.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/{BATCH}={batch_id}")
-    return write
-
-
-def start_changelog(df: DataFrame, out_dir: str, checkpoint: str,
-                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Run an aggregating stream in update mode into a changelog folder."""
-    w = (df.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
-         .option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return w.start()
-
-
-SNAPSHOTS = ".snapshots"
-
-
-def _snapshot_batches(spark: SparkSession, out_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out_dir + SNAPSHOTS)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-    done = [n for n in names if n.startswith("upto=")]
-    ok = []
-    for n in done:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out_dir}{SNAPSHOTS}/{n}/_SUCCESS")):
-            ok.append(int(n[len("upto="):]))
-    return sorted(ok)
-
-
-def _current_rows(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
-    """Changelog rows from the newest committed snapshot on, up to batch ``upto``."""
-    log = spark.read.option("basePath", out_dir).parquet(out_dir)
-    if upto is not None:
-        log = log.where(F.col(BATCH) <= F.lit(upto))
-    snaps = _snapshot_batches(spark, out_dir)
-    if not snaps:
-        return log
-    last_snap = snaps[-1]
-    snap = spark.read.parquet(f"{out_dir}{SNAPSHOTS}/upto={last_snap}").withColumn(
-        BATCH, F.lit(last_snap).cast(log.schema[BATCH].dataType))
-    return snap.unionByName(log.where(F.col(BATCH) > F.lit(last_snap)))
-
-
-def _fold(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current table of a changelog: the latest value of every key (NULL keys included).
-
-    Reading starts from the newest committed snapshot (see
-    :func:`compact_changelog`) and adds only the batches after it; the filter
-    on ``batch`` prunes older batch folders, so the cost follows the recent log.
-    """
-    return _fold(_current_rows(spark, out_dir), keys, values)
-
+    run_batches(stream, lambda batch, i: count(batch).write.mode("overwrite").parquet(f"{out_dir}/{BATCH}={i}"), checkpoint)
 
-def compact_changelog(spark: SparkSession, out_dir: str, keys: Sequence[str],
-                      values: Sequence[str]) -> int | None:
-    """Fold the changelog into a snapshot of the current table; return its last batch.
 
-    The snapshot ``<out_dir>.snapshots/upto=<batch>`` is written through Spark's
-    commit protocol and used by readers only once committed (``_SUCCESS``).
-    Batches written while compaction runs have larger ids and are read on top
-    of it.  Old batch folders are left in place for a retention policy.
-    """
-    last = spark.read.option("basePath", out_dir).parquet(out_dir).agg(F.max(BATCH)).first()[0]
-    if last is None:
-        return None
-    folded = _fold(_current_rows(spark, out_dir, last), keys, values)
-    folded.write.mode("overwrite").parquet(f"{out_dir}{SNAPSHOTS}/upto={last}")
-    return last
+def read_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], value: str) -> DataFrame:
+    """The batches' counts summed per key (NULL keys included)."""
+    return (spark.read.option("basePath", out_dir).parquet(out_dir)
+            .groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value)))

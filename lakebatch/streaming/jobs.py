@@ -6,66 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakebatch.functions import (
-    humidity_bucket,
     local_hour_start,
     parse_compact_date,
     parse_local_timestamp,
     parse_us_date,
-    words_of,
 )
-from lakebatch.operators.tables import broadcast_if_small
 from lakebatch.plans import duckdb_rules as _r
+from lakebatch.plans.rides import rides_by_humidity
+from lakebatch.plans.words import count_words, split_words
 from lakebatch.sources import read_table, scratch_lake
 from lakebatch.sources.lake import DAY_COLUMN, Lake
-from lakebatch.streaming.core import drain, read_latest, start_changelog, table_stream
+from lakebatch.streaming.core import BATCH, read_counts, run_batches, run_counts, table_stream
 
-# Rows land up to 60 days after their event day; windows stay open that long.
-DEPARTURE_LATENESS = "61 days"
 
+# -- what is counted in each micro-batch ---------------------------------------------
 
-# -- stream definitions (streaming DataFrame in, streaming DataFrame out) -----------
-
-def rides_by_humidity_stream(rides: DataFrame, weather: DataFrame) -> DataFrame:
-    """Pairs of arriving rides with static weather, counted per humidity bucket.
-
-    The weather table is broadcast after a size check; each micro-batch joins
-    its rides map-side and only the bucket counts are kept as state.
-    """
-    w = broadcast_if_small(weather.select(parse_compact_date("date").alias("_wd"),
-                                          humidity_bucket("hum_avg").alias("humidity_range")))
-    r = rides.select(parse_us_date("DATE").alias("_d"))
-    return (r.join(w, r["_d"].eqNullSafe(w["_wd"])).groupBy("humidity_range")
-            .agg(F.count(F.lit(1)).alias("count")))
-
-
-def word_count_stream(lines: DataFrame) -> DataFrame:
-    return (lines.select(F.explode(words_of("value")).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-
-
-def station_hourly_departures_stream(trips: DataFrame, lateness: str = DEPARTURE_LATENESS) -> DataFrame:
-    """Departures per start station and hour-aligned event-time window.
-
-    Start times are local wall-clock times.  Watermarks need an instant, so the
-    wall clock is read as if it were UTC: hour windows then align with local
-    clock hours under any session time zone, daylight-saving gaps included.
-    ``window_start`` is reported as the local wall-clock hour
-    (``timestamp_ntz``), which names the same window.  Rows more than
-    ``lateness`` behind the latest start time seen are too late: their window's
-    state has been dropped and they are not counted.
-    """
+def hourly_departures(trips: DataFrame) -> DataFrame:
+    """Departures per start station and local clock hour; trips without a start time drop out."""
     local = parse_local_timestamp("starttime")
-    instant = F.make_timestamp(F.year(local), F.month(local), F.dayofmonth(local), F.hour(local),
-                               F.minute(local), F.second(local), F.lit("UTC"))
-    t = trips.select("start_station_id", local.alias("local"), instant.alias("ts"))
-    return (t.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
-            .groupBy("start_station_id", F.window("ts", "1 hour"),
-                     local_hour_start("local").alias("window_start"))
-            .agg(F.count(F.lit(1)).alias("departures"))
-            .select("start_station_id", "window_start", "departures"))
+    return (trips.where(local.isNotNull())
+            .groupBy("start_station_id", local_hour_start(local).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("departures")))
 
 
-def late_rides_stream(rides: DataFrame, min_lag_days: int = 2) -> DataFrame:
+def late_rides(rides: DataFrame, min_lag_days: int = 2) -> DataFrame:
     """Rides landing ``min_lag_days`` or more after their pick-up day, per day and lag."""
     lag = F.datediff(parse_compact_date(DAY_COLUMN), parse_us_date("DATE"))
     return (rides.select(DAY_COLUMN, lag.alias("lag_days"))
@@ -75,77 +39,85 @@ def late_rides_stream(rides: DataFrame, min_lag_days: int = 2) -> DataFrame:
 
 # -- jobs: run a stream to completion over a landed table -----------------------------
 
-def stream_ingest(spark: SparkSession, source: DataFrame, lake: Lake, dataset: str,
-                  checkpoint: str) -> None:
-    """Append arriving rows to the ingest zone by processing day, exactly once.
+def stream_ingest(source: DataFrame, lake: Lake, dataset: str, checkpoint: str) -> None:
+    """Land arriving rows in the ingest zone by processing day, exactly once.
 
-    The Parquet file sink records each committed batch in its metadata log; a
-    restart replays an unfinished batch into new files that replace it in the
-    log, so no row is lost or doubled.
+    Each batch is kept under ``arrivals/<dataset>/batch=<id>``; the days it has
+    rows for are then rebuilt from all their arrivals.  A batch that is repeated
+    after a failure replaces its own folder, so no row is lost or doubled, and
+    day folders look like those of any other job.  A day that was replaced by
+    hand stays so until more rows for it arrive.
     """
-    q = (source.writeStream.format("parquet").partitionBy(DAY_COLUMN)
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(lake.dataset_path("ingest", dataset)))
-    drain(q)
+    arrivals = f"{lake.root}/arrivals/{dataset}"
 
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{arrivals}/{BATCH}={batch_id}")
+        kept = batch.sparkSession.read.schema(batch.schema).option("basePath", arrivals)
+        days = [r[0] for r in kept.parquet(f"{arrivals}/{BATCH}={batch_id}").select(DAY_COLUMN).distinct().collect()]
+        rows = kept.parquet(arrivals).where(F.col(DAY_COLUMN).isin(days)).select(*batch.columns)
+        lake.replace_days(rows, "ingest", dataset)
 
-def read_stream_ingest(spark: SparkSession, lake: Lake, dataset: str, columns) -> DataFrame:
-    path = lake.dataset_path("ingest", dataset)
-    df = spark.read.parquet(path)
-    return df.withColumn(DAY_COLUMN, F.col(DAY_COLUMN).cast("string")).select(*columns)
+    run_batches(source, land, checkpoint)
 
 
 def stream_ingest_rides_job(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     lake = lake or scratch_lake(spark, "stream-ingest-rides")
     source = table_stream(spark, tables_dir, "ride_requests")
-    stream_ingest(spark, source, lake, "uberdata", f"{lake.root}/_checkpoints/ingest-uberdata")
-    return read_stream_ingest(spark, lake, "uberdata", source.columns)
+    stream_ingest(source, lake, "uberdata", f"{lake.root}/_checkpoints/ingest-uberdata")
+    return lake.read_dataset(spark, "ingest", "uberdata").select(*source.columns)
 
 
-def _changelog_job(spark, name, stream, keys, values):
-    lake = scratch_lake(spark, name)
-    out = f"{lake.root}/mart/{name}"
-    drain(start_changelog(stream, out, f"{lake.root}/_checkpoints/{name}"))
-    return read_latest(spark, out, keys, values)
+def _count_job(spark, tables_dir, table, count, keys, value):
+    lake = scratch_lake(spark, f"stream-{value}")
+    out = f"{lake.root}/mart/{value}"
+    run_counts(table_stream(spark, tables_dir, table), count, out, f"{lake.root}/_checkpoints/{value}")
+    return read_counts(spark, out, keys, value)
 
 
 def stream_rides_by_humidity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = rides_by_humidity_stream(table_stream(spark, tables_dir, "ride_requests"),
-                                 read_table(spark, tables_dir, "weather_days"))
-    return _changelog_job(spark, "stream-rides-by-humidity", s, ["humidity_range"], ["count"])
+    weather = read_table(spark, tables_dir, "weather_days")
+    return _count_job(spark, tables_dir, "ride_requests", lambda rides: rides_by_humidity(rides, weather),
+                      ["humidity_range"], "count")
 
 
 def stream_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = word_count_stream(table_stream(spark, tables_dir, "text_lines"))
-    return _changelog_job(spark, "stream-word-count", s, ["word"], ["count"])
+    return _count_job(spark, tables_dir, "text_lines", lambda lines: count_words(split_words(lines)), ["word"], "count")
 
 
 def stream_station_hourly_departures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = station_hourly_departures_stream(table_stream(spark, tables_dir, "bike_trips"))
-    return _changelog_job(spark, "stream-station-departures", s,
-                          ["start_station_id", "window_start"], ["departures"])
+    return _count_job(spark, tables_dir, "bike_trips", hourly_departures,
+                      ["start_station_id", "window_start"], "departures")
 
 
 def stream_late_ride_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = late_rides_stream(table_stream(spark, tables_dir, "ride_requests"))
-    return _changelog_job(spark, "stream-late-rides", s, [DAY_COLUMN, "lag_days"], ["rides"])
+    return _count_job(spark, tables_dir, "ride_requests", late_rides, [DAY_COLUMN, "lag_days"], "rides")
 
 
-def stream_dedupe_transit_trips_job(spark: SparkSession, tables_dir: str,
-                                    lake: Lake | None = None) -> DataFrame:
-    """Emit each transit trip once, by ``trip_id``, from a stream of schedule rows.
+def stream_unique(source: DataFrame, key: str, out_dir: str, checkpoint: str) -> None:
+    """Pass on the first row of each ``key``, however far apart its copies arrive.
 
-    Deduplication state holds one key per trip ever seen (no watermark, since
-    copies may arrive any time apart); a RocksDB state store keeps it off-heap.
+    What was passed on before is looked up in ``out_dir`` itself, so nothing is
+    held in memory between batches.
     """
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.dropDuplicates([key])
+        if batch_id:
+            seen = spark.read.option("basePath", out_dir).parquet(*[f"{out_dir}/{BATCH}={i}" for i in range(batch_id)])
+            new = new.join(seen.select(F.col(key).alias("_seen")), F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
+        new.write.mode("overwrite").parquet(f"{out_dir}/{BATCH}={batch_id}")
+
+    run_batches(source, pass_on, checkpoint)
+
+
+def stream_dedupe_transit_trips_job(spark: SparkSession, tables_dir: str,
+                                    lake: Lake | None = None) -> DataFrame:
+    """Emit each transit trip once, by ``trip_id``, from a stream of schedule rows."""
     lake = lake or scratch_lake(spark, "stream-dedupe-transit")
     source = table_stream(spark, tables_dir, "transit_trips")
     out = f"{lake.root}/transform/transitData-unique"
-    q = (source.dropDuplicates(["trip_id"]).writeStream.format("parquet")
-         .option("checkpointLocation", f"{lake.root}/_checkpoints/dedupe-transit")
-         .trigger(availableNow=True).start(out))
-    drain(q)
-    return spark.read.parquet(out).select(*source.columns)
+    stream_unique(source, "trip_id", out, f"{lake.root}/_checkpoints/dedupe-transit")
+    return spark.read.option("basePath", out).parquet(out).select(*source.columns)
 
 
 # -- reference SQL (DuckDB) for the drained streams ------------------------------------

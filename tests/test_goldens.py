@@ -2,17 +2,15 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from lakebatch.plans import mortality, rides, transit, weather
 from lakebatch.plans.rides import enrich_rides
 
 RIDE_SCHEMA = "DATE string, TIME string, PICK_UP_ADDRESS string, _4 string, _5 string, _6 string"
-# Made-up addresses in the raw file's shape: a leading space and a comma.
-RIDES = [("7/1/2017", "12:01:00 AM", " 874 E 139th St Mott Haven, NY", "", "", ""),
-         ("7/2/2017", "12:03:00 AM", " 628 E 141st St Mott Haven, NY", "", "", ""),
-         ("7/8/2017", "12:05:00 AM", " 601 E 156th St South Bronx, NY", "", "", ""),
-         ("7/10/2017", "12:07:00 AM", " 708 E 138th St Mott Haven, NY", "", "", "")]
+# Invented rides in the raw file's shape: the address has a leading space and a comma.
+RIDES = [("7/1/2017", "6:40:00 PM", " 12 Lantern Row Fenwick, QN", "", "", ""),
+         ("7/2/2017", "9:15:30 AM", " 4401 Quarry Walk Osterby, BK", "", "x", ""),
+         ("7/8/2017", "11:59:59 PM", " 77 Millrace Ct Fenwick, QN", "", "", " "),
+         ("7/10/2017", "1:02:03 AM", " 9 Harbour Stair Lowmoor, SI", "", "", "")]
 
 
 def weather_rows(spark, numeric=False):
@@ -72,10 +70,10 @@ def test_yearly_totals_sum_and_nulls(spark):
 
 
 def test_transit_promotion_keeps_rows(spark):
-    # Made-up schedule rows in the raw file's shape.
-    rows = [("1", "A20250101WKD", "t1", "SOUTH FERRY", "0", "", "1..S03R"),
-            ("GS", "A20250101SAT", "t2", "GRAND CENTRAL", "1", "", ""),
-            ("6X", "A20250101SUN", "t3", "PELHAM BAY PARK", "1", "", "6..N01R")]
+    # Invented schedule rows in the raw file's shape.
+    rows = [("42", "K20260302WKD", "k-42-0615", "Fenwick Quay", "1", "", "42-a"),
+            ("Q7", "K20260302SAT", "k-q7-2250", "osterby loop ", "0", "318", ""),
+            ("8N", "K20260302SUN", "k-8n-0001", "Lowmoor", "", "", "8n-c")]
     df = spark.createDataFrame(rows, "route_id string, service_id string, trip_id string, "
                                      "trip_headsign string, direction_id string, block_id string, "
                                      "shape_id string")
@@ -95,4 +93,3 @@ def test_quarantine_reasons(spark):
                                ("20250102", "65.4", "x")], "date string, hum_avg string, processing_date string")
     got = sorted((r.date or "<null>", r.reason) for r in weather.weather_problems(w).collect())
     assert got == [("20250101", "bad_humidity"), ("20250230", "bad_date"), ("<null>", "bad_date,bad_humidity")]
-    assert F is not None

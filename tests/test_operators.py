@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from lakebatch.operators.graph import connected_components, damped_rank
 from lakebatch.operators.quantiles import exact_quantiles
 from lakebatch.operators.regression import ols
-from lakebatch.operators.sketches import merge_summaries, task_summaries
 from lakebatch.operators.tables import (
-    broadcast_if_small,
     count_by,
     null_safe_join,
     sum_by,
@@ -58,13 +56,6 @@ def test_top_k_ties_and_ranks(spark):
     assert got == [("a", 3, 1), ("b", 3, 2), ("d", 2, 3)]
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    assert "broadcast" in broadcast_if_small(small, 10)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in broadcast_if_small(big, 10)._jdf.queryExecution().logical().toString().lower()
-
-
 def nearest_rank(values, p):
     s = sorted(values)
     k = math.ceil(Fraction(p) * len(s))
@@ -86,22 +77,6 @@ def test_exact_quantiles_match_brute_force(spark):
     assert got == want
 
 
-def test_heavy_hitters_bound(spark):
-    rnd = random.Random(5)
-    items = [f"w{int(rnd.paretovariate(1.1))}" for _ in range(20000)]
-    df = spark.createDataFrame([(w,) for w in items], "word string").repartition(4)
-    capacity = 50
-    summaries = task_summaries(df, "word", capacity)
-    est, total = merge_summaries(summaries)
-    n = total.first()["n"]
-    exact = Counter(items)
-    got = {r.item: r["count"] for r in est.collect()}
-    assert n == len(items)
-    for w, c in exact.items():
-        e = got.get(w, 0)
-        assert e <= c and c - e <= n / (capacity + 1)
-
-
 def test_components_match_bfs(spark):
     rnd = random.Random(9)
     nodes = list(range(1, 60))

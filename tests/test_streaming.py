@@ -1,147 +1,82 @@
-"""Streams: exactly-once landing across restarts and order-independent running counts."""
+"""Streams: exactly-once landing across restarts, and counts that miss no row."""
 
-import os
-
-from pyspark.sql import functions as F
+import datetime as dt
 
+from lakebatch.plans.rides import rides_by_humidity
+from lakebatch.plans.words import count_words, split_words, word_count
 from lakebatch.sources import Lake
-from lakebatch.streaming.core import drain, file_stream, read_latest, start_changelog
-from lakebatch.streaming.jobs import read_stream_ingest, stream_ingest, word_count_stream
-from lakebatch.plans.words import word_count
+from lakebatch.streaming.core import file_stream, read_counts, run_counts, table_stream
+from lakebatch.streaming.jobs import hourly_departures, stream_ingest, stream_unique, stream_word_count_job
+
+RIDES = "DATE string, TIME string, processing_date string"
 
 
-def land_batches(spark, rows, schema, folder, sizes):
-    """Write ``rows`` as consecutive Parquet files of the given sizes into ``folder``."""
-    start = 0
-    paths = []
-    for i, n in enumerate(sizes):
-        part = rows[start:start + n]
-        start += n
-        p = f"{folder}/batch-{i:03d}"
-        spark.createDataFrame(part, schema).coalesce(1).write.parquet(p)
-        paths.append(p)
-    return paths
+def land(spark, rows, schema, path):
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
 
 
-def test_ingest_survives_restarts_exactly_once(spark, scratch):
-    schema = "DATE string, TIME string, processing_date string"
+def test_ingest_survives_restarts_and_replaced_days(spark, scratch):
     rows = [(f"7/{i % 28 + 1}/2025", "1:00:00 PM", f"202507{i % 3 + 10}") for i in range(60)]
     rows += rows[:5]  # re-landed copies stay
-    src = f"{scratch}/src"
-    os.makedirs(src)
     lake = Lake(f"{scratch}/lake")
-    ckpt = f"{scratch}/ckpt"
-    sizes = [20, 25, 20]
-    start = 0
-    for i, n in enumerate(sizes):
+    for i, part in enumerate((rows[:20], rows[20:45], rows[45:])):
         # New files arrive, then the query runs and stops; the next run resumes.
-        spark.createDataFrame(rows[start:start + n], schema).coalesce(1).write.parquet(f"{src}/f{i}")
-        start += n
-        stream = file_stream(spark, f"{src}/*", schema)
-        stream_ingest(spark, stream, lake, "uberdata", ckpt)
-    got = read_stream_ingest(spark, lake, "uberdata", ["DATE", "TIME", "processing_date"]).collect()
-    assert sorted(tuple(r) for r in got) == sorted(rows)
+        land(spark, part, RIDES, f"{scratch}/src/f{i}")
+        stream_ingest(file_stream(spark, f"{scratch}/src/*", RIDES), lake, "uberdata", f"{scratch}/checkpoint")
+    read = lambda: sorted(tuple(r) for r in lake.read_dataset(spark, "ingest", "uberdata").select("DATE", "TIME", "processing_date").collect())
+    assert read() == sorted(rows)
+    lake.replace_day(spark.createDataFrame(rows[:1], RIDES), "ingest", "uberdata", "20250710")
+    assert read() == sorted([r for r in rows if r[2] != "20250710"] + rows[:1])
 
 
 def test_word_counts_do_not_depend_on_batching(spark, scratch, sf001):
     lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
-    local = [tuple(r) for r in lines.collect()]
-    src = f"{scratch}/lines"
-    os.makedirs(src)
-    n = len(local)
-    land_batches(spark, local[::-1], "value string", src, [n // 3, n // 3, n - 2 * (n // 3)])
-    stream = word_count_stream(file_stream(spark, f"{src}/*", "value string", max_files_per_trigger=1))
-    out = f"{scratch}/out"
-    drain(start_changelog(stream, out, f"{scratch}/ckpt"))
-    got = {r.word: r["count"] for r in read_latest(spark, out, ["word"], ["count"]).collect()}
+    lines.repartition(3).write.parquet(f"{scratch}/text_lines.parquet")
+    stream = table_stream(spark, scratch, "text_lines", max_files_per_trigger=1)
+    run_counts(stream, lambda batch: count_words(split_words(batch)), f"{scratch}/out", f"{scratch}/checkpoint")
     want = {r.word: r["count"] for r in word_count(lines).collect()}
-    assert got == want
-    batches = spark.read.parquet(out).select("batch").distinct().count()
-    assert batches == 3
-
-
-def test_changelog_takes_latest_value_per_key(spark, scratch):
-    out = f"{scratch}/log"
-    spark.createDataFrame([("a", 1), (None, 2)], "k string, v long").write.parquet(f"{out}/batch=0")
-    spark.createDataFrame([("a", 5)], "k string, v long").write.parquet(f"{out}/batch=1")
-    got = {r.k: r.v for r in read_latest(spark, out, ["k"], ["v"]).collect()}
-    assert got == {"a": 5, None: 2}
-    assert F is not None
+    assert {r.word: r["count"] for r in read_counts(spark, f"{scratch}/out", ["word"], "count").collect()} == want
+    assert spark.read.parquet(f"{scratch}/out").select("batch").distinct().count() == 3
+    # A folder of part files and a single file give the same.
+    assert {r.word: r["count"] for r in stream_word_count_job(spark, scratch).collect()} == want
+    assert {r.word: r["count"] for r in stream_word_count_job(spark, sf001).collect()} == want
 
 
 def test_running_counts_resume_after_restart(spark, scratch):
-    from lakebatch.streaming.jobs import rides_by_humidity_stream
-    from lakebatch.plans.rides import rides_by_humidity
-
-    schema = "DATE string"
-    rides_rows = [("7/4/2025",), ("7/5/2025",), (None,), ("bad",), ("7/4/2025",), ("7/6/2025",)]
-    weather = spark.createDataFrame(
-        [("20250704", "65"), ("20250704", "79"), ("20250705", "T"), (None, "50")],
-        "date string, hum_avg string")
-    src = f"{scratch}/src"
-    os.makedirs(src)
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    for i, part in enumerate([rides_rows[:3], rides_rows[3:]]):
-        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{src}/f{i}")
-        stream = rides_by_humidity_stream(file_stream(spark, f"{src}/*", schema), weather)
-        drain(start_changelog(stream, out, ckpt))
-    got = {r.humidity_range: r["count"] for r in read_latest(spark, out, ["humidity_range"], ["count"]).collect()}
-    want = {r.humidity_range: r["count"] for r in rides_by_humidity(
-        spark.createDataFrame(rides_rows, schema), weather).collect()}
-    assert got == want == {70: 2, 80: 2, 50: 2, None: 1}
-
-
-def test_hourly_windows_follow_the_local_clock(spark, scratch):
-    from lakebatch.streaming.jobs import station_hourly_departures_stream
-    import datetime as dt
-
-    rows = [(1, "2025-03-09 02:30:00"), (1, "2025-03-09 02:59:59"), (1, "2025-03-09 03:10:00"),
-            (2, "2025-11-02 01:30:00"), (None, "2025-11-02 01:45:00"), (2, "bad")]
-    schema = "start_station_id int, starttime string"
-    src = f"{scratch}/trips"
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/f0")
-    key = "spark.sql.session.timeZone"
+    rows = [("7/4/2025",), ("7/5/2025",), (None,), ("bad",), ("7/4/2025",), ("7/6/2025",)]
+    weather = spark.createDataFrame([("20250704", "65"), ("20250704", "79"), ("20250705", "T"), (None, "50")],
+                                    "date string, hum_avg string")
+    for i, part in enumerate((rows[:3], rows[3:])):
+        land(spark, part, "DATE string", f"{scratch}/src/f{i}")
+        run_counts(file_stream(spark, f"{scratch}/src/*", "DATE string"), lambda rides: rides_by_humidity(rides, weather),
+                   f"{scratch}/out", f"{scratch}/checkpoint")
+    got = {r.humidity_range: r["count"] for r in read_counts(spark, f"{scratch}/out", ["humidity_range"], "count").collect()}
+    assert got == {70: 2, 80: 2, 50: 2, None: 1}
+
+
+def test_departures_follow_the_local_clock_and_count_however_late(spark, scratch):
+    rows = [[(1, "2025-03-09 02:30:00"), (1, "2025-03-09 02:59:59"), (1, "2025-03-09 03:10:00")],
+            [(2, "2025-11-02 01:30:00"), (None, "2025-11-02 01:45:00"), (2, "bad"), (2, "2031-01-01 00:00:00")],
+            [(1, "2025-03-09 02:00:00"), (2, "2025-08-04 01:30:00")]]  # 90 days behind and more
+    schema, key = "start_station_id int, starttime string", "spark.sql.session.timeZone"
     old = spark.conf.get(key)
     spark.conf.set(key, "America/New_York")  # a zone with daylight-saving gaps
     try:
-        stream = station_hourly_departures_stream(file_stream(spark, f"{src}/*", schema))
-        out = f"{scratch}/out"
-        drain(start_changelog(stream, out, f"{scratch}/ckpt"))
-        got = {(r.start_station_id, r.window_start): r.departures for r in read_latest(
-            spark, out, ["start_station_id", "window_start"], ["departures"]).collect()}
+        for i, part in enumerate(rows):
+            land(spark, part, schema, f"{scratch}/trips/f{i}")
+            run_counts(file_stream(spark, f"{scratch}/trips/*", schema), hourly_departures, f"{scratch}/out", f"{scratch}/checkpoint")
+        got = {(r.start_station_id, r.window_start): r.departures for r in read_counts(
+            spark, f"{scratch}/out", ["start_station_id", "window_start"], "departures").collect()}
     finally:
         spark.conf.set(key, old)
-    assert got == {(1, dt.datetime(2025, 3, 9, 2)): 2, (1, dt.datetime(2025, 3, 9, 3)): 1,
-                   (2, dt.datetime(2025, 11, 2, 1)): 1, (None, dt.datetime(2025, 11, 2, 1)): 1}
-
-
-def test_compacted_changelog_reads_the_same(spark, scratch):
-    from lakebatch.streaming.core import compact_changelog
-
-    out = f"{scratch}/log"
-    schema = "k string, v long"
-    spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema).write.parquet(f"{out}/batch=0")
-    spark.createDataFrame([("a", 2)], schema).write.parquet(f"{out}/batch=1")
-    assert compact_changelog(spark, out, ["k"], ["v"]) == 1
-    spark.createDataFrame([("b", 3), ("c", 1)], schema).write.parquet(f"{out}/batch=2")
-    assert compact_changelog(spark, out, ["k"], ["v"]) == 2
-    spark.createDataFrame([("a", 4)], schema).write.parquet(f"{out}/batch=3")
-    got = {r.k: r.v for r in read_latest(spark, out, ["k"], ["v"]).collect()}
-    assert got == {"a": 4, "b": 3, "c": 1, None: 1}
-    assert os.path.exists(f"{out}.snapshots/upto=2/_SUCCESS")
+    assert got == {(1, dt.datetime(2025, 3, 9, 2)): 3, (1, dt.datetime(2025, 3, 9, 3)): 1, (2, dt.datetime(2025, 11, 2, 1)): 1,
+                   (None, dt.datetime(2025, 11, 2, 1)): 1, (2, dt.datetime(2031, 1, 1)): 1, (2, dt.datetime(2025, 8, 4, 1)): 1}
 
 
-def test_dedupe_emits_each_trip_once_across_restarts(spark, scratch):
+def test_each_trip_passes_once_across_restarts(spark, scratch):
     schema = "trip_id string, route_id string"
-    # Made-up schedule rows; t1 and t2 arrive again in later files.
-    parts = [[("t1", "1"), ("t2", "GS"), ("t1", "1")], [("t2", "GS"), ("t3", "6X")], [("t1", "1")]]
-    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
-    os.makedirs(src)
-    for i, rows in enumerate(parts):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/f{i}")
-        stream = file_stream(spark, f"{src}/*", schema).dropDuplicates(["trip_id"])
-        q = (stream.writeStream.format("parquet").option("checkpointLocation", ckpt)
-             .trigger(availableNow=True).start(out))
-        drain(q)
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
-    assert got == [("t1", "1"), ("t2", "GS"), ("t3", "6X")]
+    # Invented schedule rows; t1 and t2 arrive again in later files.
+    for i, rows in enumerate(([("t1", "1"), ("t2", "GS"), ("t1", "1")], [("t2", "GS"), ("t3", "6X")], [("t1", "1")])):
+        land(spark, rows, schema, f"{scratch}/src/f{i}")
+        stream_unique(file_stream(spark, f"{scratch}/src/*", schema), "trip_id", f"{scratch}/out", f"{scratch}/checkpoint")
+    assert sorted((r.trip_id, r.route_id) for r in spark.read.parquet(f"{scratch}/out").collect()) == [("t1", "1"), ("t2", "GS"), ("t3", "6X")]
