@@ -12,7 +12,7 @@ import pyarrow as pa
 import xxhash
 
 #: Words remembered by one Python worker between batches.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

@@ -16,8 +16,8 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Parts remembered by one Python worker: about 150 bytes each.
-KNOWN_PARTS = 1_500_000
+#: Parts remembered by one Python worker: about 250 bytes each.
+KNOWN_PARTS = 400_000
 _TOUCHING_SPACE = re.compile(r" \s|\s |\A | \Z")
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 #: Runs that every pattern of these tokenizers cuts apart, when a part holds nothing else.
@@ -70,8 +70,14 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null has none."""
-        if len(self.known) > KNOWN_PARTS:
-            self.known.clear()
+        out: list = []
+        for i in range(0, len(texts), 500):
+            if len(self.known) > KNOWN_PARTS:
+                self.known.clear()
+            out += self._encode(texts[i:i + 500])
+        return out
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         out: list = [None] * len(texts)
         cut = {}
         for i, text in enumerate(texts):

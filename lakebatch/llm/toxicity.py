@@ -45,36 +45,54 @@ _WORD = re.compile(r"[^\W\d_]+(?:[*@$!|+0-9]+[^\W\d_]+)*")
 _HIDDEN = str.maketrans("013457@$!|+", "oieastasiit")
 _REPEATS = re.compile(r"(\w)\1{2,}")
 
+_CAPITALS = re.compile("[A-ZÀ-ÖØ-Þ]")
+
+#: Words remembered by one task.
+KNOWN_WORDS = 200_000
 #: Labelled rows used for fitting, at most.
 TRAINING_ROWS = 20_000
 #: Entries of the learned lexicon, at most.
 LEXICON_SIZE = 4_000
 
-_NAMES = ["listed", "listed_share", "learned", "learned_share", "strongest", "addressed", "capitals", "capital_words",
-          "exclamations", "punctuation", "hidden", "repeats", "words"]
-
 
 def _stems(word: str) -> list[str]:
     """The word, marked whole, and its beginnings of three to six letters."""
     return [word + "$", *(word[:n] for n in range(3, min(len(word), 7)))]
 
 
-def _features(text: str | None, lexicon: dict[str, float]) -> list[float]:
+class _Words(dict):
+    """What is notable about each word: weight in the lexicon, listed, capital, hidden, repeats; None if nothing."""
+
+    def __init__(self, lexicon: dict[str, float]):
+        self.lexicon = lexicon
+
+    def __reduce__(self):
+        return _Words, (self.lexicon,)
+
+    def __missing__(self, word: str) -> tuple | None:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        plain = word.lower()
+        hidden = not plain.isalpha()
+        plain = plain.translate(_HIDDEN) if hidden else plain
+        found = (max(self.lexicon.get(s, 0.0) for s in _stems(plain)), plain in INSULTS,
+                 len(word) > 2 and word.isupper(), hidden, len(_REPEATS.findall(word)))
+        found = self[word] = found if any(found) else None
+        return found
+
+
+def _features(text: str | None, known: _Words) -> list[float]:
     text = text or ""
-    found = _WORD.findall(text)
-    n, words = max(len(found), 1), [w.lower() for w in found]
-    hidden = [i for i, w in enumerate(words) if not w.isalpha()]
-    for i in hidden:
-        words[i] = words[i].translate(_HIDDEN)
-    weights = {w: max([lexicon.get(s, 0.0) for s in _stems(w)]) for w in set(words)}
-    listed = [i for i, w in enumerate(words) if w in INSULTS]
-    learned = [weights[w] for w in words if weights[w] > 0]
-    near = sum(any(x in ADDRESS for x in words[max(i - 4, 0):i + 5]) for i in listed)
-    letters = max(sum(map(len, found)), 1)
+    words = _WORD.findall(text)
+    n, letters = max(len(words), 1), max(sum(map(len, words)), 1)
+    notable = [(i, x) for i, x in enumerate(map(known.__getitem__, words)) if x]
+    listed = [i for i, x in notable if x[1]]
+    learned = [x[0] for _, x in notable if x[0] > 0]
+    near = sum(any(w.lower() in ADDRESS for w in words[max(i - 4, 0):i + 5]) for i in listed)
     return [float(len(listed)), len(listed) / n, float(len(learned)), len(learned) / n, max(learned, default=0.0), float(near),
-            sum(map(str.isupper, "".join(found))) / letters, sum(len(w) > 2 and w.isupper() for w in found) / n,
-            text.count("!") / n, sum(map(text.count, ".,;:?!\"'()-")) / n, len(hidden) / n,
-            len(_REPEATS.findall(text)) / n, float(np.log1p(len(found)))]
+            len(_CAPITALS.findall(text)) / letters, sum(x[2] for _, x in notable) / n,
+            text.count("!") / n, sum(map(text.count, ".,;:?!\"'()-")) / n, sum(x[3] for _, x in notable) / n,
+            sum(x[4] for _, x in notable) / n, float(np.log1p(len(words)))]
 
 
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,11 +124,11 @@ class ToxicityModel:
         self.lexicon, self.trees, self.calibration, self.prior = lexicon, trees, calibration, prior
 
     def _vectors(self, docs: DataFrame, text_col: str) -> DataFrame:
-        lexicon = self.lexicon
+        known = _Words(self.lexicon)
 
         @F.pandas_udf("array<double>")
         def features(texts: pd.Series) -> pd.Series:
-            return pd.Series([_features(t, lexicon) for t in texts])
+            return pd.Series([_features(t, known) for t in texts])
 
         return docs.withColumn("_toxicity_features", array_to_vector(features(F.col(text_col))))
 

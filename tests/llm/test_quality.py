@@ -28,10 +28,11 @@ def test_counts_and_verdicts(spark):
     rows = [(i, prose(lang, rng.randint(80, 600)), lang) for i, lang in enumerate(["xx", "yy"] * 60)]
     odd = [None, "", "a b c", "x y z " * 40, "é　ü\x1c a\n\n a\n a\nb\n b|", "same line here\n" * 4 + prose("xx", 100)]
     wrong = [" ".join(w + "###" for w in prose("xx", 200).split()), prose("yy", 300)]
-    rows += [(1000 + i, t, None) for i, t in enumerate(odd)] + [(2000 + i, t, "xx") for i, t in enumerate(wrong)] + [rows[0], (None, rows[0][1], "xx")]
+    # Only a short row repeats: in so small a collection copies would make a text's words common.
+    rows += [(1000 + i, t, None) for i, t in enumerate(odd)] + [(2000 + i, t, "xx") for i, t in enumerate(wrong)] + [(1002, "a b c", None), (None, "a b c", "xx")]
     docs = spark.createDataFrame([(*r, True) for r in rows], "doc_id long, text string, lang string, kept boolean")
     got = judge_quality(docs).collect()
-    texts = dict((r[0], r[1]) for r in rows)
+    texts = {r[0]: r[1] for r in rows}
     assert len(got) == len(rows)
     for r in got:
         n, *rest = plain_counts(texts[r.doc_id])
@@ -39,5 +40,6 @@ def test_counts_and_verdicts(spark):
         assert r.base_failed == (n < 50 or 100 * rest[-1] > 50 * n)
         assert not (r.base_failed and r.kept)
     verdict = {r.doc_id: r.kept for r in got}
-    assert all(verdict[i] for i in range(120)) and not verdict[2000] and not verdict[2001]
+    assert [r for r in got if r.doc_id is not None and r.doc_id < 120 and not r.kept] == []
+    assert not verdict[2000] and not verdict[2001]
     assert judge_quality(docs.limit(0)).count() == 0
