@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Parts remembered by one Python worker: about 250 bytes each.
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 800_000
 _TOUCHING_SPACE = re.compile(r" \s|\s |\A | \Z")
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 #: Runs that every pattern of these tokenizers cuts apart, when a part holds nothing else.
