@@ -42,8 +42,13 @@ def _powers(n: int) -> list[np.ndarray]:
     return _POWERS
 
 
-def _selected(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the retained suffixes and a hash of the first ``length`` words of each."""
+def _selected(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the retained suffixes, a hash of the first ``length`` words of each, and its run.
+
+    Where a few words repeat over and over, many places in a row have the same
+    hash.  The first and the last stand for all; the first has the distance to
+    the last as its run, over which the text is the same for all that share it.
+    """
     up, down = _powers(len(words))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:len(words)], dtype=np.uint64)])
     keys = (sums[length:] - sums[:-length]) * down[:len(words) - length + 1]
@@ -51,9 +56,15 @@ def _selected(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     order ^= order >> np.uint64(32)
     at = np.lib.stride_tricks.sliding_window_view(order, WINDOW).argmin(axis=1)
     at = np.unique(at + np.arange(len(at)))
-    # In a run of one repeated word each place ties with the next: its first is enough.
-    at = at[(at == 0) | (keys[at] != keys[at - 1])]
-    return at, keys[at]
+    new = np.concatenate([[True], keys[at[1:]] != keys[at[:-1]]])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(at)) - 1
+    run = np.zeros(len(at), np.int32)
+    run[first] = at[last] - at[first]
+    kept = np.union1d(first, last)
+    # Ends of runs match each other, not starts.
+    ends = np.where(new[kept], np.uint64(0), np.uint64(_ODD))
+    return at[kept], keys[at[kept]] ^ ends, run[kept]
 
 
 def _suffixes(min_words: int):
@@ -61,12 +72,12 @@ def _suffixes(min_words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, docs, places, around = [], [], [], []
+            keys, docs, places, runs, around = [], [], [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
                 words = word_hashes(text, lower=False)
                 if len(words) < min_words:
                     continue
-                at, key = _selected(words, length)
+                at, key, run = _selected(words, length)
                 edge = np.random.default_rng(doc % 2**63).integers(0, 256, 2 * _AROUND, dtype=np.uint8)
                 byte = np.concatenate([edge[:_AROUND], (words >> np.uint64(56)).astype(np.uint8), edge[_AROUND:]])
                 step = np.arange(_AROUND)
@@ -75,14 +86,15 @@ def _suffixes(min_words: int):
                 keys.append(key.view(np.int64))
                 docs.append(np.full(len(at), doc, np.int64))
                 places.append(at.astype(np.int32))
+                runs.append(run)
                 around.append(np.concatenate([right, left], axis=1))
             n = sum(map(len, keys))
             data = np.concatenate(around).tobytes() if n else b""
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys) if n else [], pa.int64()), pa.array(np.concatenate(docs) if n else [], pa.int64()),
-                 pa.array(np.concatenate(places) if n else [], pa.int32()),
+                 pa.array(np.concatenate(places) if n else [], pa.int32()), pa.array(np.concatenate(runs) if n else [], pa.int32()),
                  pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * _AROUND), n, [None, pa.py_buffer(data)]).cast(pa.binary())],
-                ["key", "doc", "at", "around"])
+                ["key", "doc", "at", "run", "around"])
 
     return run
 
@@ -93,52 +105,53 @@ def _neighbours(min_words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chain = (TaskContext.get().partitionId() << 40) + 1
-        last = None  # key, doc, at, around, then left and right ends of its match with the row before
+        last = None  # key, doc, at, run, around, then left and right ends of its match with the row before
         for batch in batches:
             n = batch.num_rows
             if not n:
                 continue
-            key, doc, at = (batch.column(i).to_numpy() for i in range(3))
-            around = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(n, 2 * _AROUND)
+            key, doc, at, repeats = (batch.column(i).to_numpy() for i in range(4))
+            around = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(n, 2 * _AROUND)
             ends = np.full((1, 2), -1)
             if last is not None:
-                key, doc, at = (np.concatenate([[x], y]) for x, y in zip(last[:3], (key, doc, at), strict=True))
-                around, ends = np.concatenate([last[3][None], around]), last[4][None]
+                key, doc, at, repeats = (np.concatenate([[x], y]) for x, y in zip(last[:4], (key, doc, at, repeats), strict=True))
+                around, ends = np.concatenate([last[4][None], around]), last[5][None]
             same = around[1:] == around[:-1]
-            right = same[:, :_AROUND].cumprod(axis=1).sum(axis=1)
+            right = np.maximum(same[:, :_AROUND].cumprod(axis=1).sum(axis=1), np.minimum(repeats[1:], repeats[:-1]))
             left = same[:, _AROUND:].cumprod(axis=1).sum(axis=1)
             linked = (key[1:] == key[:-1]) & (left + right + length >= min_words)
             match = np.where(linked[:, None], np.stack([left, right], axis=1), -1)
             before = np.concatenate([ends, match])
             chains = chain + np.concatenate([[0], np.cumsum(~linked)])
             chain = int(chains[-1])
-            widest = np.maximum(before[:-1], match)
-            found = np.flatnonzero(widest[:, 0] >= 0)
-            last = (key[-1], doc[-1], at[-1], around[-1], before[-1])
-            yield _spans(chains[:-1][found], doc[found], at[found], widest[found], length)
-        if last is not None and last[4][0] >= 0:
-            yield _spans(np.array([chain]), np.array([last[1]]), np.array([last[2]]), last[4][None], length)
+            found = np.flatnonzero((before[:-1, 0] >= 0) | linked)
+            last = (key[-1], doc[-1], at[-1], repeats[-1], around[-1], before[-1])
+            yield _links(chains[:-1][found], doc[found], at[found], before[:-1][found])
+        if last is not None and last[5][0] >= 0:
+            yield _links(np.array([chain]), np.array([last[1]]), np.array([last[2]]), last[5][None])
 
     return run
 
 
-def _spans(chain, doc, at, ends, length) -> pa.RecordBatch:
+def _links(chain, doc, at, ends) -> pa.RecordBatch:
+    first = ends[:, 0] < 0
     return pa.RecordBatch.from_arrays(
-        [pa.array(chain, pa.int64()), pa.array(doc, pa.int64()), pa.array(np.maximum(at - ends[:, 0], 0), pa.int64()),
-         pa.array(at + length + ends[:, 1], pa.int64())], ["chain", "doc", "first_word", "past_word"])
+        [pa.array(chain, pa.int64()), pa.array(doc, pa.int64()), pa.array(at, pa.int64()),
+         pa.array(ends[:, 0], pa.int64(), mask=first), pa.array(ends[:, 1], pa.int64(), mask=first)],
+        ["chain", "doc", "at", "left", "right"])
 
 
 def _merge(spans: list[dict]) -> list[tuple[int, int, bool]]:
-    """Disjoint spans of a document: those to keep, and what else repeats."""
+    """Disjoint spans of a document: copies of earlier text, and what else of it repeats."""
     out: list[tuple[int, int, bool]] = []
-    for kept in (True, False):
-        free = []
+    for kept in (False, True):
+        free: list[list[int]] = []
         for a, b in sorted((s["first_word"], s["past_word"]) for s in spans if s["kept"] == kept):
             if free and a <= free[-1][1]:
                 free[-1][1] = max(free[-1][1], b)
             else:
                 free.append([a, b])
-        if not kept:
+        if kept:
             for x, y, _ in list(out):
                 free = [p for a, b in free for p in ([a, min(b, x)], [max(a, y), b]) if p[0] < p[1]]
         out += [(a, b, kept) for a, b in free]
@@ -149,26 +162,30 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     """Spans of words, at least ``min_words`` long, that occur more than once.
 
     Returns ``doc_id``, ``first_word``, ``past_word`` (words counted from 0) and
-    ``kept``: true for the occurrence with the smallest document id and place,
-    false for its copies.  A copy's span can be shorter than ``min_words``
-    where it borders on a kept one.
+    ``kept``: false for what also stands in an earlier place, by document id and
+    word, and true for the earliest.  A kept span can be shorter than
+    ``min_words`` where it borders on a copy.
 
     One byte stands for each word around a match, so one end in some hundred
     lies a word too far.  A passage of ``min_words + 14`` words or more is always found.  A shorter
     one can be missed if a third text that shares only part of it stands
-    between its copies.  Texts without so many words, null texts and rows with
+    between its copies.  Where a few words repeat over and over, a span covers what
+    the shortest such run has.  Texts without so many words, null texts and rows with
     a null id have no spans.  Rows that repeat an id are one document.
     """
     if min_words < 2 * WINDOW:
         raise ValueError(f"min_words must be at least {2 * WINDOW}")
     rows = (docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
             .where("doc IS NOT NULL AND text IS NOT NULL"))
-    suffixes = rows.mapInArrow(_suffixes(min_words), "key long, doc long, at int, around binary")
-    matches = (suffixes.repartition("key").sortWithinPartitions("key", "around", "doc", "at")
-               .mapInArrow(_neighbours(min_words), "chain long, doc long, first_word long, past_word long")).checkpoint()
-    first = matches.groupBy("chain").agg(F.min(F.struct("doc", "first_word")).alias("first"))
-    spans = (matches.join(first, "chain")
-             .withColumn("kept", (F.col("doc") == F.col("first.doc")) & (F.col("first_word") == F.col("first.first_word")))
+    suffixes = rows.mapInArrow(_suffixes(min_words), "key long, doc long, at int, run int, around binary")
+    matches = (suffixes.repartition("key").sortWithinPartitions("key", "around", "run", "doc", "at")
+               .mapInArrow(_neighbours(min_words), "chain long, doc long, at long, left long, right long")).checkpoint()
+    # What all of a chain share is in its first text too, so cutting it from the others loses nothing.
+    shared = matches.groupBy("chain").agg(F.min(F.struct("doc", "at")).alias("first"), F.min("left").alias("left"), F.min("right").alias("right"))
+    spans = (matches.select("chain", "doc", "at").join(shared, "chain")
+             .select("doc", F.greatest(F.col("at") - F.col("left"), F.lit(0)).alias("first_word"),
+                     (F.col("at") + F.lit(min_words - WINDOW + 1) + F.col("right")).alias("past_word"),
+                     ((F.col("doc") == F.col("first.doc")) & (F.col("at") == F.col("first.at"))).alias("kept"))
              .groupBy("doc").agg(F.collect_set(F.struct("first_word", "past_word", "kept")).alias("spans")))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,3 +53,13 @@ def test_spans_and_cuts(spark):
         assert whole.count(" ".join(passage[2:-2])) == 1 + (" ".join(passage[2:-2]) in rows[3][1])
     assert 64 not in texts and texts[63] == rows[63][1] and texts[60] is None and texts[61] == ""
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_runs_of_few_words(spark):
+    # Invented texts: two words over and over, in runs of different lengths.
+    run = lambda n: "left right " * n
+    docs = spark.createDataFrame([(1, "a b c " + run(200) + "d"), (2, run(300) + "e f"), (3, "g " + run(20))], "doc_id long, text string")
+    got = defaultdict(set)
+    for r in repeated_passages(docs).collect():
+        got[r.doc_id].update(range(r.first_word, r.past_word))
+    assert len(got[1]) >= 380 and len(got[2]) >= 380 and 3 not in got
