@@ -11,6 +11,7 @@ from lakebatch.llm.mixing import mix_sources
 from lakebatch.llm.near_duplicates import near_duplicates
 from lakebatch.llm.quality import judge_quality
 from lakebatch.llm.repeated_passages import repeated_passages
+from lakebatch.llm.search import search
 from lakebatch.llm.sequence_packing import pack_documents
 from lakebatch.llm.shards import shard_documents
 from lakebatch.llm.token_files import read_token_files, write_token_files
@@ -28,6 +29,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"), width=3, threshold="0.85")
 
 
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches in all documents for the whole text of every hundredth one."""
+    docs = read_table(spark, tables_dir, "documents")
+    return search(docs, docs.where("doc_id % 100 = 0"), k=10)
+
+
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token id files and list what they hold."""
     folder = f"{scratch_lake(spark, 'token-ids').root}/ids"
