@@ -2,8 +2,8 @@
 
 Both algorithms keep their state as a DataFrame with one row per node and
 iterate joins and aggregations; nothing is collected to the driver except one
-convergence number per round.  Lineage is cut with reliable ``checkpoint()``
-(written to the session's checkpoint directory), so a lost executor only
+convergence number per round.  Lineage is cut by tables
+(written under the session's checkpoint directory), so a lost executor only
 recomputes the current round.
 """
 
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakebatch.sources import stored
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its connected component.
@@ -24,7 +26,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     a fixpoint, where every component carries its minimum id.  Returns
     ``(id, component)``.
 
-    Each checkpointed round keeps the previous label beside the new one, so
+    Each stored round keeps the previous label beside the new one, so
     convergence is one scan of that table.  A node with very many neighbours
     is a minimum per key, which partial aggregation absorbs before the shuffle.
     """
@@ -33,7 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
            .where(F.col("a") != F.col("b"))).checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    labels = stored(nodes.select("id", F.col("id").alias("label")).distinct(), "labels")
     moved = True
     while moved:
         via_edges = (und.join(labels.select("id", "label"), und.a == labels.id)
@@ -42,9 +44,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                 .select("id", F.col("label").alias("old"),
                         F.least("label", F.coalesce("nb", "label")).alias("label")))
         hop = step.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))
-        labels = (step.join(hop, step.label == hop._l, "left")
-                  .select("id", "old", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-                  ).checkpoint()
+        labels = stored(step.join(hop, step.label == hop._l, "left")
+                        .select("id", "old", F.least("label", F.coalesce("_ll", "label")).alias("label")), "labels")
         moved = not labels.where(F.col("label") != F.col("old")).isEmpty()
     return labels.select("id", F.col("label").alias("component"))
 

@@ -9,7 +9,7 @@ from lakebatch.sources.files import (
     write_csv_report,
     write_parquet,
 )
-from lakebatch.sources.lake import Lake, scratch_lake
+from lakebatch.sources.lake import Lake, scratch_lake, stored
 
 __all__ = [
     "Lake",
@@ -18,6 +18,7 @@ __all__ = [
     "read_table",
     "read_text_lines",
     "scratch_lake",
+    "stored",
     "write_csv_lines",
     "write_csv_report",
     "write_parquet",

@@ -178,3 +178,15 @@ def scratch_lake(spark: SparkSession, name: str) -> Lake:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return Lake(f"{root.rstrip('/')}/lakebatch/{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str = "stored") -> DataFrame:
+    """``df`` written once under the session's checkpoint folder and read back.
+
+    For loops: ``checkpoint()`` hands on all that the optimizer has inferred about
+    the rows, which doubles from round to round until planning fills the Spark
+    driver's memory.  A table read back starts afresh.
+    """
+    path = f"{scratch_lake(df.sparkSession, name).root}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
