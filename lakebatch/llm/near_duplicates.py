@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lakebatch.llm.shingles import shingle_set, text_bytes
 from lakebatch.operators.graph import connected_components
+from lakebatch.sources import stored
 
 #: Minimum hashes in each bundle.
 BUNDLE = 3
@@ -33,6 +34,8 @@ BUNDLE = 3
 MISS = 5e-4
 #: Shingles hashed at once, which bounds the memory that a very long text takes.
 _BLOCK = 8192
+#: Counters that tell common shingles from rare ones; fewer only make the search slower.
+_COUNTERS = 262_139
 
 
 def bundles_needed(threshold: float) -> int:
@@ -111,10 +114,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: str = "0.8",
 
     Documents with equal sets are first folded into one representative.  In
     each bucket of a table the smallest representative is compared with all
-    others; only members that are still in different groups are compared
-    further, against ever more of the others, until each bucket is one group or
-    all its pairs are settled.  A large family of copies thus takes few
-    comparisons for each member, and no bucket is cut short.
+    others, which settles families of close copies.  Members that are still in
+    different groups are compared where they share a rare shingle, so that a
+    large family of half-similar texts doesn't meet pair by pair.  No bucket is
+    cut short.
     """
     share = Fraction(threshold)
     m = bundles_needed(float(share))
@@ -145,24 +148,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: str = "0.8",
     similar = (F.least("n_shingles", "hub.n_shingles") * share.denominator
                >= F.greatest("n_shingles", "hub.n_shingles") * share.numerator)
     pairs = open_.where(similar).select(F.col("hub.id").alias("src"), F.col("id").alias("dst")).distinct()
-    links, compared = same.checkpoint(), 64
+    links = stored(same.union(_linked(pairs, texts, width, share)), "links")
+    groups = _groups(links)
+    # What the comparison with the smallest left apart is compared by shared rare shingles.
+    apart = _unsettled(open_.select("key", "id"), groups).select("id").distinct()
+    open_ = _by_rare_shingles(texts.join(apart, "id").select("id", "text"), width, share).checkpoint()
+    possible = (F.least("reach", "hub.reach") * (share.denominator + share.numerator)
+                >= (F.col("n_shingles") + F.col("hub.n_shingles")) * share.numerator)
+    compared = 1
     while True:
-        links = links.union(_linked(pairs, texts, width, share)).checkpoint()
-        nodes = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
-        groups = connected_components(nodes, links)
-        # Members that were compared with all others of their bucket have left it.
-        left = (open_.select("key", "id", "n_shingles").join(groups, "id", "left")
-                .withColumn("component", F.coalesce("component", "id")))
-        unsettled = left.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-        left = (left.join(unsettled.select("key"), "key")
-                .withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("id")))).checkpoint()
+        # Texts with the fewest rare shingles, which link with most others, come first.
+        left = stored(_unsettled(open_, groups).withColumn(
+            "rank", F.row_number().over(Window.partitionBy("key").orderBy("rare", "id"))), "candidates")
         if left.isEmpty():
             break
-        next_hubs = left.where(F.col("rank") <= compared).select(
-            "key", F.col("component").alias("other"), F.struct("id", "n_shingles").alias("hub"))
-        pairs = (left.join(next_hubs, "key").where("id > hub.id AND component != other").where(similar)
+        hubs = left.where(F.col("rank") <= compared).select(
+            "key", F.struct("id", "n_shingles", "reach", "rank", "component").alias("hub"))
+        pairs = (left.join(hubs, "key").where("rank > hub.rank AND component != hub.component").where(possible)
                  .select(F.col("hub.id").alias("src"), F.col("id").alias("dst")).distinct())
-        open_ = left.where(F.col("rank") > compared)
+        links = stored(links.union(_linked(pairs, texts, width, share)), "links")
+        groups = _groups(links)
+        # Members that were compared with all others of their key have left it.
+        open_ = left.where(F.col("rank") > compared).drop("rank", "component")
         compared *= 16
     return (signed.join(groups, "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
@@ -170,6 +177,65 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: str = "0.8",
                     F.coalesce(F.coalesce("component", "id") == F.col("id"), F.lit(True)).alias("kept")))
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    nodes = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
+    return connected_components(nodes, links)
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` of keys that hold documents of several groups, with their ``component``."""
+    now = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = now.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
+    return now.join(several.select("key"), "key")
+
+
+def _by_rare_shingles(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
+    """Each document under its rarest shingles, so many that similar documents meet under one.
+
+    Sets with the given share in common can't differ in all of their
+    ``n - ceil(share * n) + 1`` first shingles, in whatever order all sets are
+    read.  Reading rare ones first keeps the groups small.  ``rare`` counts the
+    shingles before this one.  If it is the first that two sets share, they share
+    no more than ``reach``, the shingles from here on.  How rare a shingle is
+    comes from counters of a fixed number, which may be shared by several.
+    """
+    counted = (texts.select("text").mapInArrow(_count_shingles(width), "slot int, n long")
+               .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(_COUNTERS, np.int64)
+    counts[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
+                shingles = shingle_set(text, width)
+                n = len(shingles)
+                first = n - math.ceil(share * n) + 1
+                rarest = shingles[np.argsort(counts[_slots(shingles)], kind="stable")[:first]]
+                rare = np.arange(len(rarest))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rarest.view(np.int64)), pa.array(np.full(len(rarest), doc, np.int64)),
+                     pa.array(np.full(len(rarest), n)), pa.array(rare), pa.array(n - rare)],
+                    ["key", "id", "n_shingles", "rare", "reach"])
+
+    return texts.mapInArrow(run, "key long, id long, n_shingles long, rare long, reach long")
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(_COUNTERS)).astype(np.int64)
+
+
+def _count_shingles(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            for text in text_bytes(batch.column(0)):
+                np.add.at(counts, _slots(shingle_set(text, width)), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["slot", "n"])
+
+    return run
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     left = texts.select(F.col("id").alias("src"), F.col("text").alias("x"))
     right = texts.select(F.col("id").alias("dst"), F.col("text").alias("y"))

@@ -70,3 +70,18 @@ def test_odd_rows_and_clashing_columns(spark):
     assert left.columns == docs.columns
     assert sorted(r.component for r in left.collect()) == [1, 2, 4, 5]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_large_family_of_half_similar_texts(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(250):
+        copy = list(base)
+        for _ in range(rng.randint(0, 12)):
+            copy[rng.randrange(len(copy))] = rng.choice(["the", "of", f"x{rng.randrange(500)}"])
+        rows.append((i, " ".join(copy)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, "0.85").collect()
+    want = brute(rows, 3, Fraction("0.85"))
+    assert len({group for _, group in want.values()}) > 50
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
