@@ -183,9 +183,8 @@ def scratch_lake(spark: SparkSession, name: str) -> Lake:
 def stored(df: DataFrame, name: str = "stored") -> DataFrame:
     """``df`` written once under the session's checkpoint folder and read back.
 
-    For loops: ``checkpoint()`` hands on all that the optimizer has inferred about
-    the rows, which doubles from round to round until planning fills the Spark
-    driver's memory.  A table read back starts afresh.
+    For the state of loops: the next round reads a plain table and carries over
+    nothing of the plan that made it.  The files stay until the folder is cleaned.
     """
     path = f"{scratch_lake(df.sparkSession, name).root}/rows"
     df.write.parquet(path)
