@@ -21,7 +21,8 @@ KNOWN_PARTS = 800_000
 _TOUCHING_SPACE = re.compile(r" \s|\s |\A | \Z")
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 #: Runs that every pattern of these tokenizers cuts apart, when a part holds nothing else.
-_RUNS = re.compile(rf" ?[{_LETTERS}]+| ?[!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{{|}}~]+|\n")
+#: Newlines that touch are not among them: a tokenizer may join them.
+_RUNS = re.compile(rf" ?[{_LETTERS}]+| ?[!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{{|}}~]+|(?<!\n)\n(?!\n)")
 _LOADED: dict[str, TextEncoder] = {}
 
 

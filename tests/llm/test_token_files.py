@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lakebatch.llm.token_files import pack_block, read_token_files, unpack_block, write_token_files
+from lakebatch.llm.tokens import TextEncoder
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -25,6 +26,14 @@ def test_random_blocks_round_trip():
         assert (unpack_block(pack_block(ids)) == ids).all()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_newlines_that_touch(name):
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    texts = ["end.\n\n\nNext one", "last line.\n\n", "\n\n", "a\nb\n", "one\n\ntwo\n\n\n\nthree, four\n\n\n"]
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+
+
 def test_files_give_back_all_ids_in_order(spark, scratch):
     texts = [None, "", " two  spaces ", "It's a café.\n\nYes, 1,000!", "long words and more " * 3000, "same", "same"]
     rows = [(None if i == 5 else 90 - 7 * i, t, "clash", 1) for i, t in enumerate(texts)] + [(90, None, "again", 2)]
