@@ -1,12 +1,10 @@
-"""Passages that repeat within a collection, by a sparse suffix array.
-
-A full suffix array sorts the text from every word on, so that repeats become
-neighbours.  The sparse one keeps only suffixes whose place the text itself
-selects: the minimum of a hash over ``WINDOW`` places.  Every passage of
-``min_words`` words holds a full window, so all its copies keep the same place.
-A retained suffix is stored as a hash of its first words and one byte for each
-word around them; that is enough to extend a match of two neighbours left and
-right to its ends, because a longer match has further places of its own.
+"""Passages that repeat within a collection, by hashes of all their windows.
+
+A passage repeats if a window of ``min_words`` words does.  To compare every
+window of a collection would take a row for each word, so the text itself
+selects places to look at first: the minimum of a hash over ``WINDOW`` places.
+Copies of a window select the same place, so only windows whose selected place
+has a hash that occurs twice can repeat, and these are compared as a whole.
 """
 
 from __future__ import annotations
@@ -16,16 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakebatch.llm.shingles import text_bytes, word_hashes
+from lakebatch.sources import stored
 
-#: Places among which one suffix is retained.
+#: Places among which one is selected.
 WINDOW = 15
-#: Words to extend a match by on either side.
-_AROUND = WINDOW - 1
+#: Words to work on at once, so that their arrays stay in the processor's cache.
+_AT_ONCE = 20_000
 
 _ODD = 0x9E3779B97F4A7C15
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -42,103 +40,96 @@ def _powers(n: int) -> list[np.ndarray]:
     return _POWERS
 
 
-def _selected(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the retained suffixes, a hash of the first ``length`` words of each, and its run.
+def _windows(texts: list[np.ndarray], min_words: int) -> tuple[np.ndarray, ...]:
+    """For the windows of all texts: text, place, hash, hash at the selected place, ``run`` and ``more``.
 
-    Where a few words repeat over and over, many places in a row have the same
-    hash.  The first and the last stand for all; the first has the distance to
-    the last as its run, over which the text is the same for all that share it.
+    Where fewer than ``WINDOW`` words repeat over and over, the same few windows
+    come again and again.  Only the first of each is returned; ``run`` counts
+    all windows of such a run and ``more`` those left out.
     """
+    sizes = np.array([len(t) for t in texts], np.int64)
+    words = np.concatenate([*texts, np.zeros(min_words, np.uint64)])
     up, down = _powers(len(words))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:len(words)], dtype=np.uint64)])
-    keys = (sums[length:] - sums[:-length]) * down[:len(words) - length + 1]
+    keys, hashes = ((sums[n:] - sums[:-n]) * down[:len(words) - n + 1] for n in (min_words - WINDOW + 1, min_words))
     order = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     order ^= order >> np.uint64(32)
-    at = np.lib.stride_tricks.sliding_window_view(order, WINDOW).argmin(axis=1)
-    at = np.unique(at + np.arange(len(at)))
-    new = np.concatenate([[True], keys[at[1:]] != keys[at[:-1]]])
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(at)) - 1
-    run = np.zeros(len(at), np.int32)
-    run[first] = at[last] - at[first]
-    kept = np.union1d(first, last)
-    # Ends of runs match each other, not starts.
-    ends = np.where(new[kept], np.uint64(0), np.uint64(_ODD))
-    return at[kept], keys[at[kept]] ^ ends, run[kept]
-
-
-def _suffixes(min_words: int):
-    length = min_words - WINDOW + 1
-
+    n = len(hashes)
+    least, chosen = order[:n].copy(), keys[:n].copy()
+    for i in range(1, WINDOW):
+        less = order[i:i + n] < least
+        np.copyto(least, order[i:i + n], where=less)
+        np.copyto(chosen, keys[i:i + n], where=less)
+    period = np.zeros(n, np.int64)
+    for i in range(WINDOW - 1, 0, -1):
+        again = keys[i:] == keys[:-i]
+        if again.any():
+            period[again[:n] & again[WINDOW - 1 - i:][:n]] = i
+    starts = np.cumsum(sizes) - sizes
+    text = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(text)) - starts[text]
+    used = place <= sizes[text] - min_words
+    text, place, period = text[used], place[used], np.where(used, period[:len(used)], 0)
+    run, more = np.zeros((2, len(used)), np.int64)
+    if period.any():
+        left_out = np.zeros(len(used), bool)
+        for a, b in np.flatnonzero(np.diff(np.concatenate([[0], period > 0, [0]]))).reshape(-1, 2):
+            run[a:b], more[a:b] = b - a, max(b - a - period[a], 0)
+            left_out[a + period[a]:b] = True
+        seen = ~left_out[used]
+        text, place, used = text[seen], place[seen], used & ~left_out
+    return text, place, hashes[:len(used)][used], chosen[:len(used)][used], run[used], more[used]
+
+
+def _read(batch: pa.RecordBatch, min_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The :func:`_windows` of some rows at a time, with ``doc`` for the text."""
+    docs, texts, first, n = batch.column(0).to_numpy(), [], 0, 0
+    for i, text in enumerate(text_bytes(batch.column(1)), 1):
+        texts.append(word_hashes(text, lower=False))
+        n += len(texts[-1])
+        if n >= _AT_ONCE or i == len(docs):
+            text, *found = _windows(texts, min_words)
+            yield docs[first:i][text], *found
+            texts, first, n = [], i, 0
+
+
+def _selected(min_words: int):
+    """Hash at each place that a text selects."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, docs, places, runs, around = [], [], [], [], []
-            for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
-                words = word_hashes(text, lower=False)
-                if len(words) < min_words:
-                    continue
-                at, key, run = _selected(words, length)
-                edge = np.random.default_rng(doc % 2**63).integers(0, 256, 2 * _AROUND, dtype=np.uint8)
-                byte = np.concatenate([edge[:_AROUND], (words >> np.uint64(56)).astype(np.uint8), edge[_AROUND:]])
-                step = np.arange(_AROUND)
-                right = byte[at[:, None] + _AROUND + length + step]
-                left = byte[at[:, None] + _AROUND - 1 - step]
-                keys.append(key.view(np.int64))
-                docs.append(np.full(len(at), doc, np.int64))
-                places.append(at.astype(np.int32))
-                runs.append(run)
-                around.append(np.concatenate([right, left], axis=1))
-            n = sum(map(len, keys))
-            data = np.concatenate(around).tobytes() if n else b""
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys) if n else [], pa.int64()), pa.array(np.concatenate(docs) if n else [], pa.int64()),
-                 pa.array(np.concatenate(places) if n else [], pa.int32()), pa.array(np.concatenate(runs) if n else [], pa.int32()),
-                 pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * _AROUND), n, [None, pa.py_buffer(data)]).cast(pa.binary())],
-                ["key", "doc", "at", "run", "around"])
+            for doc, place, _, key, _, _ in _read(batch, min_words):
+                new = (place == 0) | (key != np.roll(key, 1))
+                yield pa.RecordBatch.from_arrays([pa.array(key[new].view(np.int64)), pa.array(doc[new])], ["key", "doc"])
 
     return run
 
 
-def _neighbours(min_words: int):
-    """Matches of at least ``min_words`` words between neighbours; a chain of them has one number."""
-    length = min_words - WINDOW + 1
-
+def _candidates(min_words: int):
+    """Windows whose selected place has one of the hashes ``keys``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain = (TaskContext.get().partitionId() << 40) + 1
-        last = None  # key, doc, at, run, around, then left and right ends of its match with the row before
         for batch in batches:
-            n = batch.num_rows
-            if not n:
-                continue
-            key, doc, at, repeats = (batch.column(i).to_numpy() for i in range(4))
-            around = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(n, 2 * _AROUND)
-            ends = np.full((1, 2), -1)
-            if last is not None:
-                key, doc, at, repeats = (np.concatenate([[x], y]) for x, y in zip(last[:4], (key, doc, at, repeats), strict=True))
-                around, ends = np.concatenate([last[4][None], around]), last[5][None]
-            same = around[1:] == around[:-1]
-            right = np.maximum(same[:, :_AROUND].cumprod(axis=1).sum(axis=1), np.minimum(repeats[1:], repeats[:-1]))
-            left = same[:, _AROUND:].cumprod(axis=1).sum(axis=1)
-            linked = (key[1:] == key[:-1]) & (left + right + length >= min_words)
-            match = np.where(linked[:, None], np.stack([left, right], axis=1), -1)
-            before = np.concatenate([ends, match])
-            chains = chain + np.concatenate([[0], np.cumsum(~linked)])
-            chain = int(chains[-1])
-            found = np.flatnonzero((before[:-1, 0] >= 0) | linked)
-            last = (key[-1], doc[-1], at[-1], repeats[-1], around[-1], before[-1])
-            yield _links(chains[:-1][found], doc[found], at[found], before[:-1][found])
-        if last is not None and last[5][0] >= 0:
-            yield _links(np.array([chain]), np.array([last[1]]), np.array([last[2]]), last[5][None])
+            keys = np.unique(batch.column(2).flatten().to_numpy())
+            for doc, place, window, key, runs, more in _read(batch, min_words):
+                key = key.view(np.int64)
+                found = keys[np.searchsorted(keys[:-1], key)] == key
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x[found]) for x in (window.view(np.int64), doc, place, runs, more)], ["window", "doc", "at", "run", "more"])
 
     return run
 
 
-def _links(chain, doc, at, ends) -> pa.RecordBatch:
-    first = ends[:, 0] < 0
-    return pa.RecordBatch.from_arrays(
-        [pa.array(chain, pa.int64()), pa.array(doc, pa.int64()), pa.array(at, pa.int64()),
-         pa.array(ends[:, 0], pa.int64(), mask=first), pa.array(ends[:, 1], pa.int64(), mask=first)],
-        ["chain", "doc", "at", "left", "right"])
+def _joined(spans: pa.ListArray) -> list[list[dict]]:
+    """The spans of each row, those that overlap or touch as one."""
+    row = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())
+    first, past, kept = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in spans.flatten().flatten())
+    base = (2 * row + kept) << 32
+    order = np.argsort(base + first)
+    start, end = (base + first)[order], np.maximum.accumulate((base + past)[order])
+    new = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]])) if len(start) else order
+    out: list[list[dict]] = [[] for _ in range(len(spans))]
+    for a, b in zip(start[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist() if len(new) else [], strict=True):
+        out[a >> 33].append({"first_word": a & 0xFFFFFFFF, "past_word": b & 0xFFFFFFFF, "kept": bool(a >> 32 & 1)})
+    return out
 
 
 def _merge(spans: list[dict]) -> list[tuple[int, int, bool]]:
@@ -166,31 +157,31 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     word, and true for the earliest.  A kept span can be shorter than
     ``min_words`` where it borders on a copy.
 
-    One byte stands for each word around a match, so one end in some hundred
-    lies a word too far.  A passage of ``min_words + 14`` words or more is always found.  A shorter
-    one can be missed if a third text that shares only part of it stands
-    between its copies.  Where a few words repeat over and over, a span covers what
-    the shortest such run has.  Texts without so many words, null texts and rows with
-    a null id have no spans.  Rows that repeat an id are one document.
+    Where fewer than ``WINDOW`` words repeat over and over, the longest such run
+    goes before the earliest, and a run is no repeat of itself.  Texts without so
+    many words, null texts and rows with a null id have no spans.  Rows that
+    repeat an id are one document.
     """
     if min_words < 2 * WINDOW:
         raise ValueError(f"min_words must be at least {2 * WINDOW}")
     rows = (docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
             .where("doc IS NOT NULL AND text IS NOT NULL"))
-    suffixes = rows.mapInArrow(_suffixes(min_words), "key long, doc long, at int, run int, around binary")
-    matches = (suffixes.repartition("key").sortWithinPartitions("key", "around", "run", "doc", "at")
-               .mapInArrow(_neighbours(min_words), "chain long, doc long, at long, left long, right long")).checkpoint()
-    # What all of a chain share is in its first text too, so cutting it from the others loses nothing.
-    shared = matches.groupBy("chain").agg(F.min(F.struct("doc", "at")).alias("first"), F.min("left").alias("left"), F.min("right").alias("right"))
-    spans = (matches.select("chain", "doc", "at").join(shared, "chain")
-             .select("doc", F.greatest(F.col("at") - F.col("left"), F.lit(0)).alias("first_word"),
-                     (F.col("at") + F.lit(min_words - WINDOW + 1) + F.col("right")).alias("past_word"),
-                     ((F.col("doc") == F.col("first.doc")) & (F.col("at") == F.col("first.at"))).alias("kept"))
-             .groupBy("doc").agg(F.collect_set(F.struct("first_word", "past_word", "kept")).alias("spans")))
+    selected = stored(rows.mapInArrow(_selected(min_words), "key long, doc long"), "selected")
+    shared = selected.groupBy("key").count().where("count > 1").select("key")
+    keys = selected.join(shared, "key").groupBy("doc").agg(F.collect_set("key").alias("keys"))
+    windows = (stored(rows.join(keys, "doc").select("doc", "text", "keys")
+                      .mapInArrow(_candidates(min_words), "window long, doc long, at long, run long, more long"), "windows")
+               .select("window", "more", F.struct((-F.col("run")).alias("run"), "doc", "at").alias("place")))
+    first = windows.groupBy("window").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    spans = (windows.join(first, "window")
+             .select("place.doc", F.col("place.at").alias("first_word"),
+                     (F.col("place.at") + F.lit(min_words) + F.col("more")).alias("past_word"),
+                     (F.col("place") == F.col("first")).alias("kept"))
+             .groupBy("doc").agg(F.collect_list(F.struct("first_word", "past_word", "kept")).alias("spans")))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, *span) for doc, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True) for span in _merge(spans)]
+            rows = [(doc, *span) for doc, spans in zip(batch.column(0).to_pylist(), _joined(batch.column(1)), strict=True) for span in _merge(spans)]
             columns = list(zip(*rows, strict=True)) or [()] * 4
             types = (pa.int64(), pa.int64(), pa.int64(), pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],

@@ -41,10 +41,7 @@ def test_spans_and_cuts(spark):
         if r.kept:
             kept[r.doc_id].update(range(r.first_word, r.past_word))
     got.pop(62, None)
-    assert got.keys() == want.keys()
-    # One byte stands for each word around a match: one in 256 comparisons takes an end a word too far.
-    assert all(want[i] <= got[i] for i in want)
-    assert sum(len(got[i] - want[i]) for i in want) <= 0.005 * sum(map(len, want.values()))
+    assert got == want
     left = cut_repeated_passages(docs)
     assert left.columns == docs.columns
     texts = {r.doc_id: r.text for r in left.collect()}
@@ -63,3 +60,12 @@ def test_runs_of_few_words(spark):
     for r in repeated_passages(docs).collect():
         got[r.doc_id].update(range(r.first_word, r.past_word))
     assert len(got[1]) >= 380 and len(got[2]) >= 380 and 3 not in got
+
+
+def test_a_short_run_leaves_no_long_copy(spark):
+    # Invented texts: a long run of few words twice, and a short one that comes first.
+    run = lambda n: "left right " * n
+    docs = spark.createDataFrame([(1, "g " + run(30) + "h"), (2, "a b c " + run(300) + "d"), (3, run(300) + "e f"), (4, "one " * 90)],
+                                 "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in cut_repeated_passages(docs).collect()}
+    assert left == {1: ["g", "h"], 2: ["a", "b", "c", *run(300).split(), "d"], 3: ["e", "f"], 4: ["one"] * 90}
