@@ -69,3 +69,18 @@ def test_a_short_run_leaves_no_long_copy(spark):
                                  "doc_id long, text string")
     left = {r.doc_id: r.text.split() for r in cut_repeated_passages(docs).collect()}
     assert left == {1: ["g", "h"], 2: ["a", "b", "c", *run(300).split(), "d"], 3: ["e", "f"], 4: ["one"] * 90}
+
+
+def test_passages_among_texts_that_share_a_part(spark):
+    # Invented texts: one template, of which each text has another part, and exact copies among them.
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**7)}" for _ in range(n)]
+    template, rows = words(64), []
+    for i in range(600):
+        a = rng.randrange(0, 28)
+        rows.append((i, " ".join(words(20) + template[a:a + rng.randint(36, 52)] + words(20))))
+    want = repeated_words(rows, 50)
+    got = defaultdict(set)
+    for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got[r.doc_id].update(range(r.first_word, r.past_word))
+    assert want and got == want
