@@ -32,6 +32,11 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(_rest(url), r"^[^/?#]*([^?#]*)", 1)
 
 
+def query_of(url: Column) -> Column:
+    """From the first ``?`` after the path up to ``#`` or the end; else empty."""
+    return F.regexp_extract(_rest(url), r"^[^?#]*(\?[^#]*)", 1)
+
+
 def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """``host``, ``path``, ``rule`` and ``verdict`` of each distinct url that a rule fits."""
     labels = F.split("host", r"\.", -1)
@@ -55,20 +60,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame, id_col: str
     ``verdict``.
 
     Among rules of equal length, and among aliases, ``allow`` goes before
-    ``block``.  A url without rule or decided alias is allowed.  Urls are the
-    same if host and path are.  A null url, or one without ``://``, has an empty
+    ``block``.  A url without rule or decided alias is allowed.  Aliases are the
+    same url if host, path and query are: one path can redirect to unrelated
+    pages, by its query.  A null url, or one without ``://``, has an empty
     host and path, fits no rule and has no aliases.
     """
-    parsed = pages.select(F.col(id_col).alias("page_id"), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-    ends = links.select(*(F.struct(host_of(F.col(c)).alias("host"), path_of(F.col(c)).alias("path")).alias(c) for c in ("src", "dst"))
-                        ).where("src.host != '' AND dst.host != ''").checkpoint()
+    parts = lambda url: (host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), query_of(F.col(url)).alias("query"))
+    name = F.concat("host", "path", "query")
+    parsed = pages.select(F.col(id_col).alias("page_id"), *parts(url_col))
+    ends = links.select(*(F.struct(*parts(c)).alias(c) for c in ("src", "dst"))).where("src.host != '' AND dst.host != ''").checkpoint()
     linked = ends.select("src.*").union(ends.select("dst.*")).distinct()
-    best = _deciding_rules(parsed.select("host", "path").union(linked), rules).checkpoint()
-    name = lambda url: F.concat(f"{url}.host", f"{url}.path") if url else F.concat("host", "path")
-    aliases = connected_components(linked.select(name("").alias("id")), ends.select(name("src").alias("src"), name("dst").alias("dst")))
-    decided = (aliases.join(best.select(name("").alias("id"), "verdict"), "id").groupBy("component")
+    best = _deciding_rules(parsed.select("host", "path").union(linked.select("host", "path")), rules).checkpoint()
+    edges = ends.select(*(F.concat(f"{c}.host", f"{c}.path", f"{c}.query").alias(c) for c in ("src", "dst")))
+    aliases = connected_components(linked.select(name.alias("id")), edges)
+    decided = (aliases.join(linked.join(best, ["host", "path"]).select(name.alias("id"), "verdict"), "id").groupBy("component")
                .agg(F.min("verdict").alias("_shared")))  # "allow" sorts first
     inherited = aliases.join(decided, "component").select(F.col("id").alias("_url"), "_shared")
     return (parsed.join(best, ["host", "path"], "left")
-            .join(inherited, name("") == F.col("_url"), "left")
+            .join(inherited, name == F.col("_url"), "left")
             .select("page_id", "host", "path", "rule", F.coalesce("verdict", "_shared", F.lit("allow")).alias("verdict")))
