@@ -3,7 +3,7 @@
 Raw weather files write numbers as text, with junk such as ``T`` (trace) or
 empty fields.  ``lenient_*`` read a number when the text is one and give NULL
 otherwise, under ANSI mode as well (``try_cast``).  Columns that already hold
-numbers go through the same path and give the same result.
+numbers are used as they are.
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ DECIMAL_SHAPE = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 def lenient_double(c: Column | str) -> Column:
     """Plain decimal text or a number to a finite double; junk, NaN and infinities give NULL."""
-    text = as_column(c).cast("string")
-    d = F.when(text.rlike(DECIMAL_SHAPE), text.try_cast("double"))
+    c = as_column(c)
+    text = c.cast("string")
+    # The type is known when the plan is made, so only one of the branches is left in it.
+    d = (F.when(F.typeof(c).isin("double", "float", "int", "bigint"), c.try_cast("double"))
+         .when(text.rlike(DECIMAL_SHAPE), text.try_cast("double")))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 

@@ -178,17 +178,18 @@ def bike_usage(df: DataFrame) -> DataFrame:
 def bike_relocations(df: DataFrame) -> DataFrame:
     """Trips that start away from where the same bike's previous trip ended.
 
-    Distinct trips are ordered per bike by start time, stop time, start and
-    end station (NULLs last).  Consecutive trips on the same start day are
+    Rows that agree in bike, times and stations are one trip, however often and
+    whenever it landed.  Trips are ordered per bike by start time, stop time,
+    start and end station (NULLs last).  Consecutive trips on the same start day are
     compared with a window partitioned by ``(bikeid, day)``; the first trip of
     each day is compared with the last trip of the bike's previous active day
     through a second window over one summary row per bike and day.  No task
     ever holds more than one bike-day of trips.
     """
-    trips = (df.distinct().select("bikeid", "start_station_id", "end_station_id",
+    trips = (df.select("bikeid", "start_station_id", "end_station_id",
                        parse_local_timestamp("starttime").alias("s"),
                        parse_local_timestamp("stoptime").alias("e"))
-             .where(F.col("s").isNotNull())
+             .where(F.col("s").isNotNull()).distinct()
              .withColumn("day", F.to_date("s")))
     order = [F.col("s").asc_nulls_last(), F.col("e").asc_nulls_last(),
              F.col("start_station_id").asc_nulls_last(), F.col("end_station_id").asc_nulls_last()]
@@ -405,9 +406,8 @@ SELECT bikeid, COUNT(*)::BIGINT AS trips,
 FROM bike_trips GROUP BY 1"""
 
 BIKE_RELOCATIONS_SQL = f"""
-WITH d AS (SELECT DISTINCT * FROM bike_trips),
-     t AS (SELECT bikeid, start_station_id, end_station_id, {_START} AS s, {_STOP} AS e FROM d
-           WHERE {_START} IS NOT NULL),
+WITH t AS (SELECT DISTINCT bikeid, start_station_id, end_station_id, {_START} AS s, {_STOP} AS e
+           FROM bike_trips WHERE {_START} IS NOT NULL),
      l AS (SELECT bikeid, start_station_id AS to_station, s AS picked_at,
                   lag(end_station_id) OVER w AS from_station, lag(e) OVER w AS left_at,
                   row_number() OVER w AS rn

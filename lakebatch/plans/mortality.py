@@ -6,7 +6,7 @@ rows; the only windows run over at most one row per country.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakebatch.operators.tables import filter_equals, sum_by, top_k_per_group
@@ -26,15 +26,19 @@ def yearly_totals_all_years(df: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("rows")))
 
 
+def _countable(df: DataFrame) -> DataFrame:
+    """Distinct rows that have a year, a count and a population."""
+    return (df.distinct()
+            .where(F.col("year").isNotNull() & F.col("suicides_no").isNotNull()
+                   & F.col("population").isNotNull()))
+
+
 def rates_per_100k(df: DataFrame) -> DataFrame:
     """Deaths, population and rate per 100,000 per country and year.
 
     Exact repeats count once; rows need a year, a count and a population.
     """
-    rows = (df.distinct()
-            .where(F.col("year").isNotNull() & F.col("suicides_no").isNotNull()
-                   & F.col("population").isNotNull()))
-    agg = (rows.groupBy("country", "year")
+    agg = (_countable(df).groupBy("country", "year")
            .agg(F.sum("suicides_no").cast("bigint").alias("deaths"),
                 F.sum("population").cast("bigint").alias("population")))
     rate = F.when(F.col("population") != F.lit(0),
@@ -42,14 +46,33 @@ def rates_per_100k(df: DataFrame) -> DataFrame:
     return agg.withColumn("rate", rate)
 
 
+def age_standardised_rates(df: DataFrame) -> DataFrame:
+    """Rate per 100,000 by country and year, freed from differences in age structure.
+
+    Each age band's rate is weighted by the band's share of the whole population
+    in the table, so a country with many old people is compared as if it had the
+    common make-up.  Country-years that lack a band, or its population, have no
+    comparable rate and are left out.
+    """
+    bands = (_countable(df).groupBy("country", "year", "age")
+             .agg(F.sum("suicides_no").alias("deaths"), F.sum("population").alias("population")))
+    every = Window.partitionBy()
+    weights = (bands.groupBy("age").agg(F.sum("population").alias("_people"))
+               .select("age", (F.col("_people") / F.sum("_people").over(every)).alias("weight"),
+                       F.count(F.lit(1)).over(every).alias("bands")))
+    share = F.col("weight") * F.col("deaths") * F.lit(100000.0) / F.col("population")
+    return (bands.where(F.col("population") > 0).join(weights, "age").groupBy("country", "year")
+            .agg(F.sum(share).alias("rate"), F.count(F.lit(1)).alias("_has"), F.max("bands").alias("_all"))
+            .where(F.col("_has") == F.col("_all")).select("country", "year", "rate"))
+
+
 def rate_change_by_country(df: DataFrame) -> DataFrame:
     """Change of each country's rate against the year before (no row after a gap)."""
-    rates = rates_per_100k(df).where(F.col("rate").isNotNull()).select("country", "year", "rate")
-    prev = rates.select("country", (F.col("year") + F.lit(1)).alias("year"),
-                        F.col("rate").alias("prev_rate"))
-    return (rates.join(prev, ["country", "year"])
-            .select("country", "year", "prev_rate", "rate",
-                    (F.col("rate") - F.col("prev_rate")).alias("change")))
+    last = F.lag(F.struct("year", "rate")).over(Window.partitionBy("country").orderBy("year"))
+    return (rates_per_100k(df).where(F.col("rate").isNotNull()).withColumn("_last", last)
+            .where(F.col("_last.year") == F.col("year") - 1)
+            .select("country", "year", F.col("_last.rate").alias("prev_rate"), "rate",
+                    (F.col("rate") - F.col("_last.rate")).alias("change")))
 
 
 def top_countries_by_rate(df: DataFrame, k: int = 10) -> DataFrame:
@@ -80,6 +103,7 @@ def sex_value_audit(df: DataFrame) -> DataFrame:
 yearly_totals_by_sex_job = table_job(yearly_totals_by_sex, "mortality_stats")
 yearly_totals_all_years_job = table_job(yearly_totals_all_years, "mortality_stats")
 rate_per_100k_by_country_year_job = table_job(rates_per_100k, "mortality_stats")
+age_standardised_rates_job = table_job(age_standardised_rates, "mortality_stats")
 rate_change_by_country_job = table_job(rate_change_by_country, "mortality_stats")
 top_countries_by_rate_job = table_job(top_countries_by_rate, "mortality_stats")
 totals_by_age_and_sex_job = table_job(totals_by_age_and_sex, "mortality_stats")
@@ -102,6 +126,17 @@ FROM (SELECT DISTINCT * FROM mortality_stats)
 WHERE year IS NOT NULL AND suicides_no IS NOT NULL AND population IS NOT NULL
 GROUP BY ALL"""
 
+AGE_STANDARDISED_RATES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM mortality_stats
+           WHERE year IS NOT NULL AND suicides_no IS NOT NULL AND population IS NOT NULL),
+     w AS (SELECT age, SUM(population) / (SELECT SUM(population) FROM r) AS weight FROM r GROUP BY 1),
+     c AS (SELECT DISTINCT country, year FROM r),
+     b AS (SELECT country, year, age, weight,
+                  (SELECT SUM(suicides_no) * 100000.0 / NULLIF(SUM(population), 0) FROM r
+                   WHERE r.country = c.country AND r.year = c.year AND r.age = w.age) AS rate
+           FROM c CROSS JOIN w)
+SELECT country, year, SUM(weight * rate) AS rate FROM b GROUP BY ALL HAVING COUNT(rate) = COUNT(*)"""
+
 RATE_CHANGE_BY_COUNTRY_SQL = f"""
 WITH r AS ({RATE_PER_100K_SQL})
 SELECT a.country, a.year, b.rate AS prev_rate, a.rate, a.rate - b.rate AS change

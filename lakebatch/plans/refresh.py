@@ -26,7 +26,7 @@ from lakebatch.plans.rides import enrich_rides
 from lakebatch.plans.transit import promote
 from lakebatch.plans.weather import enrich_weather
 from lakebatch.sources.files import CSV_OPTIONS, csv_columns, read_csv_text
-from lakebatch.sources.lake import DAY_COLUMN, Lake, validate_dataset
+from lakebatch.sources.lake import DAY_COLUMN, Lake, stored, validate_dataset
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -136,9 +136,10 @@ def backfill(spark: SparkSession, lake: Lake, dataset: str, landing_root: str, f
     """Rebuild the ingest and transform snapshots of every day in ``[first, last]``.
 
     ``landing_root`` holds one folder ``processing_date=<yyyyMMdd>`` of raw CSV
-    per landed day.  All days are ingested in one distributed job and
-    transformed in a second one, each replacing exactly the days that have
-    rows (dynamic partition overwrite).  A day of the range that has no rows
+    per landed day.  All days are read and transformed in one distributed job
+    each, before anything in the lake is replaced: a transform that fails leaves
+    both zones as they were.  Then exactly the days that have rows are replaced
+    (dynamic partition overwrite).  A day of the range that has no rows
     but still has a folder from an earlier run gets an empty snapshot, so no
     stale rows survive.  Days outside the range are never touched.  Returns
     the transform zone of the range.
@@ -148,22 +149,21 @@ def backfill(spark: SparkSession, lake: Lake, dataset: str, landing_root: str, f
     validate_dataset(dataset)
     fn = _transform_for(dataset, transform)
     in_range = (F.col(DAY_COLUMN) >= F.lit(first)) & (F.col(DAY_COLUMN) <= F.lit(last))
-    raw = _read_landed_days(spark, landing_root, in_range)
-    # Days that landed with rows; only the day column is read, so the scan is
-    # pruned to the file listing plus a row check per file.
+    raw = stored(_read_landed_days(spark, landing_root, in_range), "backfill-raw")
+    frames = {"ingest": raw, "transform": stored(fn(raw), "backfill-out")}
     present = {r[0] for r in raw.select(DAY_COLUMN).distinct().collect()}
     stale = set(snapshot_days(first, last)) - present
-
-    def clear_stale(zone: str, frame: DataFrame) -> None:
-        for day in sorted(stale & set(lake.existing_days(spark, zone, dataset))):
-            lake.replace_day(frame.limit(0), zone, dataset, day)
-
-    lake.replace_days(raw, "ingest", dataset)
-    clear_stale("ingest", raw)
-    landed = lake.read_dataset(spark, "ingest", dataset).where(in_range)
-    out = fn(landed)
-    lake.replace_days(out, "transform", dataset)
-    clear_stale("transform", out)
+    try:
+        for zone, frame in frames.items():
+            lake.replace_days(frame, zone, dataset)
+            for day in sorted(stale & set(lake.existing_days(spark, zone, dataset))):
+                lake.replace_day(frame.limit(0), zone, dataset, day)
+    except Exception:
+        # Some days may hold a new ingest beside an old transform.
+        for zone in frames:
+            for day in sorted(present & set(lake.existing_days(spark, zone, dataset))):
+                lake.empty_day(spark, zone, dataset, day)
+        raise
     return lake.read_dataset(spark, "transform", dataset).where(in_range)
 
 

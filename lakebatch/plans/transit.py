@@ -7,7 +7,7 @@ absorbs the busiest route before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakebatch.operators.tables import table_diff
@@ -69,6 +69,39 @@ def headsign_variants(df: DataFrame) -> DataFrame:
             .where(F.col("variants") >= F.lit(2)))
 
 
+#: The departure in a trip id, hundredths of a minute after midnight: ``..._055800_...`` is minute 558.
+DEPARTURE = r"^[^_]*_([0-9]{6})_"
+HOUR = 6000
+
+
+def route_headways(df: DataFrame) -> DataFrame:
+    """First and last departure of each route and the gaps between departures.
+
+    One row per service, route and direction.  Times and gaps are in minutes;
+    trips that leave together have a gap of 0, and a single trip has none.  Trips
+    whose id names no departure are left out.
+
+    The gaps of an hour are taken on their own and then joined up over the hours,
+    so a route that holds most trips is shared by many tasks.
+    """
+    route = ["service_id", "route_id", "direction_id"]
+    departure = F.regexp_extract("trip_id", DEPARTURE, 1)
+    departures = (df.select("trip_id", *route).distinct().where(departure != F.lit(""))
+                  .groupBy(*route, departure.cast("int").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("hour", F.floor(F.col("at") / HOUR)))
+    gap = F.col("at") - F.lag("at").over(Window.partitionBy(*route, "hour").orderBy("at"))
+    hours = (departures.withColumn("gap", gap).groupBy(*route, "hour")
+             .agg(F.sum("n").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"), F.max("gap").alias("gap")))
+    pause = F.col("first") - F.lag("last").over(Window.partitionBy(*route).orderBy("hour"))
+    whole = (hours.withColumn("pause", pause).groupBy(*route)
+             .agg(F.sum("n").alias("trips"), F.min("first").alias("first"), F.max("last").alias("last"),
+                  F.greatest(F.max("gap"), F.max("pause"), F.lit(0)).alias("longest")))
+    several = F.col("trips") > 1
+    return whole.select(*route, "trips", (F.col("first") / 100).alias("first_departure"), (F.col("last") / 100).alias("last_departure"),
+                        F.when(several, (F.col("last") - F.col("first")) / (F.col("trips") - 1) / 100).alias("mean_gap"),
+                        F.when(several, F.col("longest") / 100).alias("longest_gap"))
+
+
 def latest_days(df: DataFrame, n: int = 2) -> list[str]:
     """The ``n`` most recent processing days present (one small aggregation)."""
     rows = (df.select("processing_date").distinct()
@@ -117,6 +150,10 @@ def transit_data_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transit_data_gaps(_trips(spark, tables_dir))
 
 
+def route_headways_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route_headways(_trips(spark, tables_dir))
+
+
 def headsign_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return headsign_variants(_trips(spark, tables_dir))
 
@@ -147,6 +184,15 @@ SELECT route_id, upper(trim(trip_headsign)) AS norm, COUNT(DISTINCT trip_headsig
        COUNT(DISTINCT trip_id)::BIGINT AS trips
 FROM transit_trips GROUP BY ALL HAVING COUNT(DISTINCT trip_headsign) >= 2"""
 
+ROUTE_HEADWAYS_SQL = """
+WITH t AS (SELECT DISTINCT trip_id, service_id, route_id, direction_id,
+                  CAST(NULLIF(regexp_extract(trip_id, '^[^_]*_([0-9]{6})_', 1), '') AS INTEGER) AS moment FROM transit_trips),
+     g AS (SELECT *, moment - lag(moment) OVER (PARTITION BY service_id, route_id, direction_id ORDER BY moment) AS gap
+           FROM t WHERE moment IS NOT NULL)
+SELECT service_id, route_id, direction_id, COUNT(*)::BIGINT AS trips, MIN(moment) / 100.0::DOUBLE AS first_departure,
+       MAX(moment) / 100.0::DOUBLE AS last_departure, AVG(gap) / 100.0::DOUBLE AS mean_gap, MAX(gap) / 100.0::DOUBLE AS longest_gap
+FROM g GROUP BY ALL"""
+
 _LATEST_TWO = """
 WITH days AS (SELECT DISTINCT processing_date AS d FROM transit_trips ORDER BY d DESC LIMIT 2),
      ab AS (SELECT MIN(d) AS a, MAX(d) AS b FROM days)"""

@@ -1,12 +1,13 @@
 """Daily weather: enrichment, validation, the current table and weather reports.
 
-Weather is small (one row per observed day, plus revisions), so jobs that pair
-it with large tables broadcast it after checking its size.
+Weather is small: one row per observed day, plus revisions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakebatch.functions import (
@@ -57,20 +58,20 @@ def quarantine_bad_weather_rows(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return enrich_weather(df.where(good)), weather_problems(df)
 
 
-def current_weather(df: DataFrame) -> DataFrame:
+def current_weather(df: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """One row per parsed date: the latest landed version wins.
 
     The winner has the greatest ``processing_date``; among distinct rows that
-    still tie, the greatest ``hum_avg`` text (NULL least), then the other
-    columns, so the choice is deterministic.  ``versions`` counts distinct rows
+    still tie, the greatest ``hum_avg`` text (NULL least), then ``ties``, then the
+    other columns, so the choice is deterministic.  ``versions`` counts distinct rows
     seen for the date.  Rows without a real date are left out.  Two
     aggregations on a table bounded by the calendar: the distinct rows, then one
     ``max_by`` per date.
     """
     cols = df.columns
     rows = df.where(parse_compact_date("date").isNotNull()).distinct()
-    order = F.struct("processing_date", "hum_avg", *[c for c in cols if c not in
-                                                     ("processing_date", "hum_avg")])
+    first = ["processing_date", "hum_avg", *ties]
+    order = F.struct(*first, *[c for c in cols if c not in first])
     best = (rows.groupBy(parse_compact_date("date").alias("_day"))
             .agg(F.max_by(F.struct(*cols), order).alias("_row"),
                  F.count(F.lit(1)).alias("versions")))
@@ -152,6 +153,37 @@ def upsert_current_day(spark: SparkSession, lake: Lake, day: str) -> DataFrame:
     return lake.read_day(spark, "transform", CURRENT_DATASET, day)
 
 
+def weather_gap_fill(df: DataFrame) -> DataFrame:
+    """Daily weather without gaps: missing days and readings are estimated.
+
+    One row per calendar day from the first observed day to the last.  A missing
+    ``temp_avg`` or ``hum_avg`` lies on the straight line, by days, between the
+    nearest earlier and the nearest later day that has it; without both it stays
+    NULL.  ``observed`` marks days with a weather row.
+
+    The windows run over the calendar, one row per day, whatever landed.
+    """
+    seen = (current_weather(df, ties=("temp_avg",))
+            .select(F.col("date").alias("day"), F.lit(True).alias("observed"),
+                    *[lenient_double(c).alias(c) for c in ("temp_avg", "hum_avg")]))
+    calendar = seen.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+
+    def filled(c: str) -> Column:
+        point = F.when(F.col(c).isNotNull(), F.struct("day", c))
+        a, b = (F.last(point, ignorenulls=True).over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                for order in (F.col("day").asc(), F.col("day").desc()))
+        share = F.datediff("day", a["day"]) / F.datediff(b["day"], a["day"])
+        return F.when(F.col(c).isNotNull(), F.col(c)).otherwise(a[c] + (b[c] - a[c]) * share)
+
+    days = calendar.join(seen, "day", "left").select(
+        "day", F.coalesce("observed", F.lit(False)).alias("observed"), filled("temp_avg").alias("temp_avg"),
+        filled("hum_avg").alias("hum_avg"), F.col("hum_avg").isNull().alias("_estimated"))
+    # An estimate such as 64.99999999999999 is meant to be 65.
+    whole = F.col("_estimated") & (F.abs(F.col("hum_avg") - F.round("hum_avg")) <= F.lit(1e-6))
+    return days.select("day", "observed", "temp_avg", "hum_avg",
+                       humidity_bucket(F.when(whole, F.round("hum_avg")).otherwise(F.col("hum_avg"))).alias("humidity_range"))
+
+
 def humidity_bucket_days(df: DataFrame) -> DataFrame:
     """Observed days and rows per humidity bucket (NULL bucket included)."""
     day = parse_compact_date("date")
@@ -214,6 +246,10 @@ def weather_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_revisions(read_table(spark, tables_dir, "weather_days"))
 
 
+def weather_gap_fill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather_gap_fill(read_table(spark, tables_dir, "weather_days"))
+
+
 def humidity_bucket_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return humidity_bucket_days(read_table(spark, tables_dir, "weather_days"))
 
@@ -250,6 +286,28 @@ FROM k WHERE rn = 1"""
 
 UPSERT_WEATHER_CURRENT_SQL = CURRENT_WEATHER_SQL
 
+def _gap_filled(c: str) -> str:
+    """Joins each day with the nearest day on either side that has the reading."""
+    before = f"(SELECT max(day) FROM o WHERE o.day <= g.day AND o.{c} IS NOT NULL)"
+    after = f"(SELECT min(day) FROM o WHERE o.day >= g.day AND o.{c} IS NOT NULL)"
+    return f"""
+SELECT g.day, CASE WHEN a.day = b.day THEN a.{c}
+                   ELSE a.{c} + (b.{c} - a.{c}) * ((g.day - a.day) / (b.day - a.day)) END AS {c}
+FROM g LEFT JOIN o a ON a.day = {before} LEFT JOIN o b ON b.day = {after}"""
+
+
+WEATHER_GAP_FILL_SQL = f"""
+WITH o AS (SELECT {_DAY} AS day, {_r.num('temp_avg')} AS temp_avg, {_r.num('hum_avg')} AS hum_avg
+           FROM weather_days WHERE {_DAY} IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY {_DAY} ORDER BY processing_date DESC, weather_days.hum_avg DESC NULLS LAST,
+                                                           weather_days.temp_avg DESC NULLS LAST) = 1),
+     g AS (SELECT unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY))::DATE AS day FROM o),
+     t AS ({_gap_filled('temp_avg')}), h AS ({_gap_filled('hum_avg')})
+SELECT day, o.day IS NOT NULL AS observed, t.temp_avg, h.hum_avg,
+       {_r.hum_bucket('CASE WHEN o.hum_avg IS NULL AND abs(h.hum_avg - round(h.hum_avg)) <= 1e-6 THEN round(h.hum_avg) ELSE h.hum_avg END')}
+         AS humidity_range
+FROM t JOIN h USING (day) LEFT JOIN o USING (day)"""
+
 HUMIDITY_BUCKET_DAYS_SQL = f"""
 SELECT {_r.hum_bucket('hum_avg')} AS humidity_range, COUNT(DISTINCT {_DAY})::BIGINT AS days,
        COUNT(*)::BIGINT AS weather_rows

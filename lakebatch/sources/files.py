@@ -22,7 +22,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,33 +71,35 @@ def read_csv_text(spark: SparkSession, path: str | Sequence[str], clean_headers:
     return spark.read.schema(schema).options(header="true", **options).csv(path)
 
 
-def whole_number_columns(df: DataFrame) -> list[str]:
-    """Text columns whose non-empty values are all whole numbers in int range.
+def inferred_types(df: DataFrame) -> dict[str, str]:
+    """The narrowest of ``int``, ``bigint``, ``double`` and ``string`` that holds each text column.
 
-    One aggregation over the whole input decides every column at once.
+    Empty fields fit every type; a column with nothing else is text.  Whole
+    numbers beyond 64 bits stay text too, as a double would lose digits.  One
+    aggregation over the whole input decides every column at once.
     """
     checks = []
-    for c in df.columns:
-        v = F.col(c)
-        ok = v.isNull() | (v == F.lit("")) | (v.rlike(_WHOLE_NUMBER) & v.try_cast("int").isNotNull())
-        checks.append(F.bool_and(ok).alias(c))
+    for i, c in enumerate(df.columns):
+        v = F.when(F.col(f"`{c}`") != F.lit(""), F.col(f"`{c}`"))
+        whole = v.rlike(_WHOLE_NUMBER)
+        fits = {"int": whole & v.try_cast("int").isNotNull(), "bigint": whole & v.try_cast("bigint").isNotNull(),
+                "double": v.rlike(_PLAIN_DECIMAL) & (~whole | v.try_cast("bigint").isNotNull())}
+        checks += [F.bool_and(F.when(v.isNotNull(), ok)).alias(f"{i} {kind}") for kind, ok in fits.items()]
     row = df.agg(*checks).first()
-    return [c for c in df.columns if row[c] is not False]
+    return {c: next((kind for kind in ("int", "bigint", "double") if row[f"{i} {kind}"]), "string")
+            for i, c in enumerate(df.columns)}
 
 
 def read_csv_inferred(spark: SparkSession, path: str, clean_headers: bool = True) -> DataFrame:
-    """Read CSV with a header and infer types from the whole file.
+    """Read CSV with a header and infer types from the whole file, see :func:`inferred_types`.
 
-    A column whose non-empty values are all whole numbers within 32-bit range
-    becomes ``int``; every other column stays ``string`` with its text kept as
-    is.  Empty fields are NULL.  Inference is one distributed aggregation over
-    the text, followed by casts, so the file is never parsed on the driver.
+    Text is kept as it is; empty fields are NULL.  The file is never parsed on the
+    driver.
     """
     df = read_csv_text(spark, path, clean_headers)
-    ints = set(whole_number_columns(df))
     return df.select(*[
-        (F.when(F.col(c) != F.lit(""), F.col(c)).try_cast("int") if c in ints else F.col(c)).alias(c)
-        for c in df.columns
+        (F.col(f"`{c}`") if kind == "string" else F.when(F.col(f"`{c}`") != F.lit(""), F.col(f"`{c}`")).try_cast(kind)).alias(c)
+        for c, kind in inferred_types(df).items()
     ])
 
 

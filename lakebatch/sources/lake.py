@@ -45,6 +45,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True for an existing file."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders inside a folder."""
+    fs, p = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 class Lake:
     """A lake rooted at ``root`` on any Hadoop-compatible file system."""
 
@@ -134,7 +152,7 @@ class Lake:
         if not fs.exists(root):
             return []
         prefix = f"{DAY_COLUMN}="
-        names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+        names = folder_names(spark, self.dataset_path(zone, dataset))
         return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
 
     def read_day(self, spark: SparkSession, zone: str, dataset: str, day: str,

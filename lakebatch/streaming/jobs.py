@@ -16,7 +16,15 @@ from lakebatch.plans.rides import rides_by_humidity
 from lakebatch.plans.words import count_words, split_words
 from lakebatch.sources import read_table, scratch_lake
 from lakebatch.sources.lake import DAY_COLUMN, Lake
-from lakebatch.streaming.core import BATCH, read_counts, run_batches, run_counts, table_stream
+from lakebatch.streaming.core import (
+    BATCH,
+    read_counts,
+    read_current,
+    run_batches,
+    run_counts,
+    run_table,
+    table_stream,
+)
 
 
 # -- what is counted in each micro-batch ---------------------------------------------
@@ -37,13 +45,26 @@ def late_rides(rides: DataFrame, min_lag_days: int = 2) -> DataFrame:
             .groupBy(DAY_COLUMN, "lag_days").agg(F.count(F.lit(1)).alias("rides")))
 
 
+def bike_positions(trips: DataFrame) -> DataFrame:
+    """Where each bike was last returned, and when: the end of its latest trip.
+
+    The latest trip has the greatest stop time, then start time, then end station
+    (NULL least).  Trips without a stop time say nothing.  As a maximum, it
+    doesn't depend on the order in which trips arrive.
+    """
+    latest = F.max(F.struct(parse_local_timestamp("stoptime").alias("since"), parse_local_timestamp("starttime").alias("start"),
+                            F.col("end_station_id").alias("station_id")))
+    return (trips.where(parse_local_timestamp("stoptime").isNotNull()).groupBy("bikeid").agg(latest.alias("trip"))
+            .select("bikeid", "trip.station_id", "trip.since"))
+
+
 # -- jobs: run a stream to completion over a landed table -----------------------------
 
 def stream_ingest(source: DataFrame, lake: Lake, dataset: str, checkpoint: str) -> None:
     """Land arriving rows in the ingest zone by processing day, exactly once.
 
-    Each batch is kept under ``arrivals/<dataset>/batch=<id>``; the days it has
-    rows for are then rebuilt from all their arrivals.  A batch that is repeated
+    Each batch is kept by day under ``arrivals/<dataset>/batch=<id>``; the days it
+    has rows for are then rebuilt from their arrivals alone.  A batch that is repeated
     after a failure replaces its own folder, so no row is lost or doubled, and
     day folders look like those of any other job.  A day that was replaced by
     hand stays so until more rows for it arrive.
@@ -51,7 +72,7 @@ def stream_ingest(source: DataFrame, lake: Lake, dataset: str, checkpoint: str)
     arrivals = f"{lake.root}/arrivals/{dataset}"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{arrivals}/{BATCH}={batch_id}")
+        batch.write.mode("overwrite").partitionBy(DAY_COLUMN).parquet(f"{arrivals}/{BATCH}={batch_id}")
         kept = batch.sparkSession.read.schema(batch.schema).option("basePath", arrivals)
         days = [r[0] for r in kept.parquet(f"{arrivals}/{BATCH}={batch_id}").select(DAY_COLUMN).distinct().collect()]
         rows = kept.parquet(arrivals).where(F.col(DAY_COLUMN).isin(days)).select(*batch.columns)
@@ -89,6 +110,14 @@ def stream_station_hourly_departures_job(spark: SparkSession, tables_dir: str) -
                       ["start_station_id", "window_start"], "departures")
 
 
+def stream_bike_positions_job(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Keep the table of bike positions current as trips stream in."""
+    lake = lake or scratch_lake(spark, "stream-bike-positions")
+    out = f"{lake.root}/mart/bikepositions"
+    run_table(bike_positions(table_stream(spark, tables_dir, "bike_trips")), out, f"{lake.root}/_checkpoints/bikepositions")
+    return read_current(spark, out)
+
+
 def stream_late_ride_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _count_job(spark, tables_dir, "ride_requests", late_rides, [DAY_COLUMN, "lag_days"], "rides")
 
@@ -96,18 +125,10 @@ def stream_late_ride_monitor_job(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_unique(source: DataFrame, key: str, out_dir: str, checkpoint: str) -> None:
     """Pass on the first row of each ``key``, however far apart its copies arrive.
 
-    What was passed on before is looked up in ``out_dir`` itself, so nothing is
-    held in memory between batches.
+    The keys met so far are the stream's state, so earlier output is never read again.
     """
-    def pass_on(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.dropDuplicates([key])
-        if batch_id:
-            seen = spark.read.option("basePath", out_dir).parquet(*[f"{out_dir}/{BATCH}={i}" for i in range(batch_id)])
-            new = new.join(seen.select(F.col(key).alias("_seen")), F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
-        new.write.mode("overwrite").parquet(f"{out_dir}/{BATCH}={batch_id}")
-
-    run_batches(source, pass_on, checkpoint)
+    run_batches(source.dropDuplicates([key]),
+                lambda batch, i: batch.write.mode("overwrite").parquet(f"{out_dir}/{BATCH}={i}"), checkpoint)
 
 
 def stream_dedupe_transit_trips_job(spark: SparkSession, tables_dir: str,
@@ -133,4 +154,10 @@ WITH l AS (SELECT processing_date,
            FROM ride_requests)
 SELECT processing_date, lag_days, COUNT(*)::BIGINT AS rides FROM l WHERE lag_days >= 2 GROUP BY ALL"""
 
+BIKE_POSITIONS_SQL = f"""
+SELECT bikeid, end_station_id AS station_id, {_r.local_ts('stoptime')} AS since
+FROM bike_trips WHERE {_r.local_ts('stoptime')} IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY bikeid ORDER BY {_r.local_ts('stoptime')} DESC, {_r.local_ts('starttime')} DESC NULLS LAST,
+                                                        end_station_id DESC NULLS LAST) = 1"""
+
 INGEST_RIDES_SQL = "SELECT * FROM ride_requests"

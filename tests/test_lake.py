@@ -31,12 +31,14 @@ def test_csv_text_read_keeps_text_and_fills_short_rows(spark, scratch):
     assert sum(1 for r in short.collect() if r.b is None) == 1
 
 
-def test_csv_inference_is_int_or_string(spark, scratch):
-    p = write_text(f"{scratch}/s.csv", "year,sex,precip,day,big\n1990, male,0.23,20170701,3000000000\n"
-                                       "1991,F,T,20170702,1\n,M,,,\n")
+def test_csv_inference_finds_the_narrowest_type(spark, scratch):
+    p = write_text(f"{scratch}/s.csv", "year,sex,precip,day,big,rate,none,huge,mixed\n"
+                                       "1990, male,0.23,20170701,3000000000,1.5,,12345678901234567890,7\n"
+                                       "1991,F,T,20170702,1,-2,,1,1e3\n,M,,,,.5,,0.5,\n")
     df = read_csv_inferred(spark, p)
-    assert df.dtypes == [("year", "int"), ("sex", "string"), ("precip", "string"),
-                         ("day", "int"), ("big", "string")]
+    assert df.dtypes == [("year", "int"), ("sex", "string"), ("precip", "string"), ("day", "int"), ("big", "bigint"),
+                         ("rate", "double"), ("none", "string"), ("huge", "string"), ("mixed", "string")]
+    assert sorted((r.big or 0, r.rate) for r in df.collect()) == [(0, 0.5), (1, -2.0), (3000000000, 1.5)]
     assert sorted(r.sex for r in df.collect()) == [" male", "F", "M"]
 
 

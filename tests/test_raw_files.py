@@ -37,6 +37,18 @@ def test_backfill_matches_columns_by_each_days_header(spark, scratch):
         ("2025-07-01", "1:00:00 AM", "20250701"), ("2025-07-02", "2:00:00 AM", "20250702")]
 
 
+def test_failed_backfill_changes_nothing(spark, scratch):
+    lake, days = Lake(f"{scratch}/lake"), ("20250701", "20250702")
+    write(f"{scratch}/1/processing_date=20250701/a.csv", "DATE,TIME\n7/1/2025,x\n")
+    backfill(spark, lake, "uberdata", f"{scratch}/1", *days)
+    for day in days:
+        write(f"{scratch}/2/processing_date={day}/a.csv", "DATE,TIME\n7/1/2025,y\n7/1/2025,z\n")
+    with pytest.raises(Exception, match="divide|DIVIDE"):
+        backfill(spark, lake, "uberdata", f"{scratch}/2", *days, lambda df: df.selectExpr("*", "1 / (length(TIME) - 1) AS n"))
+    for zone in ("ingest", "transform"):
+        assert [(r.TIME, r.processing_date) for r in lake.read_dataset(spark, zone, "uberdata").collect()] == [("x", "20250701")]
+
+
 def test_failed_refresh_leaves_no_mixed_day(spark, scratch):
     lake, day = Lake(f"{scratch}/lake"), "20250701"
     daily_refresh(spark, lake, "uberdata", day, write(f"{scratch}/a.csv", "DATE,TIME\n7/1/2025,x\n"))

@@ -7,7 +7,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from lakebatch.plans import bikes, mortality, rides, stations, transit, weather, words
+from lakebatch.plans import audit, bikes, city, fleet, mortality, rides, stations, transit, weather, words
 from lakebatch.streaming import jobs as streams
 
 TABLES = ["ride_requests", "weather_days", "bike_trips", "transit_trips", "mortality_stats", "text_lines"]
@@ -78,6 +78,15 @@ CASES = [
     (streams.stream_station_hourly_departures_job, streams.STATION_HOURLY_DEPARTURES_SQL),
     (streams.stream_dedupe_transit_trips_job, transit.STREAM_DEDUPE_TRANSIT_TRIPS_SQL),
     (streams.stream_late_ride_monitor_job, streams.LATE_RIDE_MONITOR_SQL),
+    (streams.stream_bike_positions_job, streams.BIKE_POSITIONS_SQL),
+    (fleet.peak_bikes_in_use_job, fleet.PEAK_BIKES_IN_USE_SQL),
+    (fleet.station_capacity_needs_job, fleet.STATION_CAPACITY_NEEDS_SQL),
+    (city.daily_city_mart_job, city.DAILY_CITY_MART_SQL),
+    (city.ride_report_history_job, city.RIDE_REPORT_HISTORY_SQL),
+    (weather.weather_gap_fill_job, weather.WEATHER_GAP_FILL_SQL),
+    (mortality.age_standardised_rates_job, mortality.AGE_STANDARDISED_RATES_SQL),
+    (audit.lake_day_audit_job, audit.LAKE_DAY_AUDIT_SQL),
+    (transit.route_headways_job, transit.ROUTE_HEADWAYS_SQL),
 ]
 
 

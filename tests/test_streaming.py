@@ -1,12 +1,13 @@
 """Streams: exactly-once landing across restarts, and counts that miss no row."""
 
 import datetime as dt
+import os
 
 from lakebatch.plans.rides import rides_by_humidity
 from lakebatch.plans.words import count_words, split_words, word_count
 from lakebatch.sources import Lake
-from lakebatch.streaming.core import file_stream, read_counts, run_counts, table_stream
-from lakebatch.streaming.jobs import hourly_departures, stream_ingest, stream_unique, stream_word_count_job
+from lakebatch.streaming.core import file_stream, read_counts, read_current, run_counts, run_table, table_stream
+from lakebatch.streaming.jobs import bike_positions, hourly_departures, stream_ingest, stream_unique, stream_word_count_job
 
 RIDES = "DATE string, TIME string, processing_date string"
 
@@ -73,6 +74,36 @@ def test_departures_follow_the_local_clock_and_count_however_late(spark, scratch
                    (None, dt.datetime(2025, 11, 2, 1)): 1, (2, dt.datetime(2031, 1, 1)): 1, (2, dt.datetime(2025, 8, 4, 1)): 1}
 
 
+def test_late_trips_never_move_a_bike_back(spark, scratch):
+    schema = "bikeid int, starttime string, stoptime string, end_station_id int"
+    at = lambda day, hour: f"2025-07-{day:02d} {hour:02d}:00:00"
+    arrivals = [[(1, at(2, 8), at(2, 9), 10), (2, at(2, 8), at(2, 9), 20), (3, at(2, 8), "bad", 30)],
+                [(1, at(1, 8), at(1, 9), 11), (2, at(2, 8), at(2, 9), 20), (2, at(2, 7), at(2, 9), 21)],  # late, repeated, tied
+                [(1, at(3, 8), at(3, 9), None), (4, None, at(1, 1), 40)],
+                [(1, at(2, 10), at(2, 11), 12)]]
+    known = []
+    for i, rows in enumerate(arrivals):
+        land(spark, rows, schema, f"{scratch}/src/f{i}")
+        run_table(bike_positions(file_stream(spark, f"{scratch}/src/*", schema)), f"{scratch}/out", f"{scratch}/checkpoint")
+        known.append({r.bikeid: (r.station_id, r.since.day) for r in read_current(spark, f"{scratch}/out").collect()})
+    assert known == [{1: (10, 2), 2: (20, 2)}, {1: (10, 2), 2: (20, 2)}] + [{1: (None, 3), 2: (20, 2), 4: (40, 1)}] * 2
+
+
+def test_a_batch_reads_only_days_it_has_rows_for(spark, scratch):
+    lake = Lake(f"{scratch}/lake")
+    def arrive(i, rows):
+        land(spark, rows, RIDES, f"{scratch}/src/f{i}")
+        stream_ingest(file_stream(spark, f"{scratch}/src/*", RIDES), lake, "uberdata", f"{scratch}/checkpoint")
+    arrive(0, [("7/1/2025", "x", "20250701"), ("7/2/2025", "x", "20250702")])
+    day = f"{scratch}/lake/arrivals/uberdata/batch=0/processing_date=20250701"
+    for name in os.listdir(day):  # reading this day again would now fail
+        with open(f"{day}/{name}", "w") as f:
+            f.write("no longer readable")
+    arrive(1, [("7/2/2025", "y", "20250702")])
+    assert sorted((r.TIME, r.processing_date) for r in lake.read_dataset(spark, "ingest", "uberdata").collect()) == [
+        ("x", "20250701"), ("x", "20250702"), ("y", "20250702")]
+
+
 def test_each_trip_passes_once_across_restarts(spark, scratch):
     schema = "trip_id string, route_id string"
     # Invented schedule rows; t1 and t2 arrive again in later files.
