@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from lakebatch.llm.memory import remember_in
+
 #: Words remembered by one Python worker between batches.
 KNOWN_WORDS = 300_000
 
@@ -37,6 +39,7 @@ def text_bytes(column: pa.Array) -> list[bytes | None]:
 
 def word_hashes(text: bytes | None, lower: bool = True) -> np.ndarray:
     """One hash for each word of the text, in order."""
+    remember_in(_HASHES)
     words = (text or b"").lower().split() if lower else (text or b"").split()
     return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
 

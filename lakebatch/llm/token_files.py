@@ -42,12 +42,11 @@ _TAIL = struct.Struct("<QQQ8s")
 def pack_block(ids: np.ndarray) -> bytes:
     """One block of at most 65,535 ids."""
     least = int(ids.min())
-    far = (ids - np.uint32(least)).astype(np.uint32)
+    far = (ids - np.uint32(least)).astype("<u4")
     widths = np.frexp(far.astype(np.float64))[1]
     bits = int(np.sort(widths)[int(SHARE * (len(ids) - 1))])
     over = np.flatnonzero(widths > bits)
-    shifts = np.arange(bits, dtype=np.uint32)
-    low = np.packbits(((far[:, None] >> shifts) & np.uint32(1)).astype(np.uint8), bitorder="little")
+    low = np.packbits(np.unpackbits(far.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :bits], bitorder="little")
     high = (far[over].astype(np.uint64) >> np.uint64(bits)).astype("<u4")
     return (_HEAD.pack(least, len(ids), bits, 0, len(over)) + low.tobytes()
             + over.astype("<u2").tobytes() + high.tobytes())
@@ -57,8 +56,11 @@ def unpack_block(data: bytes) -> np.ndarray:
     """The ids of a block."""
     least, n, bits, _, over = _HEAD.unpack_from(data)
     size = -(-n * bits // 8)
-    low = np.unpackbits(np.frombuffer(data, np.uint8, size, _HEAD.size), count=n * bits, bitorder="little")
-    far = low.reshape(n, bits).astype(np.uint64) @ (np.uint64(1) << np.arange(bits, dtype=np.uint64))
+    # Each id lies in the eight bytes that begin where its first bit is.
+    low = np.frombuffer(data[_HEAD.size:_HEAD.size + size] + bytes(8), np.uint8)
+    first = np.arange(0, n * bits, bits or 1, dtype=np.int64) if bits else np.zeros(n, np.int64)
+    words = np.ndarray(len(low) - 7, "<u8", low, strides=(1,))
+    far = (words[first >> 3] >> (first & 7).astype(np.uint64)) & np.uint64((1 << bits) - 1)
     at = np.frombuffer(data, "<u2", over, _HEAD.size + size)
     high = np.frombuffer(data, "<u4", over, _HEAD.size + size + 2 * over)
     far[at] += high.astype(np.uint64) << np.uint64(bits)
@@ -137,8 +139,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     Returns one row per file: ``path``, ``docs``, ``n_tokens`` and ``start``, the
     ids in the files before it.
 
-    A null text has the end id alone.  Rows of equal id follow each other by
-    text; a null id is stored as the smallest bigint and comes first.
+    A null text has the end id alone.  Rows of equal id follow each other by a
+    hash of their text; a null id is stored as the smallest bigint and comes first.
 
     The files follow the sorted partitions, so memory holds one Arrow batch and
     a file's index.  A retried task writes its file anew and replaces it whole.
@@ -159,7 +161,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             yield pa.RecordBatch.from_pylist([{"part": part, "path": name, "docs": len(out.docs), "n_tokens": out.ids}])
 
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-2**63)).alias("id"), F.col(text_col).alias("text"))
-    written = (rows.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    # Spark samples the keys on its driver, so the text itself is none of them.
+    keys = ["id", F.xxhash64("text")]
+    written = (rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
                .mapInArrow(run, "part long, path string, docs long, n_tokens long").collect())
     spark, start, listed = docs.sparkSession, 0, []
     for r in sorted(written):

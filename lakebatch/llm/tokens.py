@@ -16,6 +16,8 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
+from lakebatch.llm.memory import remember_in
+
 #: Parts remembered by one Python worker: about 250 bytes each.
 KNOWN_PARTS = 800_000
 _TOUCHING_SPACE = re.compile(r" \s|\s |\A | \Z")
@@ -71,6 +73,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null has none."""
+        remember_in(self.known)
         out: list = []
         for i in range(0, len(texts), 500):
             if len(self.known) > KNOWN_PARTS:

@@ -21,6 +21,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakebatch.llm.memory import remember_in
+
 #: Insults in English, German, French and Spanish.
 INSULTS = frozenset("""
 arse arsehole ass asshole bastard bitch bollocks brainless braindead bullshit clown coward crap creep cretin cunt
@@ -128,6 +130,7 @@ class ToxicityModel:
 
         @F.pandas_udf("array<double>")
         def features(texts: pd.Series) -> pd.Series:
+            remember_in(known)
             return pd.Series([_features(t, known) for t in texts])
 
         return docs.withColumn("_toxicity_features", array_to_vector(features(F.col(text_col))))
@@ -160,7 +163,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     marks = (labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
              .where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label")))
     share = min(1.0, training_rows / max(marks.count(), 1))
-    picked = marks.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(training_rows)
+    order = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
+    picked = marks.where(order < int(share * 1_000_000)).orderBy(order, "id").limit(training_rows)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = (texts.join(F.broadcast(picked), "id")
             .withColumn("part", F.pmod(F.xxhash64("id", F.lit(5)), F.lit(5)).cast("int"))).checkpoint()
