@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakebatch.llm.html_text import extract_text
 from lakebatch.llm.mixing import mix_sources
 from lakebatch.llm.near_duplicates import near_duplicates
+from lakebatch.llm.phrases import collocations
 from lakebatch.llm.quality import judge_quality
 from lakebatch.llm.repeated_passages import repeated_passages
 from lakebatch.llm.search import search
@@ -76,3 +78,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdict of each document."""
     return judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return (extract_text(read_table(spark, tables_dir, "pages"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language in all documents."""
+    return collocations(read_table(spark, tables_dir, "documents"))
