@@ -29,7 +29,6 @@ from lakebatch.llm.memory import remember_in
 from lakebatch.llm.shingles import text_bytes
 from lakebatch.operators.tables import top_k_per_group
 from lakebatch.sources import scratch_lake
-from lakebatch.sources.lake import remove_folder
 
 #: Bits of the map of frequent phrases; some ten for each keep false positives rare.
 MAP_BITS = 1 << 26
@@ -100,7 +99,7 @@ def _blocks(shards: int):
             sizes[lang] = 0
             return pa.RecordBatch.from_arrays(
                 [pa.array([shard], pa.int32()), pa.array([lang]), pa.array([np.count_nonzero(ids)], pa.int64()),
-                 pa.array([ids.view(np.int64)], pa.list_(pa.int64())), pa.array([[w.decode() for w in new]], pa.list_(pa.string()))],
+                 pa.array([ids.tobytes()], pa.binary()), pa.array([[w.decode() for w in new]], pa.list_(pa.string()))],
                 ["shard", "lang", "n_words", "ids", "words"])
 
         for batch in batches:
@@ -125,20 +124,19 @@ class FrequentMap:
     def __init__(self, bits: np.ndarray | None = None):
         self.bits = np.zeros(MAP_BITS // 8, np.uint8) if bits is None else bits
 
-    @classmethod
-    def of(cls, counts: DataFrame) -> FrequentMap:
-        """The map of the phrases in ``counts``; the driver gets no more than the map's own size."""
+    def with_phrases(self, counts: DataFrame) -> FrequentMap:
+        """The map with the phrases in ``counts`` added; the driver gets no more than the map's own size."""
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                at = np.concatenate(cls.places(_keys(*batch.columns)))
+                at = np.concatenate(self.places(_keys(*batch.columns)))
                 yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).view(np.int64)),
                                                   pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["at", "bits"])
 
         rows = (counts.select("before", "last").mapInArrow(places, "at long, bits long")
                 .groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow())
-        words = np.zeros(MAP_BITS // 64, np.int64)
-        words[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-        return cls(words.view(np.uint8))
+        words = self.bits.copy().view(np.int64)
+        words[rows["at"].to_numpy()] |= rows["bits"].to_numpy()
+        return FrequentMap(words.view(np.uint8))
 
     @staticmethod
     def places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +175,7 @@ def _scan(longest: int, with_words: bool, now, old):
         waiting, n = [], 0
         for batch in batches:
             for i in range(batch.num_rows):
-                waiting.append(batch.column(0)[i].values.to_numpy().view(np.uint64))
+                waiting.append(np.frombuffer(batch.column(0)[i].as_buffer(), np.uint64))
                 n += len(waiting[-1])
                 if n >= COUNTED_AT_ONCE:
                     yield from _counted(np.concatenate(waiting), longest, with_words, now.value, old and old.value)
@@ -192,25 +190,27 @@ def _count_phrases(blocks: DataFrame, folder: str, longest: int, min_count: int,
     """Words and phrases that occur ``min_count`` times, with their counts, and their map.
 
     A row has the hash of all words but the last in ``before`` (0 for a word).
+    A phrase is counted in as many scans as there are shards, one after the other,
+    so only these say whether it has just become frequent.
     """
     spark = blocks.sparkSession
-    maps, shared, written = [FrequentMap()], [], None
+    maps, shared, written = [FrequentMap()], [], []
+
+    def frequent(paths: list[str]) -> DataFrame:
+        return spark.read.parquet(*paths).groupBy("before", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+
     while len(maps) <= shards or (maps[-1].bits != maps[-1 - shards].bits).any():
         scan = len(maps) - 1
         shared.append(spark.sparkContext.broadcast(maps[-1]))
         old = shared[scan - shards] if scan >= shards else None
-        new = (blocks.where(F.col("shard") == scan % shards).select("ids")
-               .mapInArrow(_scan(longest, scan < shards, shared[scan], old), "before long, last long, n long"))
-        so_far = new if written is None else spark.read.parquet(written).unionByName(new)
-        so_far.groupBy("before", "last").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts-{scan}")
-        if written:
-            remove_folder(spark, written)
-        written = f"{folder}/counts-{scan}"
-        maps.append(FrequentMap.of(spark.read.parquet(written).where(F.col("n") >= min_count)))
+        written.append(f"{folder}/counts-{scan}")
+        (blocks.where(F.col("shard") == scan % shards).select("ids")
+         .mapInArrow(_scan(longest, scan < shards, shared[scan], old), "before long, last long, n long").write.parquet(written[-1]))
+        maps.append(maps[-1].with_phrases(frequent(written[-shards:])))
         if scan >= shards:
             old.unpersist()
             maps[scan - shards] = None
-    return spark.read.parquet(written).where(F.col("n") >= min_count), maps[-1]
+    return frequent(written), maps[-1]
 
 
 def _frequent_words(blocks: DataFrame, frequent: FrequentMap) -> DataFrame:
@@ -290,8 +290,8 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     spark = docs.sparkSession
     folder = scratch_lake(spark, "phrases").root
     (docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-     .mapInArrow(_blocks(shards), "shard int, lang string, n_words long, ids array<long>, words array<string>")
-     .write.option("compression", "zstd").option("parquet.dictionary.page.size", 8 << 20).parquet(f"{folder}/blocks"))
+     .mapInArrow(_blocks(shards), "shard int, lang string, n_words long, ids binary, words array<string>")
+     .write.option("compression", "zstd").parquet(f"{folder}/blocks"))
     blocks = spark.read.parquet(f"{folder}/blocks")
     counts, frequent = _count_phrases(blocks, folder, longest, min_count, shards)
     counts.select("*", F.pandas_udf(_key, "long")("before", "last").alias("key")).write.parquet(f"{folder}/frequent")
