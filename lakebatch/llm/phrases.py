@@ -14,6 +14,7 @@ has its parts now and didn't have them when the shard was last scanned.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -124,6 +125,13 @@ class FrequentMap:
     def __init__(self, bits: np.ndarray | None = None):
         self.bits = np.zeros(MAP_BITS // 8, np.uint8) if bits is None else bits
 
+    def __reduce__(self):
+        return FrequentMap._unpacked, (zlib.compress(self.bits, 1),)
+
+    @staticmethod
+    def _unpacked(data: bytes) -> FrequentMap:
+        return FrequentMap(np.frombuffer(zlib.decompress(data), np.uint8))
+
     def with_phrases(self, counts: DataFrame) -> FrequentMap:
         """The map with the phrases in ``counts`` added; the driver gets no more than the map's own size."""
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +216,7 @@ def _count_phrases(blocks: DataFrame, folder: str, longest: int, min_count: int,
          .mapInArrow(_scan(longest, scan < shards, shared[scan], old), "before long, last long, n long").write.parquet(written[-1]))
         maps.append(maps[-1].with_phrases(frequent(written[-shards:])))
         if scan >= shards:
-            old.unpersist()
+            old.destroy()
             maps[scan - shards] = None
     return frequent(written), maps[-1]
 
