@@ -204,8 +204,8 @@ def _count_phrases(blocks: DataFrame, folder: str, longest: int, min_count: int,
     spark = blocks.sparkSession
     maps, shared, written = [FrequentMap()], [], []
 
-    def frequent(paths: list[str]) -> DataFrame:
-        return spark.read.parquet(*paths).groupBy("before", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    def frequent(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("before", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
     while len(maps) <= shards or (maps[-1].bits != maps[-1 - shards].bits).any():
         scan = len(maps) - 1
@@ -214,11 +214,18 @@ def _count_phrases(blocks: DataFrame, folder: str, longest: int, min_count: int,
         written.append(f"{folder}/counts-{scan}")
         (blocks.where(F.col("shard") == scan % shards).select("ids")
          .mapInArrow(_scan(longest, scan < shards, shared[scan], old), "before long, last long, n long").write.parquet(written[-1]))
-        maps.append(maps[-1].with_phrases(frequent(written[-shards:])))
+        maps.append(maps[-1].with_phrases(frequent(spark.read.parquet(*written[-shards:]))))
         if scan >= shards:
             old.destroy()
             maps[scan - shards] = None
-    return frequent(written), maps[-1]
+    found = spark.sparkContext.broadcast(maps[-1])
+
+    def only_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(found.value.has(_keys(*batch.columns[:2]))))
+
+    counts = spark.read.parquet(*written)
+    return frequent(counts.mapInArrow(only_found, counts.schema)), maps[-1]
 
 
 def _frequent_words(blocks: DataFrame, frequent: FrequentMap) -> DataFrame:
@@ -275,7 +282,7 @@ def _ranked(phrases: DataFrame, counts: DataFrame, totals: DataFrame, top: int)
     return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
-def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: int = 2000, shards: int = 4,
+def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: int = 2000, shards: int = 3,
                  text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The ``top`` phrases of each language by how much more often their parts meet than by chance.
 
