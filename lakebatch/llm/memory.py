@@ -9,9 +9,9 @@ from __future__ import annotations
 _LAST: list[dict] = []
 
 
-def remember_in(store: dict) -> None:
-    """Say that ``store`` is in use now; the store used before it is emptied."""
-    if not _LAST or _LAST[0] is not store:
+def remember_in(*stores: dict) -> None:
+    """Say that ``stores`` are in use now; those used before them are emptied."""
+    if not _LAST or _LAST[0] is not stores[0]:
         for other in _LAST:
             other.clear()
-        _LAST[:] = [store]
+        _LAST[:] = stores

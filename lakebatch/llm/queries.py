@@ -16,6 +16,7 @@ from lakebatch.llm.repeated_passages import repeated_passages
 from lakebatch.llm.search import search
 from lakebatch.llm.sequence_packing import pack_documents
 from lakebatch.llm.shards import shard_documents
+from lakebatch.llm.token_alignment import align_tokens
 from lakebatch.llm.token_files import read_token_files, write_token_files
 from lakebatch.llm.toxicity import fit_toxicity
 from lakebatch.sources import read_table, scratch_lake
@@ -89,3 +90,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collocations_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language in all documents."""
     return collocations(read_table(spark, tables_dir, "documents"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers align in each document."""
+    aligned = align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return aligned.drop("pairs", "times")

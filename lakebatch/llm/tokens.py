@@ -56,6 +56,12 @@ class TextEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def ids_of_part(self, part: str) -> bytes:
+        """Ids of a text that has no single space between two words but at its start."""
+        if _TOUCHING_SPACE.search(part[1:]):
+            return self._whole(part)
+        return self.known.get(part) or self._learn(part)
+
     def _learn(self, part: str) -> bytes:
         """Ids of a part not met before."""
         known = self.known
