@@ -39,6 +39,8 @@ class Csr(NamedTuple):
         first = other.starts[self.columns]
         n = other.starts[self.columns + 1] - first
         place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        found = np.unique(np.repeat(self.rows(), n) * other.width + other.columns[np.repeat(first, n) + place])
+        found = np.repeat(self.rows(), n) * other.width + other.columns[np.repeat(first, n) + place]
+        found.sort(kind="stable")  # mostly in order already
+        found = found[np.diff(found, prepend=-1) > 0]
         rows, columns = np.divmod(found, max(other.width, 1))
         return Csr(np.searchsorted(rows, np.arange(len(self.starts))), columns, other.width)

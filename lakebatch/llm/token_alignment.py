@@ -29,7 +29,7 @@ from lakebatch.llm.tokens import TextEncoder
 from lakebatch.sources import scratch_lake
 
 #: Words remembered by one Python worker, some 500 bytes each, and the longest of them in characters.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 400_000
 LONGEST_KNOWN = 60
 #: Linked pairs of token ids whose counts are sent to every task at once, 17 bytes each.
 PAIRS_AT_ONCE = 2_000_000
@@ -84,29 +84,32 @@ class Aligner:
 
     def learn(self, words: list[str]) -> dict[str, tuple[bytes, bytes, int, int] | None]:
         """Align words, each with a space before it."""
-        out: dict = dict.fromkeys(words)
-        whole = []
-        for word, b in zip(words, self.b.encode(words, num_threads=1), strict=True):
-            a, data = np.frombuffer(self.a.ids_of_part(f" {word}"), "<u4").tolist(), f" {word}".encode()
-            if b"".join(map(self.a_bytes.__getitem__, a)) == data == b"".join(map(self.b_bytes.__getitem__, b)):
-                whole.append((word, a, b))
-        a, b = (np.fromiter(chain.from_iterable(map(itemgetter(i), whole)), np.int64) for i in (1, 2))
+        if not words:
+            return {}
+        spaced = [f" {word}" for word in words]
+        data = list(map(str.encode, spaced))
+        a_parts, b_parts = list(map(self.a.ids_of_part, spaced)), self.b.encode(words, num_threads=1)
+        a = np.frombuffer(b"".join(a_parts), "<u4").astype(np.int64)
+        b = np.fromiter(chain.from_iterable(b_parts), np.int64)
+        # Tokens before each word, and past the last.
+        a_at, b_at, size = (np.concatenate([[0], np.cumsum(np.fromiter(map(len, x), np.int64))]) for x in (a_parts, b_parts, data))
+        a_at //= 4
+        whole = b"".join(data)
+        for ids, at, sizes, spelled in ((a, a_at, self.a_sizes, self.a_bytes), (b, b_at, self.b_sizes, self.b_bytes)):
+            ends = np.concatenate([[0], np.cumsum(sizes[ids])])[at]
+            if (ends != size).any() or b"".join(map(spelled.__getitem__, ids.tolist())) != whole:
+                kept = [word for word, x, y, z in zip(words, a_parts, b_parts, data, strict=True)
+                        if z == b"".join(map(self.b_bytes.__getitem__, y)) == b"".join(self.a_bytes[i] for i in np.frombuffer(x, "<u4"))]
+                return dict.fromkeys(words) | self.learn(kept)
         links, a_group, b_group = align(self.a_sizes[a], self.b_sizes[b])
         pairs = (a[links.rows()] << 32 | b[links.columns]).tobytes()
-        a_at = b_at = 0
-        for word, a_ids, b_ids in whole:
-            a_end, b_end = a_at + len(a_ids), b_at + len(b_ids)
-            if a_group[a_at] == a_group[a_end - 1]:
-                text = f"{','.join(map(str, a_ids))}|{','.join(map(str, b_ids))}"
-            else:
-                sides: dict[int, tuple[list[str], list[str]]] = {}
-                for side, ids, groups in ((0, a_ids, a_group[a_at:a_end].tolist()), (1, b_ids, b_group[b_at:b_end].tolist())):
-                    for i, group in zip(ids, groups, strict=True):
-                        sides.setdefault(group, ([], []))[side].append(str(i))
-                text = ";".join(f"{','.join(x)}|{','.join(y)}" for x, y in sides.values())
-            out[word] = pairs[8 * links.starts[a_at]:8 * links.starts[a_end]], text.encode(), len(a_ids), len(b_ids)
-            a_at, b_at = a_end, b_end
-        return out
+        x, y = list(map(str, a.tolist())), list(map(str, b.tolist()))
+        x_at, y_at = (np.searchsorted(g, np.arange(a_group[-1] + 2)).tolist() for g in (a_group, b_group))
+        groups = [f"{x[i]}|{y[j]}" if i + 1 == k and j + 1 == m else f"{','.join(x[i:k])}|{','.join(y[j:m])}"
+                  for i, k, j, m in zip(x_at, x_at[1:], y_at, y_at[1:], strict=False)]
+        group_at, pair_at = np.append(a_group, len(groups))[a_at].tolist(), (8 * links.starts[a_at]).tolist()
+        return {word: (pairs[i:k], ";".join(groups[g:h]).encode(), n, m) for word, i, k, g, h, n, m in zip(
+            words, pair_at, pair_at[1:], group_at, group_at[1:], np.diff(a_at).tolist(), np.diff(b_at).tolist(), strict=False)}
 
     def texts(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, str, bytes, bytes]]:
         """For each text: A tokens, B tokens, groups, links, hash of the groups, and its linked pairs with how often each is."""
@@ -114,7 +117,7 @@ class Aligner:
         for i in range(0, len(texts), 200):
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-            if len(self.a.known) > KNOWN_WORDS:
+            if len(self.a.known) > KNOWN_WORDS // 2:
                 self.a.known.clear()
             cut = [_BETWEEN_WORDS.split(text) if text else [] for text in texts[i:i + 200]]
             new = self.learn(list(set(chain.from_iterable(cut)).difference(self.known)))

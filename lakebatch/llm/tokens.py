@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -58,7 +59,7 @@ class TextEncoder:
 
     def ids_of_part(self, part: str) -> bytes:
         """Ids of a text that has no single space between two words but at its start."""
-        if _TOUCHING_SPACE.search(part[1:]):
+        if part.find(" ", 1) > 0:  # a space that touches other white space
             return self._whole(part)
         return self.known.get(part) or self._learn(part)
 
@@ -71,7 +72,7 @@ class TextEncoder:
         elif len(runs) > 1:
             ids = b"".join([known.get(run) or self._learn(run) for run in runs])
         elif part[-1].isalpha():
-            ids = np.array([t.id for t in self.model.tokenize(part.translate(self.spelling))], "<u4").tobytes()
+            ids = array("I", [t.id for t in self.model.tokenize(part.translate(self.spelling))]).tobytes()
         else:
             ids = self._whole(part)
         known[part] = ids
