@@ -6,12 +6,22 @@ remembered would stay for good, and several such stores outgrow an executor.
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
+
 _LAST: list[dict] = []
 
 
 def remember_in(*stores: dict) -> None:
-    """Say that ``stores`` are in use now; those used before them are emptied."""
-    if not _LAST or _LAST[0] is not stores[0]:
-        for other in _LAST:
-            other.clear()
-        _LAST[:] = stores
+    """Say that ``stores`` are in use now; those used before them are emptied and their memory is given back."""
+    if _LAST and _LAST[0] is stores[0]:
+        return
+    for other in _LAST:
+        other.clear()
+    _LAST[:] = stores
+    # Arrow and the C library keep what was freed unless they are told to return it.
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
