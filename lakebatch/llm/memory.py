@@ -13,6 +13,14 @@ import pyarrow as pa
 _LAST: list[dict] = []
 
 
+def give_back() -> None:
+    """Return freed memory, which Arrow and the C library keep until they are told to."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def remember_in(*stores: dict) -> None:
     """Say that ``stores`` are in use now; those used before them are emptied and their memory is given back."""
     if _LAST and _LAST[0] is stores[0]:
@@ -20,8 +28,4 @@ def remember_in(*stores: dict) -> None:
     for other in _LAST:
         other.clear()
     _LAST[:] = stores
-    # Arrow and the C library keep what was freed unless they are told to return it.
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
+    give_back()

@@ -17,10 +17,10 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-from lakebatch.llm.memory import remember_in
+from lakebatch.llm.memory import give_back, remember_in
 
 #: Parts remembered by one Python worker: about 250 bytes each.
-KNOWN_PARTS = 800_000
+KNOWN_PARTS = 600_000
 _TOUCHING_SPACE = re.compile(r" \s|\s |\A | \Z")
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 #: Runs that every pattern of these tokenizers cuts apart, when a part holds nothing else.
@@ -81,6 +81,7 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null has none."""
         remember_in(self.known)
+        give_back()  # what the batch before has left
         out: list = []
         for i in range(0, len(texts), 500):
             if len(self.known) > KNOWN_PARTS:
