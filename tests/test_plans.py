@@ -3,7 +3,7 @@ hash joins only, and no shuffle in the per-row transforms."""
 
 import pytest
 
-from lakebatch.plans import bikes, mortality, rides, transit, weather, words
+from lakebatch.plans import bikes, fleet, mortality, rides, transit, weather, words
 from lakebatch.sources import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -32,6 +32,9 @@ def relational_jobs(t):
         "bike_relocations": bikes.bike_relocations(t("bike_trips")),
         "duration_percentiles": bikes.duration_percentiles_by_usertype(t("bike_trips")),
         "trips_per_route": transit.trips_per_route(t("transit_trips")),
+        "peak_bikes_in_use": fleet.peak_bikes_in_use(t("bike_trips")),
+        "station_capacity_needs": fleet.station_capacity_needs(t("bike_trips")),
+        "route_headways": transit.route_headways(t("transit_trips")),
     }
 
 
@@ -61,6 +64,11 @@ def test_rows_with_weather_streams_rides_through_a_broadcast(t):
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
 
 
+def test_number_columns_are_not_read_through_text(t):
+    assert "RLIKE" not in plan(bikes.enrich_bike_trips(t("bike_trips")))
+    assert "RLIKE" in plan(weather.enrich_weather(t("weather_days")))
+
+
 def test_year_filter_reaches_the_scan(t):
     p = plan(mortality.yearly_totals_by_sex(t("mortality_stats")))
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,1991)]" in p
