@@ -6,6 +6,8 @@ busy day nor the size of the lake reaches the joins.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ from lakebatch.plans.rides import publish_report
 from lakebatch.plans.weather import current_weather
 from lakebatch.sources import read_table, scratch_lake
 from lakebatch.sources.files import table_job
-from lakebatch.sources.lake import Lake
+from lakebatch.sources.lake import DAY_COLUMN, Lake
 
 MART = "dailycity"
+#: The same report as a stored table with a folder per day, kept up to date by landings.
+TABLE = "dailycity-days"
 
 
 def daily_city_mart(rides: DataFrame, trips: DataFrame, weather: DataFrame) -> DataFrame:
@@ -49,6 +53,34 @@ def daily_city_mart(rides: DataFrame, trips: DataFrame, weather: DataFrame) -> D
                        "temp_avg", "precip", "humidity_range")
 
 
+def store_city_mart(lake: Lake, mart: DataFrame) -> None:
+    """Write days of :func:`daily_city_mart` to the stored table; other days stay."""
+    lake.replace_days(mart, "mart", TABLE, by="day")
+
+
+def update_city_mart(lake: Lake, rides: DataFrame, trips: DataFrame, weather: DataFrame, landed: str) -> DataFrame:
+    """Bring the stored table up to date with the rows that landed on one processing date.
+
+    Returns the touched days as they stand afterwards: those of which a ride, trip
+    or weather row landed then.  They are built anew from all rows landed so far,
+    as late trips may repeat bikes and weather may be revised; other days are
+    neither computed nor written.  Running a landing again changes nothing.
+    """
+    sources = ((rides, parse_us_date("DATE")), (trips, F.to_date(parse_local_timestamp("starttime"))),
+               (weather, parse_compact_date("date")))
+    new = [df.where(F.col(DAY_COLUMN) == landed).select(day.alias("_touched")) for df, day in sources]
+    touched = reduce(DataFrame.union, new).where(F.col("_touched").isNotNull()).distinct().checkpoint()
+    mart = daily_city_mart(*[df.where(F.col(DAY_COLUMN) <= landed).join(touched, day == F.col("_touched"), "left_semi")
+                             for df, day in sources])
+    store_city_mart(lake, mart)
+    return read_city_mart(lake, mart).join(touched, F.col("day") == F.col("_touched"), "left_semi")
+
+
+def read_city_mart(lake: Lake, like: DataFrame) -> DataFrame:
+    """The stored table, with the columns of ``like``."""
+    return like.sparkSession.read.schema(like.schema).parquet(lake.dataset_path("mart", TABLE)).select(*like.columns)
+
+
 def ride_report_history(rides: DataFrame, weather: DataFrame) -> DataFrame:
     """What was known of each ride day after every landing that touched it.
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakebatch.functions import parse_compact_date
 from lakebatch.operators.tables import table_diff
+from lakebatch.plans import duckdb_rules as _r
 from lakebatch.sources import read_table, scratch_lake
 from lakebatch.sources.lake import Lake
 
@@ -102,6 +104,35 @@ def route_headways(df: DataFrame) -> DataFrame:
                         F.when(several, F.col("longest") / 100).alias("longest_gap"))
 
 
+#: A service: one character for its division, the date from which it runs, and its type of day.
+SERVICE = r"(?s)^.([0-9]{8})(WKD|SAT|SUN)\z"
+
+
+def scheduled_trips_per_day(df: DataFrame) -> DataFrame:
+    """The schedule as a calendar: trips that each route runs on each day.
+
+    On a day each division runs one service: of those for that type of day, the
+    one that started last.  It replaces earlier ones wholly, also for routes it
+    lacks.  Days go from the first to the last start of any service.  Trips whose
+    service names no date and type of day are left out; holidays play no part.
+
+    Trips are counted per service and route first; only services are spread over days.
+    """
+    trips = (df.select("service_id", "route_id", "trip_id").distinct()
+             .groupBy("service_id", "route_id").agg(F.count(F.lit(1)).alias("n")))
+    services = (df.select("service_id").distinct()
+                .select("service_id", F.substring("service_id", 1, 1).alias("division"),
+                        parse_compact_date(F.regexp_extract("service_id", SERVICE, 1)).alias("starts"),
+                        F.regexp_extract("service_id", SERVICE, 2).alias("type"))
+                .where(F.col("starts").isNotNull()))
+    following = F.lead("starts").over(Window.partitionBy("division", "type").orderBy("starts"))
+    until = F.coalesce(F.date_sub(following, 1), services.agg(F.max("starts")).scalar())
+    weekday = F.dayofweek("day")
+    runs = (services.withColumn("until", until).select("service_id", "type", F.explode(F.sequence("starts", "until")).alias("day"))
+            .where(F.col("type") == F.when(weekday == 1, "SUN").when(weekday == 7, "SAT").otherwise("WKD")))
+    return runs.join(trips, "service_id").groupBy("day", "route_id").agg(F.sum("n").alias("trips"))
+
+
 def latest_days(df: DataFrame, n: int = 2) -> list[str]:
     """The ``n`` most recent processing days present (one small aggregation)."""
     rows = (df.select("processing_date").distinct()
@@ -154,6 +185,10 @@ def route_headways_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route_headways(_trips(spark, tables_dir))
 
 
+def scheduled_trips_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scheduled_trips_per_day(_trips(spark, tables_dir))
+
+
 def headsign_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return headsign_variants(_trips(spark, tables_dir))
 
@@ -193,6 +228,18 @@ SELECT service_id, route_id, direction_id, COUNT(*)::BIGINT AS trips, MIN(moment
        MAX(moment) / 100.0::DOUBLE AS last_departure, AVG(gap) / 100.0::DOUBLE AS mean_gap, MAX(gap) / 100.0::DOUBLE AS longest_gap
 FROM g GROUP BY ALL"""
 
+#: Looks for the service of every day and division among all that started before.
+SCHEDULED_TRIPS_PER_DAY_SQL = f"""
+WITH t AS (SELECT DISTINCT trip_id, route_id, service_id FROM transit_trips),
+     s AS (SELECT DISTINCT service_id, left(service_id, 1) AS division, right(service_id, 3) AS kind,
+                  {_r.compact_date('substr(service_id, 2, 8)')} AS starts
+           FROM t WHERE length(service_id) = 12 AND right(service_id, 3) IN ('WKD', 'SAT', 'SUN')),
+     d AS (SELECT CAST(unnest(generate_series(MIN(starts), MAX(starts), INTERVAL 1 DAY)) AS DATE) AS day FROM s),
+     r AS (SELECT day, arg_max(service_id, starts) AS service_id
+           FROM d JOIN s ON starts <= day AND kind = CASE dayofweek(day) WHEN 0 THEN 'SUN' WHEN 6 THEN 'SAT' ELSE 'WKD' END
+           GROUP BY day, division)
+SELECT day, route_id, COUNT(*)::BIGINT AS trips FROM r JOIN t USING (service_id) GROUP BY ALL"""
+
 _LATEST_TWO = """
 WITH days AS (SELECT DISTINCT processing_date AS d FROM transit_trips ORDER BY d DESC LIMIT 2),
      ab AS (SELECT MIN(d) AS a, MAX(d) AS b FROM days)"""

@@ -93,8 +93,8 @@ class Lake:
         df.write.mode("overwrite").format(fmt).options(**options).save(path)
         return path
 
-    def replace_days(self, df: DataFrame, zone: str, dataset: str) -> str:
-        """Write ``df`` split by its ``processing_date`` column, one folder per day.
+    def replace_days(self, df: DataFrame, zone: str, dataset: str, by: str = DAY_COLUMN) -> str:
+        """Write ``df`` split by its ``processing_date`` column, or by another day, one folder per day.
 
         Only the days present in ``df`` are replaced (dynamic partition
         overwrite); other days stay as they are.  The ``rebalance`` hint
@@ -104,9 +104,9 @@ class Lake:
         and no task writes a hot day alone.
         """
         path = self.dataset_path(zone, dataset)
-        df = df.hint("rebalance", DAY_COLUMN)
+        df = df.hint("rebalance", by)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(DAY_COLUMN).parquet(path))
+         .partitionBy(by).parquet(path))
         return path
 
     def empty_day(self, spark: SparkSession, zone: str, dataset: str, day: str) -> None:

@@ -7,7 +7,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from lakebatch.plans import audit, bikes, city, fleet, mortality, rides, stations, transit, weather, words
+from lakebatch.plans import audit, bikes, city, fleet, mortality, rides, stations, transit, trip_mart, weather, words
 from lakebatch.streaming import jobs as streams
 
 TABLES = ["ride_requests", "weather_days", "bike_trips", "transit_trips", "mortality_stats", "text_lines"]
@@ -87,6 +87,10 @@ CASES = [
     (mortality.age_standardised_rates_job, mortality.AGE_STANDARDISED_RATES_SQL),
     (audit.lake_day_audit_job, audit.LAKE_DAY_AUDIT_SQL),
     (transit.route_headways_job, transit.ROUTE_HEADWAYS_SQL),
+    (transit.scheduled_trips_per_day_job, transit.SCHEDULED_TRIPS_PER_DAY_SQL),
+    (audit.lake_column_profile_job, audit.LAKE_COLUMN_PROFILE_SQL),
+    (trip_mart.bike_trip_mart_job, trip_mart.BIKE_TRIP_MART_SQL),
+    (trip_mart.publish_trip_counts_job, trip_mart.PUBLISH_TRIP_COUNTS_SQL),
 ]
 
 
