@@ -4,7 +4,8 @@ Documents are dealt over shards.  The index of a shard lists, for each word, the
 documents that hold it, cut into blocks of neighbouring documents; each block
 knows the most that the word adds to a score in it.  The sum of these over the
 words of a query bounds all scores in the block, so blocks that can't reach the
-k-th best score found so far are skipped unread.  Word frequencies and lengths
+k-th best score found so far are skipped unread.  Blocks are read best bound
+first, many at once, instead of moving a pivot from document to document.  Word frequencies and lengths
 are taken over the whole collection, so scores of different shards compare and
 the best of all shards are exactly the best of the collection.
 """
@@ -192,7 +193,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10,
                      F.lit(None).cast("long").alias("id"), F.lit(None).cast("string").alias("text"), "queries"))
     held = docs.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), "id", "text",
                        F.lit(None).cast(asked.schema["queries"].dataType).alias("queries"))
-    found = (held.unionByName(asked).repartition(shards, "shard")
+    found = (held.unionByName(asked).repartitionById(shards, "shard")  # one shard for each task
              .sortWithinPartitions("shard", F.col("queries").isNotNull())
              .mapInArrow(_search_shards((size.length or 0) / max(documents, 1), k), "query long, found long, score double"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "found")
