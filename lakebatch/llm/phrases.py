@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakebatch.llm.memory import remember_in
+from lakebatch.llm.memory import give_back, remember_in
 from lakebatch.llm.shingles import text_bytes
 from lakebatch.operators.tables import top_k_per_group
 from lakebatch.sources import scratch_lake
@@ -115,6 +115,9 @@ def _blocks(shards: int):
                         yield block(lang)
         for lang in list(waiting):
             yield block(lang)
+        # The next task starts anew; the scans that follow need the memory.
+        known.clear()
+        give_back()
 
     return run
 
@@ -190,6 +193,8 @@ def _scan(longest: int, with_words: bool, now, old):
                     waiting, n = [], 0
         if waiting:
             yield from _counted(np.concatenate(waiting), longest, with_words, now.value, old and old.value)
+        del waiting
+        give_back()
 
     return run
 

@@ -3,10 +3,12 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from lakebatch.llm import phrases
+from lakebatch.llm import memory, phrases
 from lakebatch.llm.phrases import collocations
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
@@ -71,3 +73,10 @@ def test_empty_table_and_very_long_text(spark):
     long = [("en", "one two three " * 40_000)]
     got = collocations(spark.createDataFrame(long, "lang string, text string"))
     assert sorted(tuple(r) for r in got.collect()) == counted_in_full(long, 100)
+
+
+def test_words_are_forgotten_after_a_task(monkeypatch):
+    monkeypatch.setattr(phrases, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = pa.RecordBatch.from_arrays([pa.array(["en", "de"]), pa.array(["some words", "ein Wort"])], ["lang", "text"])
+    assert sum(block.num_rows for block in phrases._blocks(3)(iter([texts]))) == 2
+    assert not any(memory._LAST)
