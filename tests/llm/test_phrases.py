@@ -80,3 +80,11 @@ def test_words_are_forgotten_after_a_task(monkeypatch):
     texts = pa.RecordBatch.from_arrays([pa.array(["en", "de"]), pa.array(["some words", "ein Wort"])], ["lang", "text"])
     assert sum(block.num_rows for block in phrases._blocks(3)(iter([texts]))) == 2
     assert not any(memory._LAST)
+
+
+def test_shuffles_are_removed_only_while_counting(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    with phrases._shuffles_removed(spark):
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name, None) == before
