@@ -34,6 +34,16 @@ def test_newlines_that_touch(name):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_white_space_and_words_met_again(name):
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    rng = np.random.default_rng(4)
+    pieces = [" ", " ", " ", "\n", "\t", "\xa0", "word", "Été", "it's", "x1", ",", "...", "<|endoftext|>", "e\u0301", "日本", "\0"]
+    texts = ["".join(rng.choice(pieces, n, p=[0.12] * 3 + [0.64 / 13] * 13)) for n in rng.integers(1, 12, 3000)]
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+
+
 def test_files_give_back_all_ids_in_order(spark, scratch):
     texts = [None, "", " two  spaces ", "It's a café.\n\nYes, 1,000!", "long words and more " * 3000, "same", "same"]
     rows = [(None if i == 5 else 90 - 7 * i, t, "clash", 1) for i, t in enumerate(texts)] + [(90, None, "again", 2)]
