@@ -2,17 +2,40 @@
 
 Spark hands the same worker to one operator after another.  What the last one
 remembered would stay for good, and several such stores outgrow an executor.
+So would batches of large rows, which Spark counts by rows.
 """
 
 from __future__ import annotations
 
 import ctypes
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 _LAST: list[dict] = []
 
 
+@contextmanager
+def option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session option that holds for the queries run inside."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def batches_of(spark: SparkSession, rows: int):
+    """Queries run inside hand Python at most ``rows`` rows at a time: both sides hold a whole batch in memory."""
+    return option(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def give_back() -> None:
     """Return freed memory, which Arrow and the C library keep until they are told to."""
     pa.default_memory_pool().release_unused()

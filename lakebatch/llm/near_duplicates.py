@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakebatch.llm.memory import batches_of
 from lakebatch.llm.shingles import shingle_set, text_bytes
 from lakebatch.operators.graph import connected_components
 from lakebatch.sources import stored
@@ -36,6 +37,8 @@ MISS = 5e-4
 _BLOCK = 8192
 #: Counters that tell common shingles from rare ones; fewer only make the search slower.
 _COUNTERS = 262_139
+#: Texts handed to Python at once.
+_BATCH_TEXTS = 1000
 
 
 def bundles_needed(threshold: float) -> int:
@@ -122,8 +125,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: str = "0.8",
     share = Fraction(threshold)
     m = bundles_needed(float(share))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = rows.mapInArrow(
-        _sign(width, m), "id long, n_shingles long, print binary, bundles array<long>").checkpoint()
+    with batches_of(docs.sparkSession, _BATCH_TEXTS):
+        signed = rows.mapInArrow(
+            _sign(width, m), "id long, n_shingles long, print binary, bundles array<long>").checkpoint()
 
     sets = (signed.where("id IS NOT NULL AND n_shingles > 0").groupBy("print")
             .agg(F.min(F.struct("id", "n_shingles", "bundles")).alias("s")).select("print", "s.*"))

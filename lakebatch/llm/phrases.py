@@ -17,17 +17,16 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakebatch.llm.memory import give_back, remember_in
+from lakebatch.llm.memory import give_back, option, remember_in
 from lakebatch.llm.shingles import text_bytes
 from lakebatch.operators.tables import top_k_per_group
 from lakebatch.sources import scratch_lake
@@ -288,21 +287,6 @@ def _ranked(phrases: DataFrame, counts: DataFrame, totals: DataFrame, top: int)
     return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
-@contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Spark removes the shuffle files of each query as soon as it has ended, not when the driver collects garbage."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
-
-
 def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: int = 2000, shards: int = 3,
                  text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The ``top`` phrases of each language by how much more often their parts meet than by chance.
@@ -329,7 +313,8 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
      .mapInArrow(_blocks(shards), "shard int, lang string, n_words long, ids binary, words array<string>")
      .write.option("compression", "zstd").parquet(f"{folder}/blocks"))
     blocks = spark.read.parquet(f"{folder}/blocks")
-    with _shuffles_removed(spark):  # every scan shuffles the counts of several
+    # Every scan shuffles the counts of several: those files go when a query has ended, not when the driver collects garbage.
+    with option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         counts, frequent = _count_phrases(blocks, folder, longest, min_count, shards)
         counts.select("*", F.pandas_udf(_key, "long")("before", "last").alias("key")).write.parquet(f"{folder}/frequent")
     counts = spark.read.parquet(f"{folder}/frequent")
