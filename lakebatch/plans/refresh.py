@@ -149,13 +149,14 @@ def backfill(spark: SparkSession, lake: Lake, dataset: str, landing_root: str, f
     validate_dataset(dataset)
     fn = _transform_for(dataset, transform)
     in_range = (F.col(DAY_COLUMN) >= F.lit(first)) & (F.col(DAY_COLUMN) <= F.lit(last))
-    raw = stored(_read_landed_days(spark, landing_root, in_range), "backfill-raw")
+    # Rows are gathered by day once, for both zones.
+    raw = stored(_read_landed_days(spark, landing_root, in_range).hint("rebalance", DAY_COLUMN), "backfill-raw")
     frames = {"ingest": raw, "transform": stored(fn(raw), "backfill-out")}
     present = {r[0] for r in raw.select(DAY_COLUMN).distinct().collect()}
     stale = set(snapshot_days(first, last)) - present
     try:
         for zone, frame in frames.items():
-            lake.replace_days(frame, zone, dataset)
+            lake.replace_days(frame, zone, dataset, gathered=True)
             for day in sorted(stale & set(lake.existing_days(spark, zone, dataset))):
                 lake.replace_day(frame.limit(0), zone, dataset, day)
     except Exception:

@@ -10,6 +10,7 @@ from lakebatch.functions import (
     hour_of_12h_time,
     humidity_bucket,
     iso_to_snapshot,
+    lenient_double,
     nearest_ten,
     parse_compact_date,
     parse_local_timestamp,
@@ -20,6 +21,7 @@ from lakebatch.functions import (
 )
 from lakebatch.functions.dates import snapshot_days, validate_snapshot
 from lakebatch.operators.tables import clean_header, normalize_headers
+from lakebatch.plans.bikes import COORDINATES, enrich_bike_trips
 from lakebatch.plans.words import split_words, word_count
 
 
@@ -86,6 +88,18 @@ def test_haversine_from_text(spark):
     assert df.select(haversine_miles("a", "b", "c", "d").alias("m")).first().m == 1.07
 
 
+def test_text_coordinates_are_read_once(spark):
+    df = enrich_bike_trips(one_col(spark, ["40.5"]).select(*[F.col("v").alias(c) for c in COORDINATES]))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(") == len(COORDINATES)
+
+
+def test_numbers_that_are_not_finite_give_no_distance(spark):
+    df = one_col(spark, ["1e999", "-1e999", "NaN", "Infinity", "1d", " 2.5 "])
+    assert [r.x for r in df.select(lenient_double("v").alias("x")).collect()] == [None] * 5 + [2.5]
+    df = one_col(spark, [float("inf"), float("-inf"), float("nan"), 2.5], "double")
+    assert [r.x for r in df.select(lenient_double("v").alias("x")).collect()] == [None] * 3 + [2.5]
+
+
 def test_hours_of_12h_clock(spark):
     df = one_col(spark, ["12:01:00 AM", "12:30:00 PM", "1:05:00 PM", "09:00:00 AM", "11:59:59 PM",
                          "13:00:00 PM", "0:10:00 AM", "2:56:00", None])
