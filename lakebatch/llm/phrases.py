@@ -23,7 +23,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakebatch.llm.memory import give_back, option, remember_in
@@ -43,6 +43,7 @@ _END = b"\xff"  # never part of UTF-8
 _PREPARED = bytes(10 if c in b".,;:!?\x0a\x0b\x0c\x0d" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+_UNSTEP, _UNMIX = (np.uint64(pow(int(x), -1, 1 << 64)) for x in (_STEP, _MIX))
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -55,10 +56,11 @@ def phrase_key(before: np.ndarray, last: np.ndarray) -> np.ndarray:
     return _mixed(before * _STEP + last)
 
 
-def _keys(before: pa.Array, last: pa.Array) -> np.ndarray:
-    """Hashes of words (nothing before them) and phrases."""
-    before, last = (c.to_numpy().view(np.uint64) for c in (before, last))
-    return np.where(before == 0, last, phrase_key(before, last))
+def key_before(key: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of all but the last word from those of the phrase and that word: undoes :func:`phrase_key`; 0 for a word."""
+    x = (key ^ (key >> np.uint64(29)) ^ (key >> np.uint64(58))) * _UNMIX
+    x = x ^ (x >> np.uint64(32))
+    return np.where(key == last, np.uint64(0), (x - last) * _UNSTEP)
 
 
 class _Words(dict):
@@ -139,11 +141,11 @@ class FrequentMap:
         """The map with the phrases in ``counts`` added; the driver gets no more than the map's own size."""
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                at = np.concatenate(self.places(_keys(*batch.columns)))
+                at = np.concatenate(self.places(batch.column(0).to_numpy().view(np.uint64)))
                 yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).view(np.int64)),
                                                   pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["at", "bits"])
 
-        rows = (counts.select("before", "last").mapInArrow(places, "at long, bits long")
+        rows = (counts.select("key").mapInArrow(places, "at long, bits long")
                 .groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow())
         words = self.bits.copy().view(np.int64)
         words[rows["at"].to_numpy()] |= rows["bits"].to_numpy()
@@ -162,20 +164,20 @@ class FrequentMap:
 
 def _counted(ids: np.ndarray, longest: int, with_words: bool, now: FrequentMap, old: FrequentMap | None) -> Iterator[pa.RecordBatch]:
     """Counts in these blocks: words, and phrases whose parts ``now`` has but ``old`` had not."""
-    def rows(before: np.ndarray, last: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (before, last, n)], ["before", "last", "n"])
+    def rows(key: np.ndarray, last: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (key, last, n)], ["key", "last", "n"])
 
     if with_words:
         words, n = np.unique(ids[ids != 0], return_counts=True)
-        yield rows(np.zeros(len(words), np.uint64), words, n)
+        yield rows(words, words, n)
     has, had = now.has(ids) & (ids != 0), old.has(ids) if old else np.zeros(len(ids), bool)
     at = np.flatnonzero(has[:-1] & has[1:])
     before, done = ids[at], had[at] & had[at + 1]
     for words in range(2, longest + 1):
         last = ids[at + words - 1]
         keys = phrase_key(before, last)
-        _, first, n = np.unique(keys[~done], return_index=True, return_counts=True)
-        yield rows(before[~done][first], last[~done][first], n)
+        new, first, n = np.unique(keys[~done], return_index=True, return_counts=True)
+        yield rows(new, last[~done][first], n)
         has, had = now.has(keys), done & old.has(keys) if old else done
         longer = np.flatnonzero((at[1:] == at[:-1] + 1) & has[1:] & has[:-1]) if len(at) else at
         at, before, done = at[longer], keys[longer], had[longer] & had[longer + 1]
@@ -199,18 +201,23 @@ def _scan(longest: int, with_words: bool, now, old):
     return run
 
 
+def _shuffles_removed(spark: SparkSession):
+    """Queries run inside remove their shuffle files when they end."""
+    return option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def _count_phrases(blocks: DataFrame, folder: str, longest: int, min_count: int, shards: int) -> tuple[DataFrame, FrequentMap]:
     """Words and phrases that occur ``min_count`` times, with their counts, and their map.
 
-    A row has the hash of all words but the last in ``before`` (0 for a word).
+    A row has the hash of the phrase in ``key`` and that of its last word in ``last``; for a word they are the same.
     A phrase is counted in as many scans as there are shards, one after the other,
     so only these say whether it has just become frequent.
     """
     spark = blocks.sparkSession
     maps, shared, written = [FrequentMap()], [], []
 
-    def frequent(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("before", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    def frequent(counts: DataFrame, *by: str) -> DataFrame:
+        return counts.groupBy(*by).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
     while len(maps) <= shards or (maps[-1].bits != maps[-1 - shards].bits).any():
         scan = len(maps) - 1
@@ -218,8 +225,8 @@ def _count_phrases(blocks: DataFrame, folder: str, longest: int, min_count: int,
         old = shared[scan - shards] if scan >= shards else None
         written.append(f"{folder}/counts-{scan}")
         (blocks.where(F.col("shard") == scan % shards).select("ids")
-         .mapInArrow(_scan(longest, scan < shards, shared[scan], old), "before long, last long, n long").write.parquet(written[-1]))
-        maps.append(maps[-1].with_phrases(frequent(spark.read.parquet(*written[-shards:]))))
+         .mapInArrow(_scan(longest, scan < shards, shared[scan], old), "key long, last long, n long").write.parquet(written[-1]))
+        maps.append(maps[-1].with_phrases(frequent(spark.read.parquet(*written[-shards:]), "key")))
         if scan >= shards:
             old.destroy()
             maps[scan - shards] = None
@@ -227,30 +234,40 @@ def _count_phrases(blocks: DataFrame, folder: str, longest: int, min_count: int,
 
     def only_found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(found.value.has(_keys(*batch.columns[:2]))))
+            yield batch.filter(pa.array(found.value.has(batch.column(0).to_numpy().view(np.uint64))))
 
     counts = spark.read.parquet(*written)
-    return frequent(counts.mapInArrow(only_found, counts.schema)), maps[-1]
-
+    return frequent(counts.mapInArrow(only_found, counts.schema), "key", "last"), maps[-1]
 
-def _frequent_words(blocks: DataFrame, frequent: FrequentMap) -> DataFrame:
-    """Texts of the words in the map, by language."""
-    shared = blocks.sparkSession.sparkContext.broadcast(frequent)
 
+def _spelled(frequent):
+    """Hash, language and text of the words in the map, each once for all rows that a task reads."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told: set[int] = set()
         for batch in batches:
             for lang, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 seed = xxhash.xxh3_64_intdigest(lang)
                 keys = np.array([word_key(w.encode(), seed) for w in words], np.uint64)
-                kept = np.flatnonzero(shared.value.has(keys))
-                yield pa.RecordBatch.from_arrays([pa.array(keys[kept].view(np.int64)), pa.array([lang] * len(kept), pa.string()),
-                                                  pa.array([words[i] for i in kept], pa.string())], ["key", "lang", "word"])
+                new = {k: words[i] for i in np.flatnonzero(frequent.value.has(keys)) if (k := int(keys[i])) not in told}
+                if len(told) > KNOWN_WORDS:
+                    told.clear()
+                told.update(new)
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(list(new), np.uint64).view(np.int64)), pa.array([lang] * len(new), pa.string()),
+                                                  pa.array(list(new.values()), pa.string())], ["key", "lang", "word"])
 
-    return blocks.select("lang", "words").mapInArrow(run, "key long, lang string, word string").distinct()
+    return run
+
+
+def _frequent_words(blocks: DataFrame, frequent: FrequentMap) -> DataFrame:
+    """Texts of the words in the map, by language."""
+    context = blocks.sparkSession.sparkContext
+    # Every task tells most of the words: no more tasks than run at once.
+    return (blocks.select("lang", "words").coalesce(context.defaultParallelism)
+            .mapInArrow(_spelled(context.broadcast(frequent)), "key long, lang string, word string").distinct())
 
 
-def _key(before: pd.Series, last: pd.Series) -> pd.Series:
-    return pd.Series(_keys(pa.array(before), pa.array(last)).view(np.int64))
+def _before(key: pd.Series, last: pd.Series) -> pd.Series:
+    return pd.Series(key_before(*(c.to_numpy().view(np.uint64) for c in (key, last))).view(np.int64))
 
 
 def _cuts(words: pd.Series) -> pd.Series:
@@ -314,9 +331,9 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
      .write.option("compression", "zstd").parquet(f"{folder}/blocks"))
     blocks = spark.read.parquet(f"{folder}/blocks")
     # Every scan shuffles the counts of several: those files go when a query has ended, not when the driver collects garbage.
-    with option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with _shuffles_removed(spark):
         counts, frequent = _count_phrases(blocks, folder, longest, min_count, shards)
-        counts.select("*", F.pandas_udf(_key, "long")("before", "last").alias("key")).write.parquet(f"{folder}/frequent")
+        counts.select("*", F.pandas_udf(_before, "long")("key", "last").alias("before")).write.parquet(f"{folder}/frequent")
     counts = spark.read.parquet(f"{folder}/frequent")
     words = counts.where("before = 0").select("key", "n").join(_frequent_words(blocks, frequent), "key")
     words.write.parquet(f"{folder}/words")

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -88,3 +89,16 @@ def test_shuffles_are_removed_only_while_counting(spark):
     with phrases._shuffles_removed(spark):
         assert spark.conf.get(name) == "true"
     assert spark.conf.get(name, None) == before
+
+
+def test_a_phrase_hash_gives_back_the_hash_before_its_last_word():
+    before, last = np.random.default_rng(1).integers(1, 1 << 63, (2, 1000)).astype(np.uint64)
+    assert (phrases.key_before(phrases.phrase_key(before, last), last) == before).all()
+    assert not phrases.key_before(last, last).any()
+
+
+def test_a_task_tells_each_word_once():
+    blocks = pa.RecordBatch.from_pydict({"lang": ["en", "en", "de"], "words": [["a", "b"], ["b", "c"], ["b"]]})
+    every = SimpleNamespace(value=SimpleNamespace(has=lambda keys: keys > 0))
+    told = [(r["lang"], r["word"]) for out in phrases._spelled(every)(iter([blocks, blocks])) for r in out.to_pylist()]
+    assert told == [("en", "a"), ("en", "b"), ("en", "c"), ("de", "b")]
