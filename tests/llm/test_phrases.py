@@ -102,3 +102,14 @@ def test_a_task_tells_each_word_once():
     every = SimpleNamespace(value=SimpleNamespace(has=lambda keys: keys > 0))
     told = [(r["lang"], r["word"]) for out in phrases._spelled(every)(iter([blocks, blocks])) for r in out.to_pylist()]
     assert told == [("en", "a"), ("en", "b"), ("en", "c"), ("de", "b")]
+
+
+def test_a_scan_hands_on_few_numbers_at_once(monkeypatch):
+    monkeypatch.setattr(phrases, "COUNTED_AT_ONCE", 10_000)
+    ids = np.random.default_rng(2).integers(1, 1 << 63, 200_000).astype(np.uint64)
+    blocks = [pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary())], ["ids"]) for part in np.split(ids, 40)]
+    none = SimpleNamespace(value=phrases.FrequentMap())
+    counts = list(phrases._scan(5, True, none, None)(iter(blocks)))
+    assert max(batch.nbytes for batch in counts) < 100_000
+    keys = np.concatenate([phrases._joined(batch["keys"], np.uint64) for batch in counts])
+    assert (np.sort(keys) == np.sort(ids)).all()
