backfill_processing_dates: read only the first line of each file for its header

Symptom: landed CSV files were read twice in full, once as text for their first lines and once for their rows.
Evidence: on 1.76 million trips the event log showed 355 MB read by a text scan that keeps 605 lines, and the same 355 MB by the CSV scan after it.
Fix: files are listed without their content, and Hadoop's line reader takes one line of each, several files at once.
Effect: at 1 GB of input CPU 1510 -> 1444 s, shuffle 5.29 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 10.94 -> 7.39 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 6836 -> 6390 s, shuffle 31.76 -> 31.76 GB, spill 0.00 -> 0.00 GB, read 65.70 -> 44.33 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1414 -> 1337 s, shuffle 5.27 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 10.94 -> 7.39 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -12,9 +12,9 @@ Four datasets are configured, each with its own transform job.
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from lakebatch.plans.rides import enrich_rides
 from lakebatch.plans.transit import promote
 from lakebatch.plans.weather import enrich_weather
 from lakebatch.sources.files import CSV_OPTIONS, csv_columns, read_csv_text
-from lakebatch.sources.lake import DAY_COLUMN, Lake, stored, validate_dataset
+from lakebatch.sources.lake import DAY_COLUMN, Lake, first_lines, stored, validate_dataset
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -112,20 +112,21 @@ def daily_refresh_all(spark: SparkSession, lake: Lake, day: str,
 def _read_landed_days(spark: SparkSession, landing_root: str, in_range: Column) -> DataFrame:
     """Raw rows of many day folders; each file's columns are matched by its own header.
 
-    Files are read without a schema, which numbers their columns.  The first row
-    of each file names them, and files of equal headers are read together.
+    The first line of each file names its columns, and files of equal headers are
+    read together.
     """
-    first_lines = (spark.read.option("basePath", landing_root).text(landing_root)
-                   .withColumn(DAY_COLUMN, F.col(DAY_COLUMN).cast("string")).where(in_range)
-                   .where("_metadata.file_block_start = 0")
-                   .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
-                   .groupBy("file").agg(F.min_by("value", "line").alias("header")))
+    # Listed without their content.
+    landed = (spark.read.format("binaryFile").option("basePath", landing_root).load(landing_root)
+              .withColumn(DAY_COLUMN, F.col(DAY_COLUMN).cast("string")).where(in_range).select("path", "length"))
+    files = defaultdict(list)
+    for path, header in first_lines(spark, {r.path: r.length for r in landed.collect()}).items():
+        files[header].append(path)
     frames = []
-    for header, files in first_lines.groupBy("header").agg(F.collect_list("file")).collect():
+    for header, paths in files.items():
         names = csv_columns(next(csv.reader([header])))
         schema = StructType([*(StructField(n, StringType()) for n in names), StructField(DAY_COLUMN, StringType())])
         frames.append(spark.read.schema(schema).options(header="true", multiLine="true", basePath=landing_root, **CSV_OPTIONS)
-                      .csv([unquote(f) for f in files]))
+                      .csv(paths))
     if not frames:
         raise FileNotFoundError(f"no landed days of the range under {landing_root}")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

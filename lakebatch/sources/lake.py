@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,26 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def first_lines(spark: SparkSession, sizes: dict[str, int]) -> dict[str, str]:
+    """First line of each text file, given with its size, without reading on; empty files are left out."""
+    jvm, hadoop = spark.sparkContext._jvm, spark.sparkContext._jvm.org.apache.hadoop
+    path_of, split, reader = hadoop.fs.Path, hadoop.mapreduce.lib.input.FileSplit, hadoop.mapreduce.lib.input.LineRecordReader
+    task = hadoop.mapreduce.task.TaskAttemptContextImpl(spark.sparkContext._jsc.hadoopConfiguration(), hadoop.mapreduce.TaskAttemptID())
+    no_hosts = spark.sparkContext._gateway.new_array(jvm.java.lang.String, 0)
+
+    def first_line(path: str) -> str | None:
+        lines = reader()
+        lines.initialize(split(path_of(path), 0, sizes[path], no_hosts), task)
+        try:
+            return lines.getCurrentValue().toString() if lines.nextKeyValue() else None
+        finally:
+            lines.close()
+
+    with ThreadPoolExecutor(16) as pool:  # mostly waits for the store
+        found = dict(zip(sizes, pool.map(first_line, sizes), strict=True))
+    return {path: line for path, line in found.items() if line is not None}
+
+
 class Lake:
     """A lake rooted at ``root`` on any Hadoop-compatible file system."""
 

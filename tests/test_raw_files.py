@@ -1,5 +1,6 @@
 """Raw CSV as it arrives: headers, line breaks, reordered columns, junk numbers, reruns."""
 
+import gzip
 import os
 
 import pytest
@@ -8,6 +9,7 @@ from lakebatch.functions import lenient_double, parse_us_date
 from lakebatch.plans.refresh import backfill, daily_refresh
 from lakebatch.plans.rides import quarantine_rides_job, rides_by_humidity_for_day_job
 from lakebatch.sources import Lake, read_csv_text
+from lakebatch.sources.lake import first_lines
 
 
 def write(path, text):
@@ -37,6 +39,15 @@ def test_backfill_matches_columns_by_each_days_header(spark, scratch):
         ("2025-07-01", "1:00:00 AM", "20250701"), ("2025-07-02", "2:00:00 AM", "20250702")]
 
 
+def test_first_lines_of_landed_files(spark, scratch):
+    plain = write(f"{scratch}/a b%20.csv", "\ufeffDATE,TIME\r\n1,2\r\n")
+    packed, empty = f"{scratch}/b.csv.gz", write(f"{scratch}/c.csv", "")
+    with gzip.open(packed, "wt") as f:
+        f.write("TIME\n1\n")
+    assert first_lines(spark, {path: os.path.getsize(path) for path in (plain, packed, empty)}) == {plain: "DATE,TIME", packed: "TIME"}
+    assert first_lines(spark, {}) == {}
+
+
 def test_failed_backfill_changes_nothing(spark, scratch):
     lake, days = Lake(f"{scratch}/lake"), ("20250701", "20250702")
     write(f"{scratch}/1/processing_date=20250701/a.csv", "DATE,TIME\n7/1/2025,x\n")
