@@ -113,3 +113,22 @@ def test_a_scan_hands_on_few_numbers_at_once(monkeypatch):
     assert max(batch.nbytes for batch in counts) < 100_000
     keys = np.concatenate([phrases._joined(batch["keys"], np.uint64) for batch in counts])
     assert (np.sort(keys) == np.sort(ids)).all()
+
+
+def test_rare_phrases_wait_until_all_shards_are_scanned():
+    def mapped(*keys):
+        frequent = phrases.FrequentMap()
+        for shift in frequent.SHIFTS:
+            at = frequent.place(np.array(keys, np.uint64), shift).astype(np.int64)
+            np.bitwise_or.at(frequent.bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
+        return SimpleNamespace(value=frequent)
+
+    a, b, c, d = (int(k) for k in np.random.default_rng(3).integers(1, 1 << 63, 4))
+    ids = np.array([a, b, 0, a, c, 0, a, c, 0, c, d, 0, a, a, 0], np.uint64)
+    # When the shard was last scanned, only a was known; then came b, c and d, one in each scan.
+    now, newer, older, old = mapped(a, b, c, d), mapped(a, b, c), mapped(a, b), mapped(a)
+    block = pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary())], ["ids"])
+    rows = [r for out in phrases._scan(2, False, now, old, [newer, older])(iter([block])) for r in out.to_pylist()]
+    assert sum(len(r["keys"]) // 8 for r in rows) == 3 and all(r["longest"] for r in rows)
+    rows = [r for out in phrases._scan(3, False, now, old, [newer, older])(iter([block])) for r in out.to_pylist()]
+    assert sorted((r["age"], r["often"], len(r["keys"]) // 8) for r in rows) == [(0, False, 1), (1, True, 1), (2, False, 1)]
